@@ -7,6 +7,8 @@ numbers and partial dates. These expressions report such lines instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import text_literal
+
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
@@ -46,8 +48,9 @@ def missing_to_null(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
-def parse_value(text: Column, data_type: str) -> Column:
-    """The text as a value of the type, or null if it is not one."""
+def parse_value(text: str, data_type: str) -> str:
+    """SQL for the text as a value of the type, or null if it is not one."""
     if data_type == "string":
         return text
-    return F.when(text.rlike(rf"\A{VALUE_FORMATS[data_type]}\z"), text.try_cast(data_type))
+    whole_value = text_literal(rf"\A{VALUE_FORMATS[data_type]}\z")
+    return f"if({text} RLIKE {whole_value}, try_cast({text} AS {data_type}), NULL)"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.defaults import RISK_THRESHOLD
 from holdfast.functions.numbers import comparable
+from holdfast.functions.sql_text import array_of, text_literal
 from holdfast.models.linear import INTERCEPT, LinearModel
 from holdfast.operators.ordering import with_rank
 from holdfast.operators.parameters import with_parameters
@@ -21,15 +22,16 @@ def contributions(model: LinearModel, customers: DataFrame) -> DataFrame:
     """Each customer's ``score`` and ``contributions``, one for every feature of the model."""
     named = model.terms.where(F.col("feature") != INTERCEPT).select("feature").distinct()
     features = [row.feature for row in collect_settings(named, "features in the model")]
-    scored = materialize(model.score_with_effects(customers).select("customer_id", "score", "effects.*"))
-    means = scored.agg(*[F.avg(name).alias(f"mean_{name}") for name in FEATURES])
+    scored = materialize(model.score_with_effects(customers).select("customer_id", "score", "effects"))
+    averages = ", ".join(f"avg(effects.{name}) AS {name}" for name in FEATURES)
+    means = scored.selectExpr(f"struct({averages}) AS means")
 
     # A feature that customers do not have affects them all alike.
-    centred = {name: F.col(name) - F.col(f"mean_{name}") for name in FEATURES}
-    entries = [F.struct(F.lit(name), centred.get(name, F.lit(0.0)).alias("col2")) for name in features]
-    typed = F.array(*entries).cast("array<struct<feature:string,contribution:double>>")
-    return with_parameters(scored, means, []).select(
-        "customer_id", "score", typed.alias("contributions")
+    centred = {name: f"effects.{name} - means.{name}" for name in FEATURES}
+    entries = array_of(f"struct({text_literal(name)}, {centred.get(name, '0D')})" for name in features)
+    typed = f"CAST({entries} AS array<struct<feature: string, contribution: double>>)"
+    return with_parameters(scored, means, []).selectExpr(
+        "customer_id", "score", f"{typed} AS contributions"
     )
 
 

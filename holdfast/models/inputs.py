@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import sparse_vector
+from holdfast.sources.workspace import measure
 
 ROWS_PER_PARTITION = 50_000
 MAX_PARTITIONS = 20_000
@@ -29,8 +30,8 @@ def input_vector() -> Column:
 
 
 def count_training_rows(train: DataFrame) -> int:
-    """The number of training rows, of which there must be some."""
-    if not (count := train.count()):
+    """The number of materialized training rows, of which there must be some."""
+    if not (count := measure(train).rows):
         raise ValueError("There are no customers to train on")
     return count
 

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import nan_to_null, probability
+from holdfast.functions.numbers import probability
+from holdfast.functions.sql_text import array_of, quoted, text_literal
 from holdfast.operators.parameters import with_category_values, with_parameters
 from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, require_columns
 from holdfast.sources.tables import write_table
@@ -44,36 +45,35 @@ class LinearModel:
 
     def score_with_effects(self, customers: DataFrame) -> DataFrame:
         """Like ``score``, and ``effects`` holds what each feature adds to the log-odds."""
-        slope = F.col("weight") / F.when(F.col("spread") != 0, F.col("spread")).otherwise(1.0)
-
-        def total(name: str, amount: Column) -> Column:
-            return F.sum(F.when(F.col("feature") == name, amount).otherwise(0.0))
-
-        fixed_input = F.when(F.col("feature") == INTERCEPT, 1.0).otherwise(F.col("fill_value"))
-        if_missing, at_zero = slope * (fixed_input - F.col("center")), -slope * F.col("center")
-        constant = F.when(~F.col("feature").isin(*FEATURES), if_missing).otherwise(0.0)
-        learned, effects = {"_constant": F.sum(constant)}, []
-        for name in FEATURES:
-            learned[f"_if_missing_{name}"] = total(name, if_missing)
-            learned[f"_at_zero_{name}"] = total(name, at_zero)
-            if name in CATEGORICAL_FEATURES:
-                rise = F.when(F.col(name).isNotNull(), F.zeroifnull(f"_slope_{name}"))
-            else:
-                learned[f"_slope_{name}"] = total(name, slope)
-                rise = F.col(f"_slope_{name}") * nan_to_null(F.col(name).cast("double"))
-            effect = F.coalesce(F.col(f"_at_zero_{name}") + rise, f"_if_missing_{name}")
-            effects.append(effect.alias(name))
-
-        parameters = self.terms.groupBy(*self.by).agg(
-            *[value.alias(name) for name, value in learned.items()]
+        # Terms of the intercept and of unknown features are the same for all customers.
+        is_feature = f"array_contains({array_of(map(text_literal, FEATURES))}, feature)"
+        terms = self.terms.selectExpr(
+            *self.by,
+            f"if({is_feature}, feature, '{INTERCEPT}') AS feature",
+            "category",
+            "weight / if(spread = 0, 1, spread) AS slope",
+            "-slope * center AS at_zero",
+            f"slope * (if(feature = '{INTERCEPT}', 1, fill_value) - center) AS if_missing",
+        )
+        sums = "struct(sum(slope) AS slope, sum(at_zero) AS at_zero, sum(if_missing) AS if_missing)"
+        parameters = (
+            terms.groupBy(*self.by, "feature")
+            .agg(F.expr(f"{sums} AS sums"))
+            .groupBy(*self.by)
+            .agg(F.expr("map_from_entries(collect_list(struct(feature, sums))) AS _model"))
         )
-        slopes = self.terms.groupBy(*self.by, "feature", "category").agg(F.sum(slope).alias("slope"))
-        ready = with_parameters(customers, parameters, self.by)
-        ready = with_category_values(ready, slopes, self.by, CATEGORICAL_FEATURES, "slope")
-        log_odds = sum((F.col("effects")[name] for name in FEATURES), F.zeroifnull("_constant"))
+        slopes = terms.groupBy(*self.by, "feature", "category").agg(F.sum("slope").alias("slope"))
+        ready = with_category_values(customers, slopes, self.by, CATEGORICAL_FEATURES, "slope")
+        effects = ", ".join(f"{_effect(name)} AS {name}" for name in FEATURES)
+        log_odds = " + ".join(["_constant", *[f"effects.{name}" for name in FEATURES]])
         return (
-            ready.withColumn("effects", F.struct(*effects))
-            .select(*customers.columns, "effects", log_odds.alias("log_odds"))
+            with_parameters(ready, parameters, self.by)
+            .selectExpr(
+                "*",
+                f"struct({effects}) AS effects",
+                f"coalesce(_model['{INTERCEPT}'].if_missing, 0) AS _constant",
+            )
+            .selectExpr(*map(quoted, customers.columns), "effects", f"{log_odds} AS log_odds")
             .withColumn("score", probability(F.col("log_odds")))
         )
 
@@ -86,3 +86,12 @@ class LinearModel:
             F.col("weight").alias("coefficient"),
             F.exp("weight").alias("odds_ratio"),
         )
+
+
+def _effect(feature: str) -> str:
+    sums = f"_model['{feature}']"
+    if feature in CATEGORICAL_FEATURES:
+        rise = f"nvl2({feature}, coalesce(_slope_{feature}, 0), NULL)"
+    else:
+        rise = f"{sums}.slope * nanvl(double({feature}), NULL)"
+    return f"coalesce({sums}.at_zero + {rise}, {sums}.if_missing, 0)"

@@ -6,14 +6,13 @@ weights is the row count ``n``, so its ``regParam`` is ``1 / (C * n)``.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.linalg import Vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Matrices, Matrix
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.vectors import sparse_vector
@@ -29,16 +28,25 @@ from holdfast.operators.ordering import with_running_totals
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.sampling import with_class_weights
 from holdfast.operators.skew import lookup_join
-from holdfast.sources.workspace import materialize
+from holdfast.session import concurrently
+from holdfast.sources.workspace import materialize, measure
 
 MAX_ITERATIONS = 1000
 
 # Models are fitted together until their coefficients number this many.
 JOINT_COEFFICIENTS = 2**20
 
-_LOGISTIC = {"family": "binomial", "maxIter": MAX_ITERATIONS, "tol": 1e-9}
-_SVM = {"maxIter": MAX_ITERATIONS, "tol": 1e-5}
-_AS_GIVEN = {"labelCol": "churn", "weightCol": "weight", "standardization": False}
+# How far from the margin the hinge loss is rounded off.
+HINGE_SMOOTHING = 0.02
+
+_SETTINGS = {
+    "family": "binomial",
+    "labelCol": "churn",
+    "weightCol": "weight",
+    "standardization": False,
+    "maxIter": MAX_ITERATIONS,
+    "tol": 1e-8,
+}
 
 # A constant input this large needs so small a coefficient that the penalty leaves it free.
 _INTERCEPT_INPUT = 1e4
@@ -46,26 +54,51 @@ _INTERCEPT_INPUT = 1e4
 
 def fit_logistic(train: DataFrame, c_value: float = 1.0) -> LinearModel:
     """A logistic regression with preprocessing and class weights learned from the same rows."""
-    return _fit(train, LogisticRegression(**_LOGISTIC, **_AS_GIVEN), c_value)
+    preprocessor, examples, rows = _prepare(train)
+    estimator = LogisticRegression(**_SETTINGS, regParam=1 / (c_value * rows))
+    fitted = estimator.fit(examples.select("churn", "weight", input_vector()))
+    return as_linear_model(preprocessor, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def fit_linear_svm(train: DataFrame, c_value: float = 1.0) -> LinearModel:
-    """A linear support vector machine. Its ``log_odds`` is a margin, its ``score`` no probability."""
-    return _fit(train, LinearSVC(**_SVM, **_AS_GIVEN), c_value)
+    """A linear support vector machine. Its ``log_odds`` is the margin; ``score`` means nothing.
+
+    MLlib's ``LinearSVC`` can stall on the kinks of the hinge loss, percents above the minimum. The
+    hinge is therefore rounded to ``t * log(1 + exp((1 - margin) / t))`` with a small ``t``. That is
+    the logistic loss of ``margin / t``, shifted by an extra input whose coefficient is fixed.
+    """
+    preprocessor, examples, rows = _prepare(train)
+    width, smoothing = measure(preprocessor.terms).rows, HINGE_SMOOTHING
+    shifted = sparse_vector(
+        F.lit(width + 1),
+        F.array_append(input_positions(), width),
+        F.array_append(input_values(), 1.0 - 2 * F.col("churn")),
+    )
+
+    def bounds(of_coefficients: float) -> Matrix:
+        return Matrices.dense(1, width + 1, [of_coefficients] * width + [1 / smoothing])
 
+    fitted = LogisticRegression(
+        **{**_SETTINGS, "tol": 1e-6},
+        regParam=smoothing / (c_value * rows),
+        lowerBoundsOnCoefficients=bounds(-np.inf),
+        upperBoundsOnCoefficients=bounds(np.inf),
+    ).fit(examples.select("churn", "weight", shifted.alias("features")))
+    coefficients = smoothing * fitted.coefficients.toArray()[:width]
+    return as_linear_model(preprocessor, coefficients, smoothing * fitted.intercept)
 
-def _fit(train: DataFrame, estimator: Estimator, c_value: float) -> LinearModel:
+
+def _prepare(train: DataFrame) -> tuple[Preprocessor, DataFrame, int]:
+    """The learned preprocessing, the weighted and encoded rows, and their number."""
     train = materialize(train)
     rows = count_training_rows(train)
     preprocessor = Preprocessor.fit(train)
     encoded = preprocessor.encode(with_class_weights(train), ["customer_id", "churn", "weight"])
-    examples = in_fixed_layout(encoded, rows).select("churn", "weight", input_vector())
-    fitted = estimator.fit(examples, {estimator.regParam: 1 / (c_value * rows)})
-    return as_linear_model(preprocessor, fitted.coefficients, fitted.intercept)
+    return preprocessor, in_fixed_layout(encoded, rows), rows
 
 
 def as_linear_model(
-    preprocessor: Preprocessor, coefficients: Vector, intercept: float
+    preprocessor: Preprocessor, coefficients: np.ndarray, intercept: float
 ) -> LinearModel:
     """Join coefficients fitted on encoded rows to the terms that encoded them."""
     spark = preprocessor.terms.sparkSession
@@ -90,40 +123,43 @@ def fit_logistic_per_group(
     preprocessor = Preprocessor.fit(train, by=by)
     widths = preprocessor.terms.groupBy(*by).agg(F.count("*").alias("terms"))
     sizes = train.groupBy(*by).agg(F.count("*").alias("rows")).join(widths, list(by))
-    layout = materialize(_lay_out(sizes.select("*", each_c), keys))
+    layout = materialize(_lay_out(sizes.select("*", each_c), by))
 
     keep = [*by, "customer_id", "churn", "weight"]
     encoded = preprocessor.encode(with_class_weights(train, by), keep).select("*", each_c)
-    examples = lookup_join(encoded, layout, keys)
-    last_slot = F.col("offset") + F.col("terms")
-    fits = layout.groupBy("fit").agg(F.sum("rows"), F.max(last_slot) + 1).collect()
-    weights = [
-        _fit_jointly(examples.where(F.col("fit") == fit), rows, slots).withColumn("fit", F.lit(fit))
-        for fit, rows, slots in fits
-    ]
+    examples = materialize(lookup_join(encoded, layout, keys))
+    fits = layout.groupBy("c_value", "fit").agg(
+        F.count("*").alias("models"),
+        F.sum("rows").alias("rows"),
+        F.max(F.col("offset") + F.col("terms") + 1).alias("slots"),
+    )
+    jobs = [partial(_fit_jointly, examples, fit) for fit in fits.collect()]
+    weights = reduce(DataFrame.unionByName, concurrently(train.sparkSession, jobs))
 
     intercepts = layout.select("*", *_intercept_term(), F.col("terms").alias("position"))
     placed = lookup_join(preprocessor.numbered_terms.select("*", each_c), layout, keys)
-    unit = F.when(F.col("feature") == INTERCEPT, _INTERCEPT_INPUT).otherwise(1.0)
+    unscaled = F.col("weight") * F.col("scale")
+    intercept = F.when(F.col("feature") == INTERCEPT, unscaled * _INTERCEPT_INPUT + F.col("shift"))
     terms = (
         placed.select(*intercepts.columns)
         .unionByName(intercepts)
         .withColumn("position", F.col("offset") + F.col("position"))
-        .join(reduce(DataFrame.unionByName, weights), ["fit", "position"])
-        .withColumn("weight", F.col("weight") * F.col("scale") * unit)
+        .join(weights, ["c_value", "fit", "position"])
+        .withColumn("weight", intercept.otherwise(unscaled))
     )
     return LinearModel(materialize(terms.select(*keys, *TERM_COLUMNS)), tuple(keys))
 
 
-def _lay_out(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _lay_out(models: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each model a joint ``fit``, an ``offset`` in its vector and a ``scale`` for its inputs.
 
     With inputs times ``sqrt(C * n)`` and weights divided by ``n``, one shared penalty is right for
     every model, and a small model counts as much as a large one in the test for convergence.
+    Models with different C are kept apart, as together they converge much more slowly.
     """
     slots = F.col("terms") + 1
     start = F.col("end") - slots
-    return with_running_totals(models, [], [F.col(key) for key in keys], {"end": slots}).select(
+    return with_running_totals(models, ["c_value"], [*map(F.col, by)], {"end": slots}).select(
         *models.columns,
         F.floor(start / JOINT_COEFFICIENTS).alias("fit"),
         (start % JOINT_COEFFICIENTS).cast("int").alias("offset"),
@@ -131,23 +167,29 @@ def _lay_out(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _fit_jointly(examples: DataFrame, rows: int, slots: int) -> DataFrame:
+def _fit_jointly(examples: DataFrame, fit: Row) -> DataFrame:
+    # MLlib ignores an input that is the same in all rows, so a lone model uses its intercept.
+    is_alone = fit.models == 1
     positions = F.array_append(input_positions(), F.col("width"))
-    values = F.array_append(input_values(), _INTERCEPT_INPUT)
+    values = F.array_append(input_values(), 0.0 if is_alone else _INTERCEPT_INPUT)
     vector = sparse_vector(
-        F.lit(slots),
+        F.lit(fit.slots),
         F.transform(positions, lambda position: position + F.col("offset")),
         F.transform(values, lambda value: value * F.col("scale")),
     )
-    weight = (F.col("weight") / F.col("rows")).alias("weight")
-    joint = materialize(in_fixed_layout(examples, rows).select("churn", weight, vector.alias("features")))
-    models = round(joint.agg(F.sum("weight")).first()[0])
-    estimator = LogisticRegression(**_LOGISTIC, **_AS_GIVEN, fitIntercept=False, regParam=1 / models)
-    return _weights(examples.sparkSession, estimator.fit(joint).coefficients)
+    own = examples.where((F.col("c_value") == fit.c_value) & (F.col("fit") == fit.fit))
+    joint = in_fixed_layout(own, fit.rows).select(
+        "churn", (F.col("weight") / F.col("rows")).alias("weight"), vector.alias("features")
+    )
+    estimator = LogisticRegression(**_SETTINGS, fitIntercept=is_alone, regParam=1 / fit.models)
+    fitted = estimator.fit(joint)
+    constants = {"c_value": fit.c_value, "fit": fit.fit, "shift": fitted.intercept}
+    weights = _weights(examples.sparkSession, fitted.coefficients.toArray())
+    return weights.withColumns({name: F.lit(value) for name, value in constants.items()})
 
 
-def _weights(spark: SparkSession, coefficients: Vector) -> DataFrame:
-    columns = {"position": np.arange(len(coefficients)), "weight": coefficients.toArray()}
+def _weights(spark: SparkSession, coefficients: np.ndarray) -> DataFrame:
+    columns = {"position": np.arange(len(coefficients)), "weight": coefficients}
     return spark.createDataFrame(pa.table(columns))
 
 

@@ -22,7 +22,7 @@ from holdfast.sources.workspace import materialize
 def average_precision_intervals(
     scores: DataFrame,
     by: Sequence[str],
-    resamples: int = 1000,
+    resamples: int = 400,
     confidence: float = 0.95,
     seed: int = SEED,
 ) -> DataFrame:
@@ -43,14 +43,19 @@ def average_precision_intervals(
         steps = steps.sort_values("threshold", ascending=False)
         draws = draws.sort_values("resample")
         observed = steps["churners"].to_numpy(), steps["others"].to_numpy()
-        shares = [rows / max(rows.sum(), 1) for rows in observed]
         random = np.random.default_rng([int(draws["seed"].iloc[0]) % 2**64, 1])
+
+        def spread(total: int, rows: np.ndarray) -> np.ndarray:
+            drawn, present = np.zeros_like(rows), np.flatnonzero(rows)
+            if total:
+                drawn[present] = random.multinomial(total, rows[present] / rows.sum())
+            return drawn
+
         precision_sums = []
         for draw in draws[["resample", "churners", "others", "tp_before", "fp_before"]].itertuples():
             churners, others = observed
             if draw.resample:
-                churners = random.multinomial(draw.churners, shares[0])
-                others = random.multinomial(draw.others, shares[1])
+                churners, others = spread(draw.churners, churners), spread(draw.others, others)
             tp, fp = draw.tp_before + churners.cumsum(), draw.fp_before + others.cumsum()
             precision_sums.append(churners @ (tp / np.maximum(tp + fp, 1)))
         return draws[kept].assign(precision_sum=precision_sums)

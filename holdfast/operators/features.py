@@ -1,8 +1,9 @@
 """Point-in-time customer features.
 
-Nearly all customers have few orders, and one shuffle by customer yields all their features.
-Distinct counts, medians and modes hold a customer's values in memory, though, so busy accounts
-such as a shared guest checkout get the same figures from counts that stay spread over tasks.
+Nearly all customers have few orders. These are shuffled once and sorted, and running aggregates
+then yield the features at any number of cutoffs. That brings a customer's orders to one task, so
+busy accounts, such as a shared guest checkout, get the same figures from counts that stay spread
+over tasks.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.defaults import HORIZON_DAYS
+from holdfast.functions.sql_text import array_of, with_expressions
 from holdfast.functions.times import days, instant
 from holdfast.operators.labels import churn_label, recency_days
 from holdfast.operators.ordering import exact_quantiles
@@ -23,11 +25,11 @@ from holdfast.schema import FEATURE_DEFINITIONS, FEATURES, ORDER_COLUMNS, requir
 _KEYS = ["customer_id", "cutoff"]
 
 _AGGREGATES = {
-    "distinct": lambda column: F.size(F.collect_set(column)).cast("bigint"),
-    "sum": lambda column: F.zeroifnull(F.sum(column)),
-    "mean": F.avg,
-    "median": F.median,
-    "mode": lambda column: F.mode(column, deterministic=True),
+    "distinct": "count({column}) {over}",
+    "sum": "coalesce(sum({column}) {over}, 0)",
+    "mean": "avg({column}) {over}",
+    "median": "percentile({column}, 0.5) {over}",
+    "mode": "mode({column}, true) {over}",
 }
 
 
@@ -79,36 +81,17 @@ def features_at(
     Besides the features, rows have ``last_order_date`` and ``next_order_date``, the first order
     within a horizon after the cutoff. Nothing else is read from orders after the cutoff.
     """
-    columns = source_columns(features)
-
-    def per_cutoff(rows: DataFrame) -> DataFrame:
-        placed, cutoff = F.col("order_date"), F.col("cutoff")
-        calendar = F.array(*map(instant, dict.fromkeys(cutoffs))).cast("array<timestamp_ntz>")
-        return (
-            rows.withColumn("cutoff", F.explode(calendar))
-            .where(placed <= cutoff + days(horizon_days))
-            .select(
-                *_KEYS,
-                F.when(placed <= cutoff, placed).alias("last_order_date"),
-                F.when(placed > cutoff, placed).alias("next_order_date"),
-                *[F.when(placed <= cutoff, F.col(name)).alias(name) for name in columns],
-            )
-        )
-
-    # Orders are repeated per cutoff only after the shuffle, which they therefore cross once.
-    def ordinary(rows: DataFrame) -> DataFrame:
-        together = per_cutoff(rows.repartition("customer_id"))
-        return together.groupBy(*_KEYS).agg(*_order_dates(), *feature_aggregates(features))
-
-    def busy(rows: DataFrame) -> DataFrame:
-        return _features_from_counts(per_cutoff(rows), features)
-
-    usable = customer_orders(orders, columns)
-    return (
-        route_by_key_size(usable, "customer_id", ordinary=ordinary, busy=busy)
-        .where(F.col("last_order_date").isNotNull())
-        .withColumn("recency_days", recency_days())
+    calendar = sorted({cutoff for cutoff in cutoffs if cutoff})
+    end = instant(max(calendar, default=None)) + days(horizon_days)
+    customers = route_by_key_size(
+        customer_orders(orders, source_columns(features)).where(F.col("order_date") <= end),
+        "customer_id",
+        ordinary=lambda rows: _running_features(rows, calendar, features),
+        busy=lambda rows: _features_from_counts(rows, calendar, features),
     )
+    following = F.col("next_order_date")
+    within_horizon = F.when(following <= F.col("cutoff") + days(horizon_days), following)
+    return customers.withColumns({"next_order_date": within_horizon, "recency_days": recency_days()})
 
 
 def source_columns(features: Sequence[str]) -> list[str]:
@@ -116,10 +99,15 @@ def source_columns(features: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(_sources(features, *_AGGREGATES).values()))
 
 
-def feature_aggregates(features: Sequence[str]) -> list[Column]:
-    """The features, other than recency, as aggregates over one customer's orders."""
+def feature_aggregates(features: Sequence[str], over: str = "") -> list[Column]:
+    """The features, other than recency, as aggregates over one customer's orders.
+
+    Missing values are skipped, and a tie for the most frequent value goes to the smallest. A
+    column that is counted distinctly must hold each value only once, and null for repeats.
+    """
+    templates = {name: _AGGREGATES.get(FEATURE_DEFINITIONS[name][0]) for name in features}
     return [
-        _AGGREGATES[FEATURE_DEFINITIONS[name][0]](column).alias(name)
+        F.expr(f"{templates[name].format(column=column, over=over)} AS {name}")
         for name, column in _sources(features, *_AGGREGATES).items()
     ]
 
@@ -129,14 +117,51 @@ def _sources(features: Sequence[str], *statistics: str) -> dict[str, str]:
     return {name: column for name, (kind, column) in definitions.items() if kind in statistics}
 
 
-def _order_dates() -> list[Column]:
-    return [
-        F.max("last_order_date").alias("last_order_date"),
-        F.min("next_order_date").alias("next_order_date"),
-    ]
+def _literals(calendar: Sequence[datetime]) -> list[str]:
+    return [f"TIMESTAMP_NTZ '{cutoff}'" for cutoff in calendar] or ["CAST(NULL AS timestamp_ntz)"]
 
 
-def _features_from_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _running_features(
+    orders: DataFrame, calendar: Sequence[datetime], features: Sequence[str]
+) -> DataFrame:
+    """Aggregate up to the end of each period with orders; the result holds until the next one."""
+    cutoffs = _literals(calendar)
+    period = " ".join(f"WHEN order_date <= {end} THEN {number}" for number, end in enumerate(cutoffs))
+    in_time = "PARTITION BY customer_id ORDER BY period"
+    in_period = f"{in_time} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    covered = f"slice({array_of(cutoffs)}, period + 1, next_period - period)"
+    first_sightings = {
+        column: f"if(row_number() OVER (PARTITION BY {column}, customer_id ORDER BY period) = 1, "
+        f"{column}, NULL)"
+        for column in _sources(features, "distinct").values()
+    }
+    dated = orders.selectExpr("*", f"CASE {period} ELSE {len(cutoffs)} END AS period")
+    return (
+        with_expressions(dated.repartition("customer_id"), first_sightings)
+        .select(
+            "customer_id",
+            "period",
+            F.expr(f"lead(period, 1, {len(cutoffs) + 1}) OVER ({in_time}) AS next_period"),
+            F.expr(f"max(order_date) OVER ({in_time}) AS last_order_date"),
+            F.expr(f"min(order_date) OVER ({in_period}) AS first_in_period"),
+            *feature_aggregates(features, f"OVER ({in_time})"),
+        )
+        .where("next_period > period")
+        .selectExpr("*", f"lead(first_in_period) OVER ({in_time}) AS next_order_date")
+        .selectExpr("*", f"explode({covered}) AS cutoff")
+        .drop("period", "next_period", "first_in_period")
+    )
+
+
+def _features_from_counts(
+    orders: DataFrame, calendar: Sequence[datetime], features: Sequence[str]
+) -> DataFrame:
+    rows = orders.selectExpr("*", f"explode({array_of(_literals(calendar))}) AS cutoff").selectExpr(
+        *_KEYS,
+        "if(order_date <= cutoff, order_date, NULL) AS known_date",
+        "if(order_date > cutoff, order_date, NULL) AS later_date",
+        *[f"if(order_date <= cutoff, {name}, NULL) AS {name}" for name in source_columns(features)],
+    )
     parts = [
         rows.groupBy(*_KEYS).agg(F.count_distinct(column).alias(name))
         for name, column in _sources(features, "distinct").items()
@@ -154,7 +179,8 @@ def _features_from_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame
         parts.append(counts.groupBy(*_KEYS).agg(*commonest))
 
     additive = feature_aggregates(list(_sources(features, "sum", "mean")))
-    customers = rows.groupBy(*_KEYS).agg(*_order_dates(), *additive)
+    dates = F.max("known_date").alias("last_order_date"), F.min("later_date").alias("next_order_date")
+    customers = rows.groupBy(*_KEYS).agg(*dates, *additive).where("last_order_date IS NOT NULL")
     for part in parts:
         customers = customers.join(part, _KEYS, "left")
     return customers

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from holdfast.functions.numbers import uniform_hash
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, measure
 
 RANGE = "_range"
 ROWS_PER_RANGE = 100_000
@@ -27,20 +27,20 @@ def with_ranges(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, in
     """
     rows = materialize(rows)
     key = F.struct(*[part.alias(f"part_{number}") for number, part in enumerate(order)])
-    keys = rows.select(key.alias("key"))
-    total = rows.count()
-    count, as_json = 0, "[]"
+    keyed = rows.withColumn("_key", key)
+    total, picked = measure(rows).rows, []
     if total > SINGLE_RANGE_ROWS:
         wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
-        picked = keys.where(uniform_hash(F.col("key")) < wanted / total)
-        count, as_json = picked.agg(F.count("*"), F.to_json(F.collect_list("key"))).first()
-    bounds = F.sort_array(F.from_json(F.lit(as_json), ArrayType(keys.schema["key"].dataType)))
-
-    def binary_search_step(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))]).cast("array<int>")
-    return rows.withColumn(RANGE, F.aggregate(steps, F.lit(0), binary_search_step)), count + 1
+        is_bound = uniform_hash(F.col("_key")) < wanted / total
+        picked = [bound for (bound,) in keyed.where(is_bound).select(F.to_json("_key")).collect()]
+    bounds = F.from_json(F.lit(f"[{','.join(picked)}]"), ArrayType(keyed.schema["_key"].dataType))
+
+    # A binary search among the bounds, unrolled so that it is compiled with the rest of the stage.
+    ranged = keyed.withColumns({"_bounds": F.sort_array(bounds), RANGE: F.lit(0)})
+    for bit in reversed(range(max(len(picked).bit_length(), 1))):
+        is_past = f"get(_bounds, {RANGE} + {2**bit - 1}) <= _key"
+        ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} + if({is_past}, {2**bit}, 0)"))
+    return ranged.drop("_key", "_bounds"), len(picked) + 1
 
 
 def with_running_totals(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from holdfast.defaults import HORIZON_DAYS
-from holdfast.functions.numbers import nan_to_null
 from holdfast.functions.times import days, instant
 from holdfast.schema import ORDER_TYPES, require_columns
 
@@ -47,17 +46,16 @@ def customer_orders(orders: DataFrame, columns: Iterable[str] = ()) -> DataFrame
     """
     names = list(dict.fromkeys(["customer_id", "order_date", *columns]))
     require_columns(orders, names, "the orders")
-    usable = orders.select(*names).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
-    return usable.select(*[_conformed(field).alias(field.name) for field in usable.schema])
+    usable = orders.selectExpr(*names).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    return usable.selectExpr(*[f"{_conformed(field)} AS {field.name}" for field in usable.schema])
 
 
-def _conformed(field: StructField) -> Column:
+def _conformed(field: StructField) -> str:
     declared = ORDER_TYPES[field.name]
-    if declared == "double" or (
-        declared == "bigint" and not isinstance(field.dataType, IntegralType)
-    ):
-        return nan_to_null(F.col(field.name).cast("double"))
-    return order_time() if field.name == "order_date" else F.col(field.name)
+    is_count = declared == "bigint" and isinstance(field.dataType, IntegralType)
+    if declared in ("double", "bigint") and not is_count:
+        return f"nanvl(double({field.name}), NULL)"
+    return f"CAST({field.name} AS {declared})" if declared == "timestamp_ntz" else field.name
 
 
 def account_for_orders(orders: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import quoted, text_literal
 from holdfast.operators.skew import broadcast_if_small, lookup_join
 
 
@@ -15,10 +16,9 @@ def with_parameters(rows: DataFrame, parameters: DataFrame, by: Sequence[str]) -
     """
     if by:
         return lookup_join(rows, parameters, by, "left")
-    values = parameters.first()
-    return rows.withColumns(
-        {name: F.lit(values and values[name]).cast(kind) for name, kind in parameters.dtypes}
-    )
+    found = parameters.selectExpr("to_json(struct(*))").take(1)
+    values = F.from_json(F.lit(found[0][0] if found else "{}"), parameters.schema)
+    return rows.withColumns({name: values[name] for name in parameters.columns})
 
 
 def with_category_values(
@@ -29,15 +29,12 @@ def with_category_values(
     The table has one row per group, ``feature`` and ``category``. It is joined rather than
     collected, so a feature can have any number of categories.
     """
-    keys = [f"_{name}" for name in by]
-    term = F.concat("feature", F.lit("="), "category")
-    entries = broadcast_if_small(table.select(*by, term, column).toDF(*keys, "_term", "_entry"))
+    group = "".join(f"{quoted(name)}, " for name in by)
+    entries = broadcast_if_small(table).selectExpr(
+        f"struct({group}feature, category) AS _term", f"{column} AS _entry"
+    )
     for feature in features:
-        own_term = F.concat(F.lit(f"{feature}="), F.col(feature).cast("string"))
-        same_group = [F.col(name) == F.col(key) for name, key in zip(by, keys)]
-        rows = (
-            rows.join(entries, [*same_group, own_term == F.col("_term")], "left")
-            .withColumnRenamed("_entry", f"_{column}_{feature}")
-            .drop(*keys, "_term")
-        )
+        term = f"struct({group}{text_literal(feature)}, string({quoted(feature)}))"
+        matches = F.expr(f"_term = {term} AND {quoted(feature)} IS NOT NULL")
+        rows = rows.join(entries.toDF("_term", f"_{column}_{feature}"), matches, "left").drop("_term")
     return rows

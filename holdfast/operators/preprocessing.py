@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import nan_to_null
+from holdfast.functions.sql_text import array_of, quoted, text_literal, with_expressions
 from holdfast.operators.ordering import exact_quantiles, with_rank
 from holdfast.operators.parameters import with_category_values, with_parameters
 from holdfast.operators.reshape import category_counts, stack
@@ -58,11 +59,11 @@ class Preprocessor:
             raise ValueError(f"The scaling must be one of {', '.join(SCALINGS)}, not {scaling!r}")
         numbers = tuple(name for name in features if name not in categorical)
         texts = tuple(name for name in features if name in categorical)
-        feature_no = F.array_position(F.lit([*numbers, *texts]), F.col("feature"))
+        in_order = array_of(map(text_literal, [*numbers, *texts]))
         terms = (
             _numeric_terms(train, by, numbers, scaling)
             .unionByName(_category_terms(train, by, texts))
-            .withColumn("feature_no", feature_no)
+            .withColumn("feature_no", F.expr(f"array_position({in_order}, feature)"))
         )
         return cls(materialize(terms), numbers, texts, tuple(by))
 
@@ -92,77 +93,80 @@ class Preprocessor:
 
     def impute(self, rows: DataFrame) -> DataFrame:
         """Fill missing features with the training median or most frequent category."""
-        return self._replace_features(rows, scale=False)
+        numbers = {name: _unless_dropped(name, _filled(name)) for name in self.numeric}
+        return with_expressions(self._ready(rows), numbers).drop("_learned", "_width")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Impute all features and scale the numeric ones."""
-        return self._replace_features(rows, scale=True)
+        numbers = {name: _scaled(name) for name in self.numeric}
+        return with_expressions(self._ready(rows), numbers).drop("_learned", "_width")
 
     def long_inputs(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and feature with a ``value``. Unseen categories give none."""
-        known = self._categories(self.terms).withColumn("indicator", F.lit(1.0))
         ready = with_category_values(
-            self.transform(rows), known, self.by, self.categorical, "indicator"
+            self._ready(rows), self.terms, self.by, self.categorical, "category"
         )
 
-        def entry(name: str, category: Column, value: str) -> Column:
-            return F.struct(
-                F.lit(name).alias("feature"),
-                category.cast("string").alias("category"),
-                F.col(value).alias("value"),
-            )
+        def entry(name: str, category: str, value: str) -> str:
+            return f"struct({text_literal(name)} AS feature, {category} AS category, {value} AS value)"
 
-        entries = [entry(name, F.lit(None), name) for name in self.numeric]
-        entries += [entry(name, F.col(name), f"_indicator_{name}") for name in self.categorical]
-        return ready.select(*keep, F.inline(F.array(*entries))).where("value IS NOT NULL")
+        entries = [entry(name, "string(NULL)", _scaled(name)) for name in self.numeric]
+        for name in self.categorical:
+            seen = quoted(f"_category_{name}")
+            entries.append(entry(name, seen, f"nvl2({seen}, 1D, NULL)"))
+        inputs = ready.selectExpr(*map(quoted, keep), f"inline({array_of(entries)})")
+        return inputs.where("value IS NOT NULL")
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The kept columns, unchanged, with the model inputs in compact form.
+        """The kept columns, which must not be features, with the model inputs in compact form.
 
         ``numbers`` has each numeric feature's scaled value, ``categories`` the position of each
         categorical feature's indicator, null if unseen, and ``width`` counts all positions.
         """
-        kept = rows.withColumn("_kept", F.struct(*keep))
-        width = F.count("*").cast("int").alias("_width")
         ready = with_category_values(
-            self._replace_features(kept, scale=True, extra=[width]),
-            self._categories(self.numbered_terms),
-            self.by,
-            self.categorical,
-            "position",
+            self._ready(rows), self.numbered_terms, self.by, self.categorical, "position"
         )
-        positions = [f"_position_{name}" for name in self.categorical]
-        return ready.select(
-            "_kept.*",
-            F.col("_width").alias("width"),
-            F.array(*self.numeric).cast("array<double>").alias("numbers"),
-            F.array(*positions).cast("array<int>").alias("categories"),
+        positions = [quoted(f"_position_{name}") for name in self.categorical]
+        return ready.selectExpr(
+            *map(quoted, keep),
+            "_width AS width",
+            f"CAST({array_of(map(_scaled, self.numeric))} AS array<double>) AS numbers",
+            f"CAST({array_of(positions)} AS array<int>) AS categories",
         )
 
-    @staticmethod
-    def _categories(terms: DataFrame) -> DataFrame:
-        return terms.where(F.col("category").isNotNull())
-
-    def _replace_features(
-        self, rows: DataFrame, scale: bool, extra: Sequence[Column] = ()
-    ) -> DataFrame:
-        learned, replaced = {}, {}
-        for name in self.numeric:
-            for statistic in ("fill_value", "center", "spread"):
-                learned[f"_{statistic}_{name}"] = F.when(F.col("feature") == name, F.col(statistic))
-            filled = F.coalesce(nan_to_null(F.col(name).cast("double")), f"_fill_value_{name}")
-            scaled = (filled - F.col(f"_center_{name}")) / F.col(f"_spread_{name}")
-            replaced[name] = scaled if scale else filled
-        for name in self.categorical:
-            is_commonest = (F.col("feature") == name) & (F.col("fill_value") == 1)
-            learned[f"_mode_{name}"] = F.when(is_commonest, F.col("category"))
-            replaced[name] = F.coalesce(
-                name, F.col(f"_mode_{name}").cast(rows.schema[name].dataType)
-            )
+    def _ready(self, rows: DataFrame) -> DataFrame:
+        """Fill the categories, and add ``_learned``: each feature's only or commonest term."""
         parameters = self.terms.groupBy(*self.by).agg(
-            *[F.max(value).alias(name) for name, value in learned.items()], *extra
+            F.expr("""
+                map_from_entries(
+                    collect_list(struct(feature, struct(category, fill_value, center, spread)))
+                    FILTER (WHERE category IS NULL OR fill_value = 1)
+                ) AS _learned
+            """),
+            F.expr("int(count(*)) AS _width"),
         )
-        return with_parameters(rows, parameters, self.by).withColumns(replaced).drop(*learned)
+        types = dict(rows.dtypes)
+        categories = {}
+        for name in self.categorical:
+            commonest = f"CAST({_term(name)}.category AS {types[name]})"
+            categories[name] = _unless_dropped(name, f"coalesce({quoted(name)}, {commonest})")
+        return with_expressions(with_parameters(rows, parameters, self.by), categories)
+
+
+def _term(feature: str) -> str:
+    return f"_learned[{text_literal(feature)}]"
+
+
+def _unless_dropped(feature: str, value: str) -> str:
+    return f"nvl2({_term(feature)}, {value}, NULL)"
+
+
+def _filled(feature: str) -> str:
+    return f"coalesce(nanvl(double({quoted(feature)}), NULL), {_term(feature)}.fill_value)"
+
+
+def _scaled(feature: str) -> str:
+    return f"({_filled(feature)} - {_term(feature)}.center) / {_term(feature)}.spread"
 
 
 def _numeric_terms(

@@ -11,8 +11,8 @@ from holdfast.operators.orders import customer_orders
 from holdfast.operators.reshape import stack
 from holdfast.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-# 2^16 HyperLogLog registers give a standard error of 0.4%.
-_SKETCH_BITS = 16
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+_SKETCH_BITS = 14
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

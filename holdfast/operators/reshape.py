@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.sql_text import array_of, quoted, text_literal
+
 
 def stack(
     rows: DataFrame,
@@ -15,14 +17,12 @@ def stack(
 ) -> DataFrame:
     """One row per input row and listed column, with the column's name and its value, even null."""
     label, value = names
-    entries = F.array(
-        *[
-            F.struct(F.lit(name).alias(label), F.col(name).cast(data_type).alias(value))
-            for name in columns
-        ]
+    entries = array_of(
+        f"named_struct('name', {text_literal(name)}, 'value', CAST({quoted(name)} AS {data_type}))"
+        for name in columns
     )
-    typed = entries.cast(f"array<struct<{label}:string,{value}:{data_type}>>")
-    return rows.select(*keep, F.inline(typed))
+    typed = f"CAST({entries} AS array<struct<{label}: string, {value}: {data_type}>>)"
+    return rows.selectExpr(*map(quoted, keep), f"inline({typed})")
 
 
 def category_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -5,16 +5,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, measure
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_JOIN_KEYS = 10_000
 BUSY_KEY_ROWS = 50_000
 MAX_BUSY_KEYS = 10_000
 
-_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
-_BYTES_PER_FIELD = 16
-
 Route = Callable[[DataFrame], DataFrame]
 
 
@@ -70,8 +67,4 @@ def route_by_key_size(rows: DataFrame, key: str, *, ordinary: Route, busy: Route
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    texts = [
-        F.col(name).cast("string") for name, kind in table.dtypes if kind not in _FIXED_WIDTH_TYPES
-    ]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * len(table.columns)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return measure(table).bytes <= BROADCAST_BYTES

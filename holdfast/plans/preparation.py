@@ -5,13 +5,18 @@ when a model is used.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.defaults import HORIZON_DAYS
+from holdfast.functions.times import instant
+from holdfast.operators.features import features_at
+from holdfast.operators.orders import latest_order_date
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.sampling import with_class_weights, with_split
-from holdfast.plans.inputs import current_customers, labelled_customers, training_customers
+from holdfast.plans.inputs import labelled_customers, market_orders
 from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from holdfast.sources.workspace import fresh_folder, materialize
 
@@ -37,44 +42,51 @@ def preprocess_features(
 ) -> DataFrame:
     """Learn and save all preprocessing, and apply what was saved: one row per customer and feature."""
     path = f"{output or fresh_folder(spark, 'preprocessing')}/terms"
-    _learn(spark, data_dir, FEATURES).save(path)
-    saved = Preprocessor.load(spark, path)
-    return saved.long_inputs(current_customers(spark, data_dir), ["customer_id"])
+    train, current = _train_and_current(spark, data_dir, FEATURES)
+    Preprocessor.fit(train).save(path)
+    return Preprocessor.load(spark, path).long_inputs(current, ["customer_id"])
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features, with missing ones set to the training median."""
-    customers = current_customers(spark, data_dir).select("customer_id", *NUMERIC_FEATURES)
-    return _learn(spark, data_dir, NUMERIC_FEATURES).impute(customers)
+    train, current = _train_and_current(spark, data_dir, NUMERIC_FEATURES)
+    return Preprocessor.fit(train, NUMERIC_FEATURES).impute(current)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed numeric features in training standard deviations from the training mean."""
-    customers = current_customers(spark, data_dir).select("customer_id", *NUMERIC_FEATURES)
-    return _learn(spark, data_dir, NUMERIC_FEATURES).transform(customers)
+    train, current = _train_and_current(spark, data_dir, NUMERIC_FEATURES)
+    return Preprocessor.fit(train, NUMERIC_FEATURES).transform(current)
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed numeric features on the scale where the training values span 0 to 1, unclipped."""
-    customers = current_customers(spark, data_dir).select("customer_id", *NUMERIC_FEATURES)
-    return _learn(spark, data_dir, NUMERIC_FEATURES, "min_max").transform(customers)
+    train, current = _train_and_current(spark, data_dir, NUMERIC_FEATURES)
+    return Preprocessor.fit(train, NUMERIC_FEATURES, scaling="min_max").transform(current)
 
 
 def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical features, with missing ones set to the commonest training value."""
-    customers = current_customers(spark, data_dir).select("customer_id", *CATEGORICAL_FEATURES)
-    return _learn(spark, data_dir, CATEGORICAL_FEATURES).impute(customers)
+    train, current = _train_and_current(spark, data_dir, CATEGORICAL_FEATURES)
+    return Preprocessor.fit(train, CATEGORICAL_FEATURES).impute(current)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of category indicators, and those that are ``active`` for each customer."""
-    preprocessor = _learn(spark, data_dir, CATEGORICAL_FEATURES)
-    encoded = preprocessor.encode(current_customers(spark, data_dir), ["customer_id"])
+    train, current = _train_and_current(spark, data_dir, CATEGORICAL_FEATURES)
+    encoded = Preprocessor.fit(train, CATEGORICAL_FEATURES).encode(current, ["customer_id"])
     return encoded.select("customer_id", "width", F.array_compact("categories").alias("active"))
 
 
-def _learn(
-    spark: SparkSession, data_dir: str, features: Sequence[str], scaling: str = "standard"
-) -> Preprocessor:
-    train = materialize(training_customers(spark, data_dir).select(*features))
-    return Preprocessor.fit(train, features, scaling=scaling)
+def _train_and_current(
+    spark: SparkSession, data_dir: str, features: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The customers at the cutoff and as of the newest order, from one pass over the orders."""
+    orders = market_orders(spark, data_dir)
+    now = latest_order_date(orders)
+    cutoff = now and now - timedelta(days=HORIZON_DAYS)
+    both = materialize(features_at(orders, [cutoff, now], features=features))
+    return tuple(
+        both.where(F.col("cutoff") == instant(moment)).select("customer_id", *features)
+        for moment in (cutoff, now)
+    )

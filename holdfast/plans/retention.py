@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,8 @@ def run_retention(
     write_once(spark, f"{output}/class_distribution", lambda: class_shares(customers))
 
     train = train_rows(customers)
-    board = write_once(spark, f"{output}/leaderboard", lambda: search(train, grid, seed=seed))
+    tune = partial(search, train, grid, seed=seed, progress=f"{output}/fold_scores")
+    board = write_once(spark, f"{output}/leaderboard", tune)
     (chosen,) = winning_candidates(family_winners(board).where("selected"))
     saved = SavedModel(spark, f"{output}/model")
     if not saved.exists():

@@ -3,6 +3,9 @@
 Files are read as splittable text, so a large file is parsed by many tasks. No field may span lines.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,6 +16,7 @@ from holdfast.functions.csv_fields import (
     parse_value,
     split_fields,
 )
+from holdfast.functions.sql_text import array_of, text_literal, with_expressions
 from holdfast.operators.skew import lookup_join
 from holdfast.schema import ORDER_COLUMNS, ORDER_TYPES
 from holdfast.sources.tables import write_table
@@ -52,11 +56,26 @@ def store_lines(scanned: DataFrame, orders_path: str, quarantine_path: str) -> D
 
     The orders are written last, so a finished order table implies a finished quarantine.
     """
-    checked = materialize(check_lines(_scanned_data_lines(scanned)))
+    with _fixed_splits(scanned.sparkSession):
+        checked = materialize(check_lines(_scanned_data_lines(scanned)))
     write_table(rejected_lines(checked), quarantine_path)
     return write_table(accepted_orders(checked), orders_path)
 
 
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Make scans cut files at the same places even if executors come or go between them."""
+    setting = "spark.sql.files.minPartitionNum"
+    was_unset = spark.conf.get(setting, None) is None
+    if was_unset:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
+
+
 def _scanned_data_lines(scanned: DataFrame) -> DataFrame:
     """Give each line after its file's first the file's layout and its own ``line_no``.
 
@@ -112,7 +131,8 @@ def header_layout(header: Column) -> Column:
         return name
 
     names = F.transform(split_fields(F.ltrim(header, F.lit("\ufeff"))), column_name)
-    places = F.transform(F.lit(list(ORDER_COLUMNS)), lambda name: F.array_position(names, name) - 1)
+    wanted = F.expr(array_of(map(text_literal, ORDER_COLUMNS)))
+    places = F.transform(wanted, lambda name: F.array_position(names, name) - 1)
     return F.struct(F.size(names).alias("width"), places.cast("array<int>").alias("places"))
 
 
@@ -125,26 +145,25 @@ def check_lines(lines: DataFrame) -> DataFrame:
     carried = [name for name in lines.columns if name not in ("layout", "line_text")]
     line = F.col("line_text")
     texts = {
-        f"_text_{name}": missing_to_null(F.get("_fields", F.col("layout.places")[number]))
+        f"_text_{name}": f"get(_fields, get(layout.places, {number}))"
         for number, name in enumerate(ORDER_COLUMNS)
     }
-    values = {name: parse_value(F.col(f"_text_{name}"), ORDER_TYPES[name]) for name in ORDER_COLUMNS}
+    values = {name: parse_value(f"_text_{name}", kind) for name, kind in ORDER_TYPES.items()}
 
     reason = F.when(has_open_quote(line), "open_quote")
-    reason = reason.when(F.size("_fields") != F.col("layout.width"), "field_count")
+    reason = reason.when(F.expr("size(_fields) <> layout.width"), "field_count")
     for fault, data_types in VALUE_FAULTS.items():
-        for name in ORDER_COLUMNS:
-            if ORDER_TYPES[name] in data_types:
-                reason = reason.when(F.col(f"_text_{name}").isNotNull() & F.col(name).isNull(), fault)
+        names = [name for name, kind in ORDER_TYPES.items() if kind in data_types]
+        unreadable = " OR ".join(f"(_text_{name} IS NOT NULL AND {name} IS NULL)" for name in names)
+        reason = reason.when(F.expr(unreadable), fault)
 
+    fields = F.transform(split_fields(line), missing_to_null)
+    split = lines.where(line != "").withColumn("_fields", fields)
+    # Behind a generator, the parsing cannot be copied into a later filter on the reason.
     return (
-        lines.where(line != "")
-        .withColumn("_fields", split_fields(line))
-        .withColumns(texts)
-        .withColumns(values)
-        .withColumn("reason", reason)
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
-        .select(*carried, "line_text", "reason", *ORDER_COLUMNS)
+        with_expressions(with_expressions(split, texts), values)
+        .withColumn("reason", F.explode(F.array(reason)))
+        .selectExpr(*carried, "nvl2(reason, line_text, NULL) AS line_text", "reason", *ORDER_COLUMNS)
     )
 
 

@@ -6,10 +6,24 @@ Nothing is stored on an executor's own disk, so losing an executor loses no inte
 import tempfile
 import uuid
 import weakref
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+from holdfast.functions.sql_text import array_of, quoted
+
+_FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
+_BYTES_PER_FIELD = 16
+
+
+class Size(NamedTuple):
+    """A table's exact row count, and about how much memory it takes."""
+
+    rows: int
+    bytes: int
+
+
+_materialized: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,5 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     if rows not in _materialized:
         shared_folder(rows.sparkSession)
         rows = rows.checkpoint()
-        _materialized.add(rows)
+        _materialized[rows] = None
     return rows
+
+
+def measure(rows: DataFrame) -> Size:
+    """The size of a result of ``materialize``, which cannot change and so is measured once."""
+    if _materialized[rows] is None:
+        texts = array_of(
+            f"string({quoted(name)})" for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES
+        )
+        count, text_bytes = rows.selectExpr(
+            "count(*)", f"coalesce(sum(octet_length(array_join({texts}, ''))), 0)"
+        ).collect()[0]
+        _materialized[rows] = Size(count, text_bytes + count * len(rows.columns) * _BYTES_PER_FIELD)
+    return _materialized[rows]

@@ -50,6 +50,8 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     folder = fresh_folder(spark, "replay")
     delivery = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
+    if table.isEmpty():
+        table.write.parquet(f"{folder}/delivery=0")
     copy = spark.read.schema(table.schema).parquet(folder)
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch(copy, batches)).parquet(folder)

@@ -34,8 +34,7 @@ def running_features(orders: DataFrame, features: Sequence[str]) -> DataFrame:
         .unionByName(new_orders, allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            F.count("order_id").alias("orders_count"),
-            *feature_aggregates([name for name in features if name != "orders_count"]),
+            *feature_aggregates(features),
             F.lit(0).cast("bigint").alias("recency_days"),
             F.max("order_date").alias("last_order_date"),
         )
