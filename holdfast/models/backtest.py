@@ -17,7 +17,7 @@ from holdfast.sources.workspace import materialize
 def backtest(snapshots: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Score each labelled periodic snapshot with a model of the outcomes complete at its cutoff.
 
-    Those are the snapshots at least a horizon older. A cutoff is tested once they hold both classes.
+    Those are the snapshots at least a horizon older. Testing starts once they hold both classes.
     """
     labelled = materialize(snapshots.where(F.col("churn").isNotNull()))
     seen = collect_settings(labelled.select("cutoff", "churn").distinct(), "cutoffs")

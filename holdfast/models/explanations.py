@@ -22,13 +22,16 @@ def contributions(model: LinearModel, customers: DataFrame) -> DataFrame:
     """Each customer's ``score`` and ``contributions``, one for every feature of the model."""
     named = model.terms.where(F.col("feature") != INTERCEPT).select("feature").distinct()
     features = [row.feature for row in collect_settings(named, "features in the model")]
-    scored = materialize(model.score_with_effects(customers).select("customer_id", "score", "effects"))
+    scored = model.score_with_effects(customers).select("customer_id", "score", "effects")
+    scored = materialize(scored)
     averages = ", ".join(f"avg(effects.{name}) AS {name}" for name in FEATURES)
     means = scored.selectExpr(f"struct({averages}) AS means")
 
     # A feature that customers do not have affects them all alike.
     centred = {name: f"effects.{name} - means.{name}" for name in FEATURES}
-    entries = array_of(f"struct({text_literal(name)}, {centred.get(name, '0D')})" for name in features)
+    entries = array_of(
+        f"struct({text_literal(name)}, {centred.get(name, '0D')})" for name in features
+    )
     typed = f"CAST({entries} AS array<struct<feature: string, contribution: double>>)"
     return with_parameters(scored, means, []).selectExpr(
         "customer_id", "score", f"{typed} AS contributions"

@@ -12,6 +12,11 @@ ROWS_PER_PARTITION = 50_000
 MAX_PARTITIONS = 20_000
 
 
+def single_precision_numbers() -> Column:
+    """An encoded row's numbers without their last bits, which vary with the order of summation."""
+    return F.col("numbers").cast("array<float>").cast("array<double>")
+
+
 def input_positions() -> Column:
     """The ascending positions of an encoded row's numbers and active indicators."""
     numbers = F.transform(F.array_compact("numbers"), lambda _, position: position)
@@ -42,10 +47,11 @@ def partition_count(row_count: int) -> int:
 
 
 def in_fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
-    """The rows, partitioned and sorted by their content.
+    """Encoded rows, rounded, partitioned and sorted by their content.
 
     MLlib's bootstrap draws and sums follow the layout of its input. This makes a fit depend on
     the data alone, not on the order of files or the size of the cluster.
     """
-    spread = rows.repartition(partition_count(row_count), "customer_id")
+    rounded = rows.withColumn("numbers", single_precision_numbers())
+    spread = rounded.repartition(partition_count(row_count), "customer_id")
     return spread.sortWithinPartitions("customer_id", *rows.drop("customer_id").columns)

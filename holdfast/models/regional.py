@@ -38,9 +38,10 @@ class CityModels:
         return cls(LinearModel(fitted.terms.drop("c_value"), ("scope",)))
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add ``score``, and ``own_model``, whether the customer's city has a model that gave it."""
+        """Add ``score``, and ``own_model``: whether it comes from the model of the city."""
         scopes = self.models.terms.select("scope", F.lit(True).alias("own_model")).distinct()
-        matched = lookup_join(customers.withColumn("scope", _city_scope()), scopes, ["scope"], "left")
+        in_city = customers.withColumn("scope", _city_scope())
+        matched = lookup_join(in_city, scopes, ["scope"], "left")
         own_model = F.col("own_model").isNotNull()
         routed = matched.withColumns(
             {"own_model": own_model, "scope": F.when(own_model, F.col("scope")).otherwise(_SHARED)}

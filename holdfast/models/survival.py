@@ -45,7 +45,8 @@ class RepurchaseModel:
             "duration_days", F.col("observed").cast("double"), input_vector()
         )
         fitted = AFTSurvivalRegression(labelCol="duration_days", censorCol="observed").fit(examples)
-        return cls(as_linear_model(preprocessor, fitted.coefficients, fitted.intercept), fitted.scale)
+        log_wait = as_linear_model(preprocessor, fitted.coefficients.toArray(), fitted.intercept)
+        return cls(log_wait, fitted.scale)
 
     def with_chances(self, customers: DataFrame, spans: Sequence[int]) -> DataFrame:
         """Add ``no_order_<days>``, the chance of no order within each span of days."""

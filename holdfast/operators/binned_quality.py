@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import ratio
-from holdfast.operators.curves import best_f1_summary, class_counts, known_outcomes, threshold_counts
+from holdfast.operators.curves import (
+    best_f1_summary,
+    class_counts,
+    known_outcomes,
+    threshold_counts,
+)
 from holdfast.operators.skew import lookup_join
 from holdfast.sources.workspace import materialize
 

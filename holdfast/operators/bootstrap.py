@@ -52,7 +52,7 @@ def average_precision_intervals(
             return drawn
 
         precision_sums = []
-        for draw in draws[["resample", "churners", "others", "tp_before", "fp_before"]].itertuples():
+        for draw in draws.itertuples():
             churners, others = observed
             if draw.resample:
                 churners, others = spread(draw.churners, churners), spread(draw.others, others)
@@ -96,7 +96,8 @@ def _draw_range_totals(
     return (
         counts.groupBy(*scope)
         .agg(F.sum("churners").alias("churners"), F.sum("others").alias("others"))
-        .select(*scope, range_seed.alias("seed"), draw(range_seed, "churners", "others").alias("of"))
+        .withColumn("seed", range_seed)
+        .select(*scope, "seed", draw("seed", "churners", "others").alias("of"))
         .select("*", F.posexplode("of.churners").alias("resample", "churners"))
         .withColumn("others", F.get("of.others", F.col("resample")))
         .drop("of")

@@ -23,7 +23,7 @@ from holdfast.schema import require_columns
 
 
 def known_outcomes(scores: DataFrame) -> DataFrame:
-    """The rows that can be judged: those with a label and a score."""
+    """The rows that can be rated: those with a label and a score."""
     require_columns(scores, ["churn", "score"], "the scores")
     score = F.col("score")
     return scores.where(F.col("churn").isin(0, 1) & score.isNotNull() & ~F.isnan(score))

@@ -91,7 +91,9 @@ def features_at(
     )
     following = F.col("next_order_date")
     within_horizon = F.when(following <= F.col("cutoff") + days(horizon_days), following)
-    return customers.withColumns({"next_order_date": within_horizon, "recency_days": recency_days()})
+    return customers.withColumns(
+        {"next_order_date": within_horizon, "recency_days": recency_days()}
+    )
 
 
 def source_columns(features: Sequence[str]) -> list[str]:
@@ -126,15 +128,15 @@ def _running_features(
 ) -> DataFrame:
     """Aggregate up to the end of each period with orders; the result holds until the next one."""
     cutoffs = _literals(calendar)
-    period = " ".join(f"WHEN order_date <= {end} THEN {number}" for number, end in enumerate(cutoffs))
+    period = " ".join(f"WHEN order_date <= {end} THEN {at}" for at, end in enumerate(cutoffs))
     in_time = "PARTITION BY customer_id ORDER BY period"
     in_period = f"{in_time} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
     covered = f"slice({array_of(cutoffs)}, period + 1, next_period - period)"
-    first_sightings = {
-        column: f"if(row_number() OVER (PARTITION BY {column}, customer_id ORDER BY period) = 1, "
-        f"{column}, NULL)"
-        for column in _sources(features, "distinct").values()
-    }
+    # With one cutoff no repeat can span periods, so finding repeats needs no sort of its own.
+    repeats = "customer_id, period, {0}" if len(cutoffs) == 1 else "{0}, customer_id"
+    first_only = f"if(row_number() OVER (PARTITION BY {repeats} ORDER BY period) = 1, {{0}}, NULL)"
+    counted_once = _sources(features, "distinct").values()
+    first_sightings = {column: first_only.format(column) for column in counted_once}
     dated = orders.selectExpr("*", f"CASE {period} ELSE {len(cutoffs)} END AS period")
     return (
         with_expressions(dated.repartition("customer_id"), first_sightings)
@@ -179,7 +181,10 @@ def _features_from_counts(
         parts.append(counts.groupBy(*_KEYS).agg(*commonest))
 
     additive = feature_aggregates(list(_sources(features, "sum", "mean")))
-    dates = F.max("known_date").alias("last_order_date"), F.min("later_date").alias("next_order_date")
+    dates = [
+        F.max("known_date").alias("last_order_date"),
+        F.min("later_date").alias("next_order_date"),
+    ]
     customers = rows.groupBy(*_KEYS).agg(*dates, *additive).where("last_order_date IS NOT NULL")
     for part in parts:
         customers = customers.join(part, _KEYS, "left")

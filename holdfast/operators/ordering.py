@@ -57,7 +57,7 @@ def with_running_totals(
     within = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
     if ranges == 1:
         everything = whole_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        overall = {f"all_{name}": F.sum(amount).over(everything) for name, amount in amounts.items()}
+        overall = {f"all_{name}": F.sum(amounts[name]).over(everything) for name in amounts}
         return ranged.withColumns(within | overall).drop(RANGE)
 
     group = Window.partitionBy(*by).orderBy(RANGE)

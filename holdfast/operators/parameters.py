@@ -36,5 +36,6 @@ def with_category_values(
     for feature in features:
         term = f"struct({group}{text_literal(feature)}, string({quoted(feature)}))"
         matches = F.expr(f"_term = {term} AND {quoted(feature)} IS NOT NULL")
-        rows = rows.join(entries.toDF("_term", f"_{column}_{feature}"), matches, "left").drop("_term")
+        named = entries.toDF("_term", f"_{column}_{feature}")
+        rows = rows.join(named, matches, "left").drop("_term")
     return rows

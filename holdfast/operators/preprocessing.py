@@ -106,15 +106,14 @@ class Preprocessor:
         ready = with_category_values(
             self._ready(rows), self.terms, self.by, self.categorical, "category"
         )
-
-        def entry(name: str, category: str, value: str) -> str:
-            return f"struct({text_literal(name)} AS feature, {category} AS category, {value} AS value)"
-
-        entries = [entry(name, "string(NULL)", _scaled(name)) for name in self.numeric]
+        entries = [f"struct({text_literal(name)}, NULL, {_scaled(name)})" for name in self.numeric]
         for name in self.categorical:
             seen = quoted(f"_category_{name}")
-            entries.append(entry(name, seen, f"nvl2({seen}, 1D, NULL)"))
-        inputs = ready.selectExpr(*map(quoted, keep), f"inline({array_of(entries)})")
+            entries.append(f"struct({text_literal(name)}, string({seen}), nvl2({seen}, 1D, NULL))")
+        layout = "array<struct<feature: string, category: string, value: double>>"
+        inputs = ready.selectExpr(
+            *map(quoted, keep), f"inline(CAST({array_of(entries)} AS {layout}))"
+        )
         return inputs.where("value IS NOT NULL")
 
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.defaults import HORIZON_DAYS
 from holdfast.functions.numbers import nan_to_null, ratio
 from holdfast.operators.orders import customer_orders
-from holdfast.operators.reshape import stack
+from holdfast.operators.reshape import name_rows, stack
 from holdfast.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -21,14 +21,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
     floats = [name for name, kind in table.dtypes if kind in ("double", "float")]
     cleaned = table.withColumns({name: nan_to_null(F.col(name)) + 0.0 for name in floats})
     values = stack(cleaned, [], table.columns, "string", ("column_name", "value"))
-    no_rows = table.sparkSession.range(1).select(
-        F.explode(F.lit(table.columns)).alias("column_name"), F.lit(0).alias("count")
-    )
+    no_rows = name_rows(table.sparkSession, table.columns, "column_name")
     missing = F.sum(F.when(F.col("value").isNull(), F.col("count")))
     return (
         values.groupBy("column_name", "value")
         .count()
-        .unionByName(no_rows, allowMissingColumns=True)
+        .unionByName(no_rows.withColumn("count", F.lit(0)), allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.sum("count").alias("total_rows"),
@@ -68,9 +66,11 @@ def churn_correlations(
     value, churn = F.col("value"), F.col("churn")
     label = F.when(value.isNotNull(), churn)
     spread = F.stddev_pop(value) * F.stddev_pop(label)
-    correlation = F.when(F.min(value) < F.max(value), F.try_divide(F.covar_pop(value, label), spread))
+    varies = F.min(value) < F.max(value)
+    correlation = F.when(varies, F.try_divide(F.covar_pop(value, label), spread))
     return (
         stack(customers, ["churn"], features, "double")
+        .unionByName(name_rows(customers.sparkSession, features), allowMissingColumns=True)
         .groupBy("feature")
         .agg(
             F.count(value).alias("customers"),
@@ -81,6 +81,25 @@ def churn_correlations(
     )
 
 
+def monthly_cohorts(orders: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month, how many ordered in each month from then on.
+
+    Orders are first reduced to customer-months, so no window holds more rows than there are months.
+    """
+    month = F.trunc(F.col("order_date").cast("date"), "month").alias("month")
+    months_since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    cohort_size = F.max("customers").over(Window.partitionBy("cohort"))
+    return (
+        customer_orders(orders)
+        .select("customer_id", month)
+        .distinct()
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", months_since)
+        .agg(F.count("*").alias("customers"))
+        .withColumn("retention", F.col("customers") / cohort_size)
+    )
+
+
 def estimate_medians(
     customers: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, accuracy: int = 10_000
 ) -> DataFrame:
@@ -88,10 +107,12 @@ def estimate_medians(
     value = F.col("value")
     return (
         stack(customers, [], features, "double")
+        .withColumn("is_missing", value.isNull())
+        .unionByName(name_rows(customers.sparkSession, features), allowMissingColumns=True)
         .groupBy("feature")
         .agg(
             F.count(value).alias("customers"),
-            F.count_if(value.isNull()).alias("missing"),
+            F.count_if("is_missing").alias("missing"),
             F.percentile_approx(value, 0.5, accuracy).alias("approx_median"),
         )
     )

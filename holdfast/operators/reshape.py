@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import array_of, quoted, text_literal
@@ -25,6 +25,11 @@ def stack(
     return rows.selectExpr(*map(quoted, keep), f"inline({typed})")
 
 
+def name_rows(spark: SparkSession, names: Sequence[str], column: str = "feature") -> DataFrame:
+    """One row per name, so that a report can list even the names that have no data."""
+    return spark.range(1).selectExpr(f"explode({array_of(map(text_literal, names))}) AS {column}")
+
+
 def category_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The ``count`` of every non-null ``category``, as text, of each ``feature`` in each group."""
     values = stack(rows, by, columns, "string", ("feature", "category"))

@@ -32,9 +32,10 @@ def with_split(
 
     shuffled = [F.xxhash64(F.lit(seed), "customer_id"), F.col("customer_id")]
     train_place = F.col("place") - 1 - _per_class(held_out)
+    turn = train_place + _per_class(dealt_before)
     assignment = {
         "split": F.when(train_place >= 0, "train").otherwise("test"),
-        "fold": F.when(train_place >= 0, (train_place + _per_class(dealt_before)) % folds).cast("int"),
+        "fold": F.when(train_place >= 0, turn % folds).cast("int"),
     }
     ranked = with_rank(customers, ["churn"], shuffled, "place")
     return ranked.withColumns(assignment).select(*customers.columns, *assignment)

@@ -9,6 +9,7 @@ from holdfast.operators.profiling import (
     churn_correlations,
     estimate_active_customers,
     estimate_medians,
+    monthly_cohorts,
     profile_columns,
 )
 from holdfast.operators.rfm import grade_customers
@@ -36,6 +37,11 @@ def repurchase_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return kaplan_meier_curve(market_orders(spark, data_dir))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's new customers who order again one, two and more months later."""
+    return monthly_cohorts(market_orders(spark, data_dir))
+
+
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's grades from 1 to 5 for recency, frequency and spend at the cutoff."""
     orders = market_orders(spark, data_dir)

@@ -19,7 +19,8 @@ def successive_orders(keys: str, condition: str = "true") -> str:
 ORDER_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, count(*) AS total_rows, count(*) - count(v) AS missing_rows,
-        coalesce(avg((v IS NULL)::INTEGER), 0) AS missing_share, count(DISTINCT v) AS distinct_values
+        coalesce(avg((v IS NULL)::INTEGER), 0) AS missing_share,
+        count(DISTINCT v) AS distinct_values
     FROM (SELECT {number(name) if kind == "double" else name} AS v FROM market_orders)
     """
     for name, kind in ORDER_TYPES.items()
@@ -52,9 +53,22 @@ SELECT *, product(1 - repurchases / at_risk) OVER (ORDER BY wait_days) AS surviv
 )
 """
 
+COHORT_RETENTION = """
+WITH cohorts AS (
+    SELECT *, count(*) OVER (PARTITION BY cohort) AS size FROM (
+        SELECT customer_id, date_trunc('month', min(order_date))::DATE AS cohort
+        FROM market_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
+    )
+)
+SELECT cohort, date_diff('month', cohort, order_date::DATE)::INTEGER AS months_since,
+    count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / size AS retention
+FROM cohorts JOIN market_orders USING (customer_id)
+WHERE order_date IS NOT NULL GROUP BY cohort, months_since, size
+"""
+
 RFM_SCORES = f"""
 SELECT *,
-    (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS r_score,
+    (1 + 5 * (rank() OVER (ORDER BY -recency_days) - 1) // count(*) OVER ())::INTEGER AS r_score,
     (1 + 5 * (rank() OVER (ORDER BY orders_count) - 1) // count(*) OVER ())::INTEGER AS f_score,
     (1 + 5 * (rank() OVER (ORDER BY spend_cents) - 1) // count(*) OVER ())::INTEGER AS m_score
 FROM (

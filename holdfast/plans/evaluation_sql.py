@@ -2,7 +2,7 @@
 
 from holdfast.plans.snapshots_sql import number
 
-JUDGED = "(SELECT * FROM holdout_scores WHERE churn IN (0, 1) AND NOT isnan(score))"
+RATED = "(SELECT * FROM holdout_scores WHERE churn IN (0, 1) AND NOT isnan(score))"
 
 AVERAGE_PRECISION_SUM = "coalesce(sum(churners / nullif(all_churners, 0) * precision), 0)"
 
@@ -39,7 +39,7 @@ def curve_of(rows: str, by: str) -> str:
     """
 
 
-_CURVE = f"({curve_of(JUDGED, 'model_name')})"
+_CURVE = f"({curve_of(RATED, 'model_name')})"
 
 PR_CURVE = f"""
 SELECT model_name, threshold, tp, fp, precision, recall,
@@ -56,7 +56,7 @@ AVERAGE_PRECISION = f"""
 WITH ranked AS (
     SELECT model_name, churn, rank() OVER (PARTITION BY model_name ORDER BY score)
         + (count(*) OVER (PARTITION BY model_name, score) - 1) / 2 AS mean_rank
-    FROM {JUDGED}
+    FROM {RATED}
 ), rank_sums AS (
     SELECT model_name, count(*) AS support, sum(churn)::DOUBLE AS churners,
         sum(mean_rank * churn) AS rank_sum
@@ -80,7 +80,7 @@ SELECT model_name, support, pr_auc, threshold, tp, fp, fn, tn, {PRECISION_RECALL
     (tp + tn) / support AS accuracy
 FROM ({AVERAGE_PRECISION}) JOIN (
     SELECT model_name, threshold, {CONFUSION_COUNTS}
-    FROM {JUDGED} JOIN {BEST_F1_THRESHOLDS} USING (model_name) GROUP BY model_name, threshold
+    FROM {RATED} JOIN {BEST_F1_THRESHOLDS} USING (model_name) GROUP BY model_name, threshold
 ) USING (model_name)
 """
 
@@ -93,7 +93,7 @@ FROM holdout_scores s LEFT JOIN {BEST_F1_THRESHOLDS} USING (model_name)
 CONFUSION_MATRIX = f"""
 SELECT *, {PRECISION_RECALL_F1} FROM (
     SELECT model_name, threshold, {CONFUSION_COUNTS}
-    FROM {JUDGED}, unnest([0.35, 0.5]::DOUBLE[]) t(threshold) GROUP BY model_name, threshold
+    FROM {RATED}, unnest([0.35, 0.5]::DOUBLE[]) t(threshold) GROUP BY model_name, threshold
 )
 """
 
@@ -122,9 +122,10 @@ FROM flagged GROUP BY model_name
 """
 
 PRECISION_TARGET_THRESHOLD = f"""
-SELECT model_name, threshold, coalesce(tp + fp, 0) AS flagged, coalesce(c.precision, 0) AS precision,
+SELECT model_name, threshold, coalesce(tp + fp, 0) AS flagged,
+    coalesce(c.precision, 0) AS precision,
     coalesce(c.recall, 0) AS recall
-FROM (SELECT DISTINCT model_name FROM {JUDGED}) LEFT JOIN (
+FROM (SELECT DISTINCT model_name FROM {RATED}) LEFT JOIN (
     SELECT * FROM {_CURVE} WHERE 4 * tp >= 3 * (tp + fp)
     QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY tp DESC, threshold DESC) = 1
 ) c USING (model_name)
@@ -137,7 +138,7 @@ SELECT model_name, budget_percent::INTEGER AS budget_percent, threshold, tp + fp
 FROM (
     SELECT model_name, score AS threshold, count(*) OVER (PARTITION BY model_name) AS n,
         row_number() OVER (PARTITION BY model_name ORDER BY score DESC) AS place
-    FROM {JUDGED}
+    FROM {RATED}
 )
 JOIN range(10, 101, 10) b(budget_percent) ON place = ceil(n * budget_percent / 100)
 JOIN {_CURVE} USING (model_name, threshold)

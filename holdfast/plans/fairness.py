@@ -19,7 +19,8 @@ def subgroup_report(spark: SparkSession, data_dir: str, *, output: str | None =
     """Write and return each segment's quality at its model's one best-F1 threshold."""
     scores = holdout_scores(spark, data_dir)
     quality = materialize(_quality(scores, *SEGMENT_DIMENSIONS))
-    write_reports(segment_reports(scores, quality, MODEL), output or fresh_folder(spark, "subgroups"))
+    output = output or fresh_folder(spark, "subgroups")
+    write_reports(segment_reports(scores, quality, MODEL), output)
     return quality.drop("segments")
 
 

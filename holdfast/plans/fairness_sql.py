@@ -4,14 +4,14 @@ from holdfast.plans.evaluation_sql import (
     AVERAGE_PRECISION_SUM,
     BEST_F1_THRESHOLDS,
     CONFUSION_COUNTS,
-    JUDGED,
     PRECISION_RECALL_F1,
+    RATED,
     curve_of,
 )
 
 _KEYS = "model_name, dimension, segment"
 
-SEGMENTED = f"(UNPIVOT {JUDGED} ON device_type, city INTO NAME dimension VALUE segment)"
+SEGMENTED = f"(UNPIVOT {RATED} ON device_type, city INTO NAME dimension VALUE segment)"
 
 SEGMENT_SUPPORT = f"""
 SELECT {_KEYS}, count(*) AS support, sum(churn)::BIGINT AS churners, count(*) >= 10 AS reported
@@ -56,5 +56,5 @@ GROUP BY model_name, dimension, metric
 CITY_CALIBRATION = f"""
 SELECT model_name, city, count(*) AS support, avg(score) AS mean_score, avg(churn) AS churn_share,
     avg(greatest(score, 1 - score)) AS confidence, avg(pow(score - churn, 2)) AS brier
-FROM {JUDGED} WHERE city IS NOT NULL GROUP BY model_name, city HAVING count(*) >= 10
+FROM {RATED} WHERE city IS NOT NULL GROUP BY model_name, city HAVING count(*) >= 10
 """

@@ -1,13 +1,17 @@
 """The input tables of the jobs, and the customer tables that many of them start from."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.defaults import HORIZON_DAYS
+from holdfast.functions.times import instant
 from holdfast.models.linear import LinearModel
-from holdfast.operators.features import build_snapshot, current_features
-from holdfast.operators.labels import label_customers
-from holdfast.operators.orders import latest_cutoff
+from holdfast.operators.features import build_snapshot, current_features, features_at
+from holdfast.operators.labels import churn_label, label_customers
+from holdfast.operators.orders import latest_cutoff, latest_order_date
 from holdfast.operators.sampling import with_split
 from holdfast.sources.tables import collect_settings, read_table
 from holdfast.sources.workspace import materialize
@@ -53,3 +57,16 @@ def split_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the customers to be scored."""
     return current_features(market_orders(spark, data_dir))
+
+
+def training_and_current(
+    spark: SparkSession, data_dir: str, features: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Some features of the training and of the current customers, from one pass over the orders."""
+    orders = market_orders(spark, data_dir)
+    now = latest_order_date(orders)
+    cutoff = now and now - timedelta(days=HORIZON_DAYS)
+    both = materialize(features_at(orders, [cutoff, now], features=features))
+    train, current = (both.where(F.col("cutoff") == instant(moment)) for moment in (cutoff, now))
+    columns = ["customer_id", *features]
+    return train.select(*columns, churn_label().alias("churn")), current.select(*columns)

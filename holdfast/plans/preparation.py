@@ -4,31 +4,27 @@ Preprocessing is learned from the labelled snapshot and applied to the current c
 when a model is used.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.defaults import HORIZON_DAYS
-from holdfast.functions.times import instant
-from holdfast.operators.features import features_at
-from holdfast.operators.orders import latest_order_date
+from holdfast.defaults import SEED
+from holdfast.operators.drift import stability_indexes
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.sampling import with_class_weights, with_split
-from holdfast.plans.inputs import labelled_customers, market_orders
+from holdfast.operators.target_encoding import encode_by_churn_rate
+from holdfast.plans.inputs import labelled_customers, training_and_current
 from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from holdfast.sources.workspace import fresh_folder, materialize
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """A random 80/20 split of the labelled customers that keeps the churn share in both parts."""
-    return stratified_folds(spark, data_dir).drop("fold")
+    return stratified_folds(spark, data_dir, seed=seed).drop("fold")
 
 
-def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_folds(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
     """The split, with the train customers dealt into five folds of equal churn share."""
-    return with_split(labelled_customers(spark, data_dir).select("customer_id", "churn"))
+    return with_split(labelled_customers(spark, data_dir).select("customer_id", "churn"), seed=seed)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,53 +36,49 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Learn and save all preprocessing, and apply what was saved: one row per customer and feature."""
+    """Learn and save all preprocessing, then apply it: one row per customer and feature."""
     path = f"{output or fresh_folder(spark, 'preprocessing')}/terms"
-    train, current = _train_and_current(spark, data_dir, FEATURES)
+    train, current = training_and_current(spark, data_dir, FEATURES)
     Preprocessor.fit(train).save(path)
     return Preprocessor.load(spark, path).long_inputs(current, ["customer_id"])
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features, with missing ones set to the training median."""
-    train, current = _train_and_current(spark, data_dir, NUMERIC_FEATURES)
+    train, current = training_and_current(spark, data_dir, NUMERIC_FEATURES)
     return Preprocessor.fit(train, NUMERIC_FEATURES).impute(current)
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The imputed numeric features in training standard deviations from the training mean."""
-    train, current = _train_and_current(spark, data_dir, NUMERIC_FEATURES)
+    train, current = training_and_current(spark, data_dir, NUMERIC_FEATURES)
     return Preprocessor.fit(train, NUMERIC_FEATURES).transform(current)
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The imputed numeric features on the scale where the training values span 0 to 1, unclipped."""
-    train, current = _train_and_current(spark, data_dir, NUMERIC_FEATURES)
+    """The imputed numeric features, scaled so that training values span 0 to 1; no clipping."""
+    train, current = training_and_current(spark, data_dir, NUMERIC_FEATURES)
     return Preprocessor.fit(train, NUMERIC_FEATURES, scaling="min_max").transform(current)
 
 
 def impute_most_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categorical features, with missing ones set to the commonest training value."""
-    train, current = _train_and_current(spark, data_dir, CATEGORICAL_FEATURES)
+    train, current = training_and_current(spark, data_dir, CATEGORICAL_FEATURES)
     return Preprocessor.fit(train, CATEGORICAL_FEATURES).impute(current)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of category indicators, and those that are ``active`` for each customer."""
-    train, current = _train_and_current(spark, data_dir, CATEGORICAL_FEATURES)
+    train, current = training_and_current(spark, data_dir, CATEGORICAL_FEATURES)
     encoded = Preprocessor.fit(train, CATEGORICAL_FEATURES).encode(current, ["customer_id"])
     return encoded.select("customer_id", "width", F.array_compact("categories").alias("active"))
 
 
-def _train_and_current(
-    spark: SparkSession, data_dir: str, features: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The customers at the cutoff and as of the newest order, from one pass over the orders."""
-    orders = market_orders(spark, data_dir)
-    now = latest_order_date(orders)
-    cutoff = now and now - timedelta(days=HORIZON_DAYS)
-    both = materialize(features_at(orders, [cutoff, now], features=features))
-    return tuple(
-        both.where(F.col("cutoff") == instant(moment)).select("customer_id", *features)
-        for moment in (cutoff, now)
-    )
+def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categorical features as their category's smoothed churn rate in training."""
+    return encode_by_churn_rate(*training_and_current(spark, data_dir, CATEGORICAL_FEATURES))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's distribution has moved from training to current customers."""
+    return stability_indexes(*training_and_current(spark, data_dir, FEATURES))

@@ -11,10 +11,12 @@ def _each(template: str, features: Sequence[str]) -> str:
     return ", ".join(f"{template.format(x=name)} AS {name}" for name in features)
 
 
-_MEDIAN = "coalesce({x}::DOUBLE, (SELECT median(t.{x}::DOUBLE) FROM train t))"
-_COMMONEST = """coalesce({x}, (
-    SELECT t.{x} FROM train t WHERE t.{x} IS NOT NULL
-    GROUP BY t.{x} ORDER BY count(*) DESC, t.{x} LIMIT 1))"""
+_IS_LEARNED = "(SELECT count(t.{x}) FROM train t) > 0"
+_MEDIAN = f"""CASE WHEN {_IS_LEARNED} THEN
+    coalesce({{x}}::DOUBLE, (SELECT median(t.{{x}}::DOUBLE) FROM train t)) END"""
+_COMMONEST = f"""CASE WHEN {_IS_LEARNED} THEN coalesce({{x}}, (
+    SELECT t.{{x}} FROM train t WHERE t.{{x}} IS NOT NULL
+    GROUP BY t.{{x}} ORDER BY count(*) DESC, t.{{x}} LIMIT 1)) END"""
 _STANDARD = """({x} - (SELECT avg(t.{x}) FROM filled_train t))
     / (SELECT if(min(t.{x}) = max(t.{x}), 1, stddev_pop(t.{x})) FROM filled_train t)"""
 _MIN_MAX = """({x} - (SELECT min(t.{x}) FROM filled_train t))
@@ -65,6 +67,37 @@ SELECT customer_id, feature, NULL, value
 FROM (UNPIVOT scaled ON COLUMNS(* EXCLUDE (customer_id)) INTO NAME feature VALUE value)
 """
 
+_CHURN_RATE = """(
+    SELECT (coalesce(sum(t.churn), 0) + 10 * (SELECT avg(churn) FROM train)) / (count(*) + 10)
+    FROM train t WHERE t.{x} = target.{x})"""
+
+TARGET_ENCODED = f"""{_STEPS}
+SELECT customer_id, {_each(_CHURN_RATE, CATEGORICAL_FEATURES)} FROM target
+"""
+
+_DECILE = " + ".join(
+    f"({{x}} > (SELECT quantile_cont(t.{{x}}::DOUBLE, 0.{tenth}) FROM train t) + 1e-9)::INTEGER"
+    for tenth in range(1, 10)
+)
+_BIN_SHARES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, before / sum(before) OVER () AS p, after / sum(after) OVER () AS q
+    FROM (
+        SELECT count(churn) + 0.5::DOUBLE AS before, count(*) - count(churn) + 0.5::DOUBLE AS after
+        FROM (
+            SELECT {_DECILE.format(x=name) if name in NUMERIC_FEATURES else name} AS bin, churn
+            FROM (SELECT {name}, churn FROM train UNION ALL SELECT {name}, NULL FROM target)
+        ) GROUP BY bin
+    )
+    """
+    for name in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+)
+
+STABILITY_INDEXES = f"""{_STEPS}
+SELECT feature, count(*) AS bins, sum((q - p) * ln(q / p)) AS psi
+FROM ({_BIN_SHARES}) GROUP BY feature
+"""
+
 BALANCED_CLASS_WEIGHTS = f"""
 SELECT customer_id, churn, count(*) OVER ()
     / (count(DISTINCT churn) OVER () * count(*) OVER (PARTITION BY churn)) AS weight

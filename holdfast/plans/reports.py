@@ -20,7 +20,7 @@ from holdfast.sources.workspace import materialize
 
 
 def write_quality_reports(scores: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
-    """Replace all reports in the folder and return the summary, which is written last, as read back."""
+    """Replace all reports in the folder, the summary last, and return that as read back."""
     counts = materialize(threshold_counts(scores, by))
     summary = materialize(best_f1_summary(counts, by))
     quality = materialize(segment_quality(scores, summary, by))
@@ -35,7 +35,9 @@ def write_quality_reports(scores: DataFrame, by: Sequence[str], folder: str) ->
     return write_table(summary, f"{folder}/summary")
 
 
-def segment_reports(scores: DataFrame, quality: DataFrame, by: Sequence[str]) -> dict[str, DataFrame]:
+def segment_reports(
+    scores: DataFrame, quality: DataFrame, by: Sequence[str]
+) -> dict[str, DataFrame]:
     """A report per dimension, and the segments that were too small for one."""
     reports = {
         f"{dimension}_report": quality.where(F.col("dimension") == dimension).drop("segments")

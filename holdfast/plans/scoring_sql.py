@@ -1,4 +1,4 @@
-"""Scoring with the deployed model in plain DuckDB SQL, as an independent check of the Spark jobs."""
+"""Scoring with the deployed model in plain DuckDB SQL, as an independent check."""
 
 from holdfast.plans.snapshots_sql import CURRENT_CUSTOMERS
 from holdfast.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -27,7 +27,8 @@ def scoring_steps(customers: str) -> str:
         JOIN (SELECT customer_id, sum(effect) AS log_odds FROM effects GROUP BY customer_id)
         USING (customer_id)
     ), contributions AS (
-        SELECT customer_id, feature, effect - avg(effect) OVER (PARTITION BY feature) AS contribution
+        SELECT customer_id, feature,
+            effect - avg(effect) OVER (PARTITION BY feature) AS contribution
         FROM effects WHERE feature <> 'intercept'
     )
     """

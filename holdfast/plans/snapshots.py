@@ -68,7 +68,7 @@ def _history_features(orders: DataFrame, features: Sequence[str]) -> DataFrame:
 def periodic_snapshots(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store and return a labelled snapshot of the active customers at each cutoff of the calendar."""
+    """Store and return a labelled snapshot of the active customers at each calendar cutoff."""
     output = output or fresh_folder(spark, "periodic")
     orders, cutoffs = market_orders(spark, data_dir), snapshot_calendar(spark, data_dir)
     return store_periodic_snapshots(orders, cutoffs, f"{output}/snapshots")
@@ -77,7 +77,7 @@ def periodic_snapshots(
 def store_periodic_snapshots(
     orders: DataFrame, cutoffs: Sequence[datetime], path: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Replace these cutoffs' partitions of the table, leave the others, and return the whole table."""
+    """Replace only these cutoffs' partitions of the table, and return the whole table."""
     periods = {cutoff: cutoff.isoformat().replace(":", "-") for cutoff in cutoffs}
     period_of = F.map_from_arrays(
         F.array(*map(instant, periods)).cast("array<timestamp_ntz>"),

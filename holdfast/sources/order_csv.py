@@ -38,11 +38,12 @@ VALUE_FAULTS = {
 
 def load_orders(spark: SparkSession, csv_folder: str, output: str) -> DataFrame:
     """Load a folder of CSV files into ``<output>/orders`` and ``<output>/quarantine``."""
-    return store_lines(scan_lines(spark.read, csv_folder), f"{output}/orders", f"{output}/quarantine")
+    lines = scan_lines(spark.read, csv_folder)
+    return store_lines(lines, f"{output}/orders", f"{output}/quarantine")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, csv_folder: str) -> DataFrame:
-    """Every line under the folder, with its file and the split of the file that it was read from."""
+    """Every line under the folder, with its file and the split that it was read from."""
     text = reader.text(csv_folder, lineSep="\n", recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("source_path"),
@@ -163,7 +164,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return (
         with_expressions(with_expressions(split, texts), values)
         .withColumn("reason", F.explode(F.array(reason)))
-        .selectExpr(*carried, "nvl2(reason, line_text, NULL) AS line_text", "reason", *ORDER_COLUMNS)
+        .withColumn("line_text", F.when(F.col("reason").isNotNull(), line))
+        .selectExpr(*carried, "line_text", "reason", *ORDER_COLUMNS)
     )
 
 

@@ -57,7 +57,9 @@ def measure(rows: DataFrame) -> Size:
     """The size of a result of ``materialize``, which cannot change and so is measured once."""
     if _materialized[rows] is None:
         texts = array_of(
-            f"string({quoted(name)})" for name, kind in rows.dtypes if kind not in _FIXED_WIDTH_TYPES
+            f"string({quoted(name)})"
+            for name, kind in rows.dtypes
+            if kind not in _FIXED_WIDTH_TYPES
         )
         count, text_bytes = rows.selectExpr(
             "count(*)", f"coalesce(sum(octet_length(array_join({texts}, ''))), 0)"

@@ -37,7 +37,8 @@ class ChurnAlerts:
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of orders."""
-        return start(orders.select("customer_id", "order_date"), self.apply, self._checkpoint, every)
+        times = orders.select("customer_id", "order_date")
+        return start(times, self.apply, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         """The current alerts; ``returned_at`` is null while one is open."""

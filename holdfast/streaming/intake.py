@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.updates import keyless_updates, newest_versions
+from holdfast.schema import ORDER_SCHEMA
 from holdfast.sources.line_archive import restore_files
 from holdfast.sources.order_csv import scan_lines, store_lines
-from holdfast.sources.tables import read_table, write_table
+from holdfast.sources.tables import matching_paths, read_table, write_table
 from holdfast.sources.versioned import VersionedTable
 from holdfast.sources.workspace import fresh_folder
 from holdfast.streaming.batches import files_per_batch, replay, start, start_upserts
@@ -23,7 +24,8 @@ def start_csv_ingest(
     """Append the lines of files that land in the folder to ``orders`` or ``quarantine``."""
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        store_lines(lines, f"{output}/orders/batch={batch_id}", f"{output}/quarantine/batch={batch_id}")
+        part = f"batch={batch_id}"
+        store_lines(lines, f"{output}/orders/{part}", f"{output}/quarantine/{part}")
 
     lines = scan_lines(spark.readStream.option("maxFilesPerTrigger", max_files), csv_folder)
     return start(lines, store_batch, f"{output}/checkpoint", every)
@@ -31,8 +33,12 @@ def start_csv_ingest(
 
 def ingested_files(spark: SparkSession, output: str) -> DataFrame:
     """What each ingested file brought, according to the stored tables."""
-    orders = spark.read.parquet(f"{output}/orders")
-    rejected = spark.read.parquet(f"{output}/quarantine").select("file_name", "reason")
+
+    def stored(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(*matching_paths(spark, output, name))
+
+    orders = stored("orders", f"file_name string, {ORDER_SCHEMA}")
+    rejected = stored("quarantine", "file_name string, reason string")
     return (
         orders.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_name")

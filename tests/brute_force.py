@@ -29,12 +29,14 @@ def design_matrix(train: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if train[name].notna().any():
             median = train[name].median()
             filled = train[name].fillna(median)
-            columns[name, ""] = (rows[name].fillna(median) - filled.mean()) / (filled.std(ddof=0) or 1)
+            spread = filled.std(ddof=0) or 1
+            columns[name, ""] = (rows[name].fillna(median) - filled.mean()) / spread
     for name in CATEGORICAL_FEATURES:
         seen = train[name].dropna()
         for value in sorted(seen.unique()):
             label = str(value).lower() if name == "is_returning" else value
-            columns[name, label] = (rows[name] == value) | (rows[name].isna() & (value == seen.mode()[0]))
+            is_filled_in = rows[name].isna() & (value == seen.mode()[0])
+            columns[name, label] = (rows[name] == value) | is_filled_in
     columns["intercept", ""] = pd.Series(1, rows.index)
     return pd.DataFrame(columns).astype(float)
 
@@ -76,7 +78,8 @@ def hinge_lower_bound(inputs: np.ndarray, churn: np.ndarray, steps: int = 50_000
         up = np.where(dual < high - 1e-12, slope, -np.inf).argmax()
         down = np.where(dual > low + 1e-12, slope, np.inf).argmin()
         curvature = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
-        step = min((slope[up] - slope[down]) / curvature, high[up] - dual[up], dual[down] - low[down])
+        room = min(high[up] - dual[up], dual[down] - low[down])
+        step = min((slope[up] - slope[down]) / curvature, room)
         dual[up], dual[down] = dual[up] + step, dual[down] - step
         slope -= step * (kernel[up] - kernel[down])
     return sign @ dual - dual @ kernel @ dual / 2

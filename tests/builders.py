@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.schema import ORDER_TYPES
+from holdfast.schema import ORDER_SCHEMA, UPDATE_SCHEMA
 
 NAN = float("nan")
-ORDER_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in ORDER_TYPES.items())
-UPDATE_SCHEMA = f"update_id bigint, received_at timestamp_ntz, {ORDER_SCHEMA}"
 
 
 def at(moment: str | None) -> datetime | None:

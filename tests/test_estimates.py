@@ -18,7 +18,7 @@ from tests.builders import NAN, at, order, orders_table, table
 from tests.comparison import assert_rows
 
 
-def judged_scores(data_dir):
+def known_outcomes(data_dir):
     return pd.read_parquet(f"{data_dir}/holdout_scores.parquet").dropna(subset=["churn", "score"])
 
 
@@ -36,7 +36,7 @@ def assert_close_to_exact(estimate, scored):
 
 
 def test_binned_quality_is_close_to_exact(spark, medium_data):
-    models = judged_scores(medium_data).groupby("model_name")
+    models = known_outcomes(medium_data).groupby("model_name")
     estimates = approx_holdout_evaluation(spark, medium_data).collect()
     assert len(estimates) == len(models)
     for estimate in estimates:
@@ -85,7 +85,7 @@ def test_the_active_window_is_sixty_days_and_counts_an_empty_id(spark):
 
 
 def test_bootstrap_interval_agrees_with_real_resampling(spark, small_data):
-    groups = judged_scores(small_data).groupby(["model_name", "device_type"])
+    groups = known_outcomes(small_data).groupby(["model_name", "device_type"])
     intervals = bootstrap_ap_interval(spark, small_data).collect()
     assert len(intervals) == (groups.size() >= 100).sum() > 0
     random = np.random.default_rng(0)

@@ -69,12 +69,12 @@ def test_the_same_customers_grow_the_same_forest_in_any_layout(forest, customers
     assert_rows(ForestTrainer(reshuffled).grow(SETTINGS, min_tasks=2).nodes, forest.nodes)
 
 
-def test_trees_and_batches_stay_within_their_bounds(trainer, monkeypatch, caplog):
+def test_trees_and_batches_stay_within_their_bounds(trainer, monkeypatch):
     monkeypatch.setattr(forests, "TREE_NODES", 40)
     monkeypatch.setattr(forests, "BATCH_NODES", 1)
-    nodes = trainer.grow(ForestSettings(n_trees=3), min_tasks=1).nodes.toPandas()
+    with pytest.warns(UserWarning, match="Growing leaves of"):
+        nodes = trainer.grow(ForestSettings(n_trees=3), min_tasks=1).nodes.toPandas()
     assert nodes.batch.nunique() == 3 and nodes.groupby("batch").size().max() <= 40
-    assert "Growing leaves of" in caplog.text
 
 
 def test_shapley_values_equal_the_mean_over_all_feature_orders(forest, customers):
@@ -82,8 +82,9 @@ def test_shapley_values_equal_the_mean_over_all_feature_orders(forest, customers
     known = ["recency_days", "orders_count", "city", "preferred_payment"]
     subsets = [subset for size in range(5) for subset in itertools.combinations(known, size)]
     masked = customers.withColumn("subset", F.explode(F.lit([" ".join(s) for s in subsets])))
+    in_subset = F.split("subset", " ")
     masked = masked.withColumns(
-        {name: F.when(F.array_contains(F.split("subset", " "), name), F.col(name)) for name in FEATURES}
+        {name: F.when(F.array_contains(in_subset, name), F.col(name)) for name in FEATURES}
     )
     distinct = masked.withColumn("customer_id", F.concat_ws("|", "customer_id", "subset"))
     worth = dict(model.score(distinct).select("customer_id", "score").collect())

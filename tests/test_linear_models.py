@@ -17,7 +17,9 @@ from tests import brute_force
 from tests.builders import at, order, orders_table, table
 from tests.comparison import assert_rows
 
-TERMS = "feature string, category string, fill_value double, center double, spread double, weight double"
+TERMS = """
+    feature string, category string, fill_value double, center double, spread double, weight double
+"""
 
 
 def by_customer(rows):
@@ -44,7 +46,8 @@ def test_every_kind_of_stored_term_is_applied(spark):
         order("2", "missing", "2024-01-01"),
         order("3", "extreme", "2024-01-01", age=-1e6, city="p"),
     ]
-    model, customers = LinearModel(table(spark, TERMS, terms)), current_features(orders_table(spark, rows))
+    model = LinearModel(table(spark, TERMS, terms))
+    customers = current_features(orders_table(spark, rows))
     assert_rows(
         model.score(customers).select("customer_id", "log_odds", "score"),
         [
@@ -54,7 +57,9 @@ def test_every_kind_of_stored_term_is_applied(spark):
         ],
     )
     reasons = top_reasons(model, customers).where("customer_id = 'known'")
-    assert_rows(reasons.select("reason_rank", "feature"), [(1, "age"), (2, "city"), (3, "shoe's size")])
+    assert_rows(
+        reasons.select("reason_rank", "feature"), [(1, "age"), (2, "city"), (3, "shoe's size")]
+    )
 
 
 def test_logistic_scores_are_those_of_the_exact_minimiser(spark, medium_data, snapshot):
@@ -85,7 +90,8 @@ def test_the_svm_is_within_one_percent_of_the_minimum(spark, small_data, custome
     assert objective <= 1.01 * brute_force.hinge_lower_bound(inputs.to_numpy()[:, :-1], churn)
 
     ranked = by_customer(training.linear_svm(spark, small_data))
-    assert np.allclose(ranked.margin, brute_force.design_matrix(train, everyone).to_numpy() @ weights)
+    margins = brute_force.design_matrix(train, everyone).to_numpy() @ weights
+    assert np.allclose(ranked.margin, margins)
     assert (ranked.prediction == (ranked.margin >= 0)).all()
 
 

@@ -61,7 +61,8 @@ def test_quoting_agrees_with_the_standard_library(spark):
     parsed = [parse_order_line(header, line) for line in lines]
     checked = check_lines(archived_data_lines(archive(spark, [header, *lines])))
     assert_rows(
-        accepted_orders(checked).drop("file_name"), [row for row in parsed if isinstance(row, tuple)]
+        accepted_orders(checked).drop("file_name"),
+        [row for row in parsed if isinstance(row, tuple)],
     )
     assert_rows(
         rejected_lines(checked).select("line_text", "reason"),

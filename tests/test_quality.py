@@ -13,7 +13,7 @@ MODELS = {
     "tied": [(0.9, 1), (0.7, 0), (0.5, 0), (0.3, 1)],
     "nobody left": [(0.0, 0), (-0.0, 0), (0.4, 0)],
     "all left": [(0.2, 1), (0.7, 1)],
-    "unjudged": [(0.5, None)],
+    "pending": [(0.5, None)],
 }
 BY = ["model"]
 
@@ -49,7 +49,12 @@ def test_ranking_quality_ignores_increasing_changes_of_the_score(scores, counts)
 def test_the_lowest_of_equally_good_thresholds_wins(counts):
     assert_rows(
         curves.best_f1_summary(counts, BY).select("model", "threshold", "f1"),
-        [("plain", 0.6, 0.75), ("tied", 0.3, 2 / 3), ("nobody left", 0.0, 0.0), ("all left", 0.2, 1.0)],
+        [
+            ("plain", 0.6, 0.75),
+            ("tied", 0.3, 2 / 3),
+            ("nobody left", 0.0, 0.0),
+            ("all left", 0.2, 1.0),
+        ],
     )
 
 
@@ -69,7 +74,7 @@ def test_rows_without_a_score_or_threshold_get_no_prediction(scores, counts):
     flagged = curves.flag_scores(scores, curves.best_f1_summary(counts, BY), BY)
     assert_rows(
         flagged.where("prediction IS NULL").select("model", "score", "threshold"),
-        [("plain", None, 0.6), ("plain", None, 0.6), ("unjudged", 0.5, None)],
+        [("plain", None, 0.6), ("plain", None, 0.6), ("pending", 0.5, None)],
     )
 
 
@@ -98,10 +103,15 @@ def test_segments_need_ten_rows_and_few_segments_are_both_top_and_bottom(spark):
     }
     rows = [(city, *row) for city, scored in cities.items() for row in scored]
     scored = table(spark, "city string, score double, churn int", rows)
-    quality = segments.segment_quality(scored, table(spark, "threshold double", [(0.6,)]), [], ["city"])
+    threshold = table(spark, "threshold double", [(0.6,)])
+    quality = segments.segment_quality(scored, threshold, [], ["city"])
     assert_rows(
         quality.select("segment_rank", "segment", "support", "pr_auc", "precision", "f1"),
-        [(1, "P", 16, 35 / 48, 0.75, 0.75), (2, "", 10, 0.3, 0.0, 0.0), (3, "R", 10, 0.0, 0.0, 0.0)],
+        [
+            (1, "P", 16, 35 / 48, 0.75, 0.75),
+            (2, "", 10, 0.3, 0.0, 0.0),
+            (3, "R", 10, 0.0, 0.0, 0.0),
+        ],
     )
     assert segments.extreme_segments(quality).count() == 6
 

@@ -2,12 +2,12 @@
 
 import pandas as pd
 
-from holdfast.schema import ORDER_COLUMNS
+from holdfast.schema import ORDER_COLUMNS, ORDER_SCHEMA, UPDATE_SCHEMA
 from holdfast.streaming import customers, intake, monitoring
 from holdfast.streaming.alerts import ChurnAlerts
 from holdfast.streaming.batches import replay, start
 from tests.brute_force import parse_archive
-from tests.builders import NAN, ORDER_SCHEMA, UPDATE_SCHEMA, at, order, table, update
+from tests.builders import NAN, at, order, table, update
 from tests.comparison import assert_rows
 
 
