@@ -81,10 +81,11 @@ def features_at(
     Besides the features, rows have ``last_order_date`` and ``next_order_date``, the first order
     within a horizon after the cutoff. Nothing else is read from orders after the cutoff.
     """
-    calendar = sorted({cutoff for cutoff in cutoffs if cutoff})
-    end = instant(max(calendar, default=None)) + days(horizon_days)
+    calendar = _Calendar(cutoffs)
+    usable = customer_orders(orders, source_columns(features))
+    end = calendar.end + days(horizon_days)
     customers = route_by_key_size(
-        customer_orders(orders, source_columns(features)).where(F.col("order_date") <= end),
+        calendar.with_period(usable.where(F.col("order_date") <= end)),
         "customer_id",
         ordinary=lambda rows: _running_features(rows, calendar, features),
         busy=lambda rows: _features_from_counts(rows, calendar, features),
@@ -119,73 +120,78 @@ def _sources(features: Sequence[str], *statistics: str) -> dict[str, str]:
     return {name: column for name, (kind, column) in definitions.items() if kind in statistics}
 
 
-def _literals(calendar: Sequence[datetime]) -> list[str]:
-    return [f"TIMESTAMP_NTZ '{cutoff}'" for cutoff in calendar] or ["CAST(NULL AS timestamp_ntz)"]
+class _Calendar:
+    """Sorted cutoffs. An order's ``period`` is the number of cutoffs that lie before it."""
 
+    def __init__(self, cutoffs: Sequence[datetime | None]) -> None:
+        ordered = sorted({cutoff for cutoff in cutoffs if cutoff})
+        self._literals = [f"TIMESTAMP_NTZ '{cutoff}'" for cutoff in ordered]
+        self.size = len(ordered)
+        self.end = instant(max(ordered, default=None))
 
-def _running_features(
-    orders: DataFrame, calendar: Sequence[datetime], features: Sequence[str]
-) -> DataFrame:
+    def with_period(self, orders: DataFrame) -> DataFrame:
+        cases = [f"WHEN order_date <= {end} THEN {at}" for at, end in enumerate(self._literals)]
+        period = f"CASE {' '.join(cases)} WHEN true THEN {self.size} END"
+        return orders.selectExpr("*", f"{period} AS period")
+
+    def per_cutoff(self, rows: DataFrame, start: str = "period", stop: str = "") -> DataFrame:
+        """Repeat each row for the cutoffs ending a range of periods, by default its own onward."""
+        cutoffs = f"CAST({array_of(self._literals)} AS array<timestamp_ntz>)"
+        covered = f"slice({cutoffs}, {start} + 1, {stop or self.size} - {start})"
+        return rows.selectExpr("*", f"explode({covered}) AS cutoff")
+
+
+def _running_features(orders: DataFrame, calendar: _Calendar, features: Sequence[str]) -> DataFrame:
     """Aggregate up to the end of each period with orders; the result holds until the next one."""
-    cutoffs = _literals(calendar)
-    period = " ".join(f"WHEN order_date <= {end} THEN {at}" for at, end in enumerate(cutoffs))
-    in_time = "PARTITION BY customer_id ORDER BY period"
-    in_period = f"{in_time} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
-    covered = f"slice({array_of(cutoffs)}, period + 1, next_period - period)"
     # With one cutoff no repeat can span periods, so finding repeats needs no sort of its own.
-    repeats = "customer_id, period, {0}" if len(cutoffs) == 1 else "{0}, customer_id"
+    repeats = "customer_id, period, {0}" if calendar.size == 1 else "{0}, customer_id"
     first_only = f"if(row_number() OVER (PARTITION BY {repeats} ORDER BY period) = 1, {{0}}, NULL)"
     counted_once = _sources(features, "distinct").values()
-    first_sightings = {column: first_only.format(column) for column in counted_once}
-    dated = orders.selectExpr("*", f"CASE {period} ELSE {len(cutoffs)} END AS period")
-    return (
-        with_expressions(dated.repartition("customer_id"), first_sightings)
-        .select(
+    together = with_expressions(
+        orders.repartition("customer_id"), {name: first_only.format(name) for name in counted_once}
+    )
+
+    in_time = "PARTITION BY customer_id ORDER BY period"
+    in_period = f"{in_time} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    period_ends = (
+        together.select(
             "customer_id",
             "period",
-            F.expr(f"lead(period, 1, {len(cutoffs) + 1}) OVER ({in_time}) AS next_period"),
+            F.expr(f"lead(period, 1, {calendar.size + 1}) OVER ({in_time}) AS next_period"),
             F.expr(f"max(order_date) OVER ({in_time}) AS last_order_date"),
             F.expr(f"min(order_date) OVER ({in_period}) AS first_in_period"),
             *feature_aggregates(features, f"OVER ({in_time})"),
         )
         .where("next_period > period")
         .selectExpr("*", f"lead(first_in_period) OVER ({in_time}) AS next_order_date")
-        .selectExpr("*", f"explode({covered}) AS cutoff")
-        .drop("period", "next_period", "first_in_period")
     )
+    customers = calendar.per_cutoff(period_ends, stop="next_period")
+    return customers.drop("period", "next_period", "first_in_period")
 
 
 def _features_from_counts(
-    orders: DataFrame, calendar: Sequence[datetime], features: Sequence[str]
+    orders: DataFrame, calendar: _Calendar, features: Sequence[str]
 ) -> DataFrame:
-    rows = orders.selectExpr("*", f"explode({array_of(_literals(calendar))}) AS cutoff").selectExpr(
-        *_KEYS,
-        "if(order_date <= cutoff, order_date, NULL) AS known_date",
-        "if(order_date > cutoff, order_date, NULL) AS later_date",
-        *[f"if(order_date <= cutoff, {name}, NULL) AS {name}" for name in source_columns(features)],
-    )
-    parts = [
-        rows.groupBy(*_KEYS).agg(F.count_distinct(column).alias(name))
-        for name, column in _sources(features, "distinct").items()
-    ]
-    parts += [
-        exact_quantiles(rows, _KEYS, column, {name: 0.5})
-        for name, column in _sources(features, "median").items()
-    ]
+    """The same features from aggregations whose groups all have a fixed-size state."""
+    known, later = calendar.per_cutoff(orders), calendar.per_cutoff(orders, "0", "period")
+    parts = [later.groupBy(*_KEYS).agg(F.min("order_date").alias("next_order_date"))]
+    for name, column in _sources(features, "distinct").items():
+        first_seen = orders.groupBy("customer_id", column).agg(F.min("period").alias("period"))
+        counted = calendar.per_cutoff(first_seen).groupBy(*_KEYS)
+        parts.append(counted.agg(*feature_aggregates([name])))
+    for name, column in _sources(features, "median").items():
+        parts.append(exact_quantiles(known, _KEYS, column, {name: 0.5}))
     if modes := _sources(features, "mode"):
+        in_period = category_counts(orders, ["customer_id", "period"], list(modes.values()))
         commonest = [
-            most_frequent(column).cast(rows.schema[column].dataType).alias(name)
+            most_frequent(column).cast(orders.schema[column].dataType).alias(name)
             for name, column in modes.items()
         ]
-        counts = category_counts(rows, _KEYS, list(modes.values()))
-        parts.append(counts.groupBy(*_KEYS).agg(*commonest))
+        counts = calendar.per_cutoff(in_period).groupBy(*_KEYS, "feature", "category")
+        parts.append(counts.agg(F.sum("count").alias("count")).groupBy(*_KEYS).agg(*commonest))
 
     additive = feature_aggregates(list(_sources(features, "sum", "mean")))
-    dates = [
-        F.max("known_date").alias("last_order_date"),
-        F.min("later_date").alias("next_order_date"),
-    ]
-    customers = rows.groupBy(*_KEYS).agg(*dates, *additive).where("last_order_date IS NOT NULL")
+    customers = known.groupBy(*_KEYS).agg(F.max("order_date").alias("last_order_date"), *additive)
     for part in parts:
         customers = customers.join(part, _KEYS, "left")
     return customers

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from holdfast.sources.workspace import materialize, measure
 
 BROADCAST_BYTES = 32 * 2**20
-HOT_JOIN_KEYS = 10_000
+
+# A key with more rows than this is busy, and so many busy keys at most are singled out.
 BUSY_KEY_ROWS = 50_000
 MAX_BUSY_KEYS = 10_000
 
@@ -30,23 +31,24 @@ def lookup_join(
     """Join rows with skewed keys to a table that has one row per key.
 
     ``how`` is inner, left, left_semi or left_anti. A lookup of a small measured size is broadcast.
-    Of a larger one only the entries of the ``HOT_JOIN_KEYS`` most frequent keys are, so that their
-    rows never move; no other key can then weigh much in the shuffle.
+    Of a larger one only the entries of the busiest keys are, so that their rows never move; no
+    other key can then weigh much in the shuffle.
     """
     on = list(on)
     lookup = materialize(lookup)
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    # Structs are equal even where their fields are null, so a missing key can be hot too.
+    # Structs are equal even where their fields are null, so a missing key can be busy too.
     key = F.struct(*on)
-    frequencies = rows.groupBy(key.alias("_hot_key")).count()
-    hottest = frequencies.orderBy(F.desc("count")).limit(HOT_JOIN_KEYS)
-    hot_keys = F.broadcast(materialize(hottest.select("_hot_key")))
-    is_hot = key == F.col("_hot_key")
-    hot_entries = F.broadcast(lookup.join(hot_keys, is_hot, "left_semi"))
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_entries, on, how)
-    return rows.join(hot_keys, is_hot, "left_anti").join(lookup, on, how).unionByName(hot)
+    sizes = rows.groupBy(key.alias("_busy_key")).count().where(F.col("count") > BUSY_KEY_ROWS)
+    busiest = materialize(sizes.orderBy(F.desc("count")).limit(MAX_BUSY_KEYS).drop("count"))
+    if not measure(busiest).rows:
+        return rows.join(lookup, on, how)
+    busy_keys, is_busy = F.broadcast(busiest), key == F.col("_busy_key")
+    busy_entries = F.broadcast(lookup.join(busy_keys, is_busy, "left_semi"))
+    busy = rows.join(busy_keys, is_busy, "left_semi").join(busy_entries, on, how)
+    return rows.join(busy_keys, is_busy, "left_anti").join(lookup, on, how).unionByName(busy)
 
 
 def route_by_key_size(rows: DataFrame, key: str, *, ordinary: Route, busy: Route) -> DataFrame:
