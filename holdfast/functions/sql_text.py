@@ -24,6 +24,11 @@ def array_of(expressions: Iterable[str]) -> str:
     return f"array({', '.join(expressions)})"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """An array of string constants."""
+    return array_of(map(text_literal, texts))
+
+
 def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """Add or replace columns, like ``withColumns``."""
     columns = {name: quoted(name) for name in rows.columns}

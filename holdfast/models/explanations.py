@@ -24,11 +24,11 @@ def contributions(model: LinearModel, customers: DataFrame) -> DataFrame:
     features = [row.feature for row in collect_settings(named, "features in the model")]
     scored = model.score_with_effects(customers).select("customer_id", "score", "effects")
     scored = materialize(scored)
-    averages = ", ".join(f"avg(effects.{name}) AS {name}" for name in FEATURES)
-    means = scored.selectExpr(f"struct({averages}) AS means")
+    averages = array_of(f"avg(effects[{at}])" for at in range(len(FEATURES)))
+    means = scored.selectExpr(f"{averages} AS means")
 
     # A feature that customers do not have affects them all alike.
-    centred = {name: f"effects.{name} - means.{name}" for name in FEATURES}
+    centred = {name: f"effects[{at}] - means[{at}]" for at, name in enumerate(FEATURES)}
     entries = array_of(
         f"struct({text_literal(name)}, {centred.get(name, '0D')})" for name in features
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import probability
-from holdfast.functions.sql_text import array_of, quoted, text_literal
+from holdfast.functions.sql_text import array_of, quoted, text_array
 from holdfast.operators.parameters import with_category_values, with_parameters
 from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, require_columns
 from holdfast.sources.tables import write_table
@@ -44,35 +44,21 @@ class LinearModel:
         return self.score_with_effects(customers).drop("effects")
 
     def score_with_effects(self, customers: DataFrame) -> DataFrame:
-        """Like ``score``, and ``effects`` holds what each feature adds to the log-odds."""
-        # Terms of the intercept and of unknown features are the same for all customers.
-        is_feature = f"array_contains({array_of(map(text_literal, FEATURES))}, feature)"
-        terms = self.terms.selectExpr(
-            *self.by,
-            f"if({is_feature}, feature, '{INTERCEPT}') AS feature",
-            "category",
-            "weight / if(spread = 0, 1, spread) AS slope",
-            "-slope * center AS at_zero",
-            f"slope * (if(feature = '{INTERCEPT}', 1, fill_value) - center) AS if_missing",
-        )
-        sums = "struct(sum(slope) AS slope, sum(at_zero) AS at_zero, sum(if_missing) AS if_missing)"
-        parameters = (
-            terms.groupBy(*self.by, "feature")
-            .agg(F.expr(f"{sums} AS sums"))
-            .groupBy(*self.by)
-            .agg(F.expr("map_from_entries(collect_list(struct(feature, sums))) AS _model"))
-        )
+        """Like ``score``, and ``effects`` holds what each of ``FEATURES`` adds to the log-odds."""
+        terms = self._expanded_terms()
         slopes = terms.groupBy(*self.by, "feature", "category").agg(F.sum("slope").alias("slope"))
         ready = with_category_values(customers, slopes, self.by, CATEGORICAL_FEATURES, "slope")
-        effects = ", ".join(f"{_effect(name)} AS {name}" for name in FEATURES)
-        log_odds = " + ".join(["_constant", *[f"effects.{name}" for name in FEATURES]])
+        inputs = array_of(
+            f"nvl2({name}, coalesce(_slope_{name}, 0), NULL)"
+            if name in CATEGORICAL_FEATURES
+            else f"nanvl(double({name}), NULL)"
+            for name in FEATURES
+        )
+        effect = "(x, line) -> coalesce(line.at_zero + line.slope * x, line.if_missing, 0)"
+        log_odds = "aggregate(effects, coalesce(_constant, 0), (total, effect) -> total + effect)"
         return (
-            with_parameters(ready, parameters, self.by)
-            .selectExpr(
-                "*",
-                f"struct({effects}) AS effects",
-                f"coalesce(_model['{INTERCEPT}'].if_missing, 0) AS _constant",
-            )
+            with_parameters(ready, self._lines(terms), self.by)
+            .selectExpr("*", f"zip_with({inputs}, _lines, {effect}) AS effects")
             .selectExpr(*map(quoted, customers.columns), "effects", f"{log_odds} AS log_odds")
             .withColumn("score", probability(F.col("log_odds")))
         )
@@ -87,11 +73,36 @@ class LinearModel:
             F.exp("weight").alias("odds_ratio"),
         )
 
+    def _expanded_terms(self) -> DataFrame:
+        """Each term multiplied out. Those of unknown features are constant, like the intercept."""
+        is_known = f"array_contains({text_array(FEATURES)}, feature)"
+        return self.terms.selectExpr(
+            *self.by,
+            f"if({is_known}, feature, '{INTERCEPT}') AS feature",
+            "category",
+            "weight / if(spread = 0, 1, spread) AS slope",
+            "-slope * center AS at_zero",
+            f"slope * (if(feature = '{INTERCEPT}', 1, fill_value) - center) AS if_missing",
+        )
+
+    def _lines(self, terms: DataFrame) -> DataFrame:
+        """Per model, its constant and each feature's effect as a line in that feature's input.
 
-def _effect(feature: str) -> str:
-    sums = f"_model['{feature}']"
-    if feature in CATEGORICAL_FEATURES:
-        rise = f"nvl2({feature}, coalesce(_slope_{feature}, 0), NULL)"
-    else:
-        rise = f"{sums}.slope * nanvl(double({feature}), NULL)"
-    return f"coalesce({sums}.at_zero + {rise}, {sums}.if_missing, 0)"
+        The input of a categorical feature is the slope of the customer's own category.
+        """
+        line = f"""struct(
+            if(array_contains({text_array(CATEGORICAL_FEATURES)}, feature), 1, sum(slope)) AS slope,
+            sum(at_zero) AS at_zero,
+            sum(if_missing) AS if_missing
+        )"""
+        return (
+            terms.groupBy(*self.by, "feature")
+            .agg(F.expr(f"{line} AS line"))
+            .groupBy(*self.by)
+            .agg(F.expr("map_from_entries(collect_list(struct(feature, line))) AS lines"))
+            .selectExpr(
+                *self.by,
+                f"transform({text_array(FEATURES)}, name -> lines[name]) AS _lines",
+                f"lines['{INTERCEPT}'].if_missing AS _constant",
+            )
+        )

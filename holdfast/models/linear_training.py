@@ -1,100 +1,51 @@
-"""Fitting class-balanced, L2-penalised linear models with MLlib.
+"""Fitting class-balanced, L2-penalised linear models together with their preprocessing."""
 
-Each model minimises ``C * sum(weight * loss) + sum(coefficient ** 2) / 2`` over preprocessed
-features, with a free intercept. MLlib divides the loss by the total weight, which for balanced
-weights is the row count ``n``, so its ``regParam`` is ``1 / (C * n)``.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Matrices, Matrix
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.vectors import sparse_vector
-from holdfast.models.inputs import (
-    count_training_rows,
-    in_fixed_layout,
-    input_positions,
-    input_values,
-    input_vector,
-)
+from holdfast.models.inputs import count_training_rows, in_fixed_layout
 from holdfast.models.linear import INTERCEPT, TERM_COLUMNS, LinearModel
+from holdfast.models.objectives import (
+    INTERCEPT_INPUT,
+    minimise_hinge_loss,
+    minimise_log_loss,
+    minimise_log_losses,
+)
 from holdfast.operators.ordering import with_running_totals
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.sampling import with_class_weights
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import broadcast_if_small
 from holdfast.session import concurrently
 from holdfast.sources.workspace import materialize, measure
 
-MAX_ITERATIONS = 1000
-
-# Models are fitted together until their coefficients number this many.
+# More models than this are fitted jointly, about so many coefficients at a time.
+MAX_SEPARATE_MODELS = 64
 JOINT_COEFFICIENTS = 2**20
 
-# How far from the margin the hinge loss is rounded off.
-HINGE_SMOOTHING = 0.02
-
-_SETTINGS = {
-    "family": "binomial",
-    "labelCol": "churn",
-    "weightCol": "weight",
-    "standardization": False,
-    "maxIter": MAX_ITERATIONS,
-    "tol": 1e-8,
-}
-
-# A constant input this large needs so small a coefficient that the penalty leaves it free.
-_INTERCEPT_INPUT = 1e4
-
 
 def fit_logistic(train: DataFrame, c_value: float = 1.0) -> LinearModel:
     """A logistic regression with preprocessing and class weights learned from the same rows."""
-    preprocessor, examples, rows = _prepare(train)
-    estimator = LogisticRegression(**_SETTINGS, regParam=1 / (c_value * rows))
-    fitted = estimator.fit(examples.select("churn", "weight", input_vector()))
-    return as_linear_model(preprocessor, fitted.coefficients.toArray(), fitted.intercept)
+    return _fit(train, minimise_log_loss, c_value)
 
 
 def fit_linear_svm(train: DataFrame, c_value: float = 1.0) -> LinearModel:
-    """A linear support vector machine. Its ``log_odds`` is the margin; ``score`` means nothing.
-
-    MLlib's ``LinearSVC`` can stall on the kinks of the hinge loss, percents above the minimum. The
-    hinge is therefore rounded to ``t * log(1 + exp((1 - margin) / t))`` with a small ``t``. That is
-    the logistic loss of ``margin / t``, shifted by an extra input whose coefficient is fixed.
-    """
-    preprocessor, examples, rows = _prepare(train)
-    width, smoothing = measure(preprocessor.terms).rows, HINGE_SMOOTHING
-    shifted = sparse_vector(
-        F.lit(width + 1),
-        F.array_append(input_positions(), width),
-        F.array_append(input_values(), 1.0 - 2 * F.col("churn")),
-    )
+    """A linear support vector machine. Its ``log_odds`` is the margin; ``score`` means nothing."""
+    return _fit(train, minimise_hinge_loss, c_value)
 
-    def bounds(of_coefficients: float) -> Matrix:
-        return Matrices.dense(1, width + 1, [of_coefficients] * width + [1 / smoothing])
 
-    fitted = LogisticRegression(
-        **{**_SETTINGS, "tol": 1e-6},
-        regParam=smoothing / (c_value * rows),
-        lowerBoundsOnCoefficients=bounds(-np.inf),
-        upperBoundsOnCoefficients=bounds(np.inf),
-    ).fit(examples.select("churn", "weight", shifted.alias("features")))
-    coefficients = smoothing * fitted.coefficients.toArray()[:width]
-    return as_linear_model(preprocessor, coefficients, smoothing * fitted.intercept)
-
-
-def _prepare(train: DataFrame) -> tuple[Preprocessor, DataFrame, int]:
-    """The learned preprocessing, the weighted and encoded rows, and their number."""
+def _fit(train: DataFrame, minimise: Callable[..., np.ndarray], c_value: float) -> LinearModel:
     train = materialize(train)
     rows = count_training_rows(train)
     preprocessor = Preprocessor.fit(train)
     encoded = preprocessor.encode(with_class_weights(train), ["customer_id", "churn", "weight"])
-    return preprocessor, in_fixed_layout(encoded, rows), rows
+    width = measure(preprocessor.terms).rows
+    weights = minimise(in_fixed_layout(encoded, rows), rows, width, c_value)
+    return as_linear_model(preprocessor, weights[:-1], float(weights[-1]))
 
 
 def as_linear_model(
@@ -112,84 +63,75 @@ def fit_logistic_per_group(
 ) -> LinearModel:
     """What ``fit_logistic`` gives for every group and ``c_value``, as one table of models.
 
-    Independent models are minimised by minimising the sum of their objectives. So each gets its
-    own stretch of one long sparse vector and a single distributed fit trains them all, however
-    many groups there are and however unequal their sizes.
+    All groups are preprocessed in the same passes. A few models are then fitted side by side. Many
+    each get their own stretch of one long sparse vector, so that a single distributed fit trains
+    them all, however many groups there are and however unequal their sizes.
     """
-    train = materialize(train)
+    spark, train = train.sparkSession, materialize(train)
     count_training_rows(train)
     keys = [*by, "c_value"]
     each_c = F.explode(F.lit(sorted(set(map(float, c_values))))).alias("c_value")
     preprocessor = Preprocessor.fit(train, by=by)
     widths = preprocessor.terms.groupBy(*by).agg(F.count("*").alias("terms"))
     sizes = train.groupBy(*by).agg(F.count("*").alias("rows")).join(widths, list(by))
-    layout = materialize(_lay_out(sizes.select("*", each_c), by))
-
+    layout = materialize(_lay_out(materialize(sizes.select("*", each_c)), by))
+    lookup = broadcast_if_small(layout)
     keep = [*by, "customer_id", "churn", "weight"]
-    encoded = preprocessor.encode(with_class_weights(train, by), keep).select("*", each_c)
-    examples = materialize(lookup_join(encoded, layout, keys))
+    encoded = materialize(preprocessor.encode(with_class_weights(train, by), keep))
+
+    def solve(fit: Row) -> DataFrame:
+        models = lookup.where((F.col("c_value") == fit.c_value) & (F.col("fit") == fit.fit))
+        examples = in_fixed_layout(encoded.join(models, list(by)), fit.rows)
+        is_joint = fit.models > 1
+        if is_joint:
+            found = minimise_log_losses(examples, fit.models, fit.slots)
+        else:
+            found = minimise_log_loss(examples, fit.rows, fit.slots - 1, fit.c_value)
+        return _weights(spark, found, c_value=fit.c_value, fit=fit.fit, is_joint=is_joint)
+
     fits = layout.groupBy("c_value", "fit").agg(
         F.count("*").alias("models"),
         F.sum("rows").alias("rows"),
         F.max(F.col("offset") + F.col("terms") + 1).alias("slots"),
     )
-    jobs = [partial(_fit_jointly, examples, fit) for fit in fits.collect()]
-    weights = reduce(DataFrame.unionByName, concurrently(train.sparkSession, jobs))
+    solved = concurrently(spark, [partial(solve, fit) for fit in fits.collect()])
 
-    intercepts = layout.select("*", *_intercept_term(), F.col("terms").alias("position"))
-    placed = lookup_join(preprocessor.numbered_terms.select("*", each_c), layout, keys)
-    unscaled = F.col("weight") * F.col("scale")
-    intercept = F.when(F.col("feature") == INTERCEPT, unscaled * _INTERCEPT_INPUT + F.col("shift"))
+    intercepts = layout.select(*keys, *_intercept_term(), F.col("terms").alias("position"))
+    unit = F.when(F.col("feature") == INTERCEPT, INTERCEPT_INPUT).otherwise(1.0)
+    rescaling = F.when(F.col("is_joint"), F.col("scale") * unit).otherwise(1.0)
     terms = (
-        placed.select(*intercepts.columns)
+        preprocessor.numbered_terms.select("*", each_c)
+        .select(*intercepts.columns)
         .unionByName(intercepts)
+        .join(lookup, keys)
         .withColumn("position", F.col("offset") + F.col("position"))
-        .join(weights, ["c_value", "fit", "position"])
-        .withColumn("weight", intercept.otherwise(unscaled))
+        .join(reduce(DataFrame.unionByName, solved), ["c_value", "fit", "position"])
+        .withColumn("weight", F.col("weight") * rescaling)
     )
     return LinearModel(materialize(terms.select(*keys, *TERM_COLUMNS)), tuple(keys))
 
 
 def _lay_out(models: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each model a joint ``fit``, an ``offset`` in its vector and a ``scale`` for its inputs.
+    """Give each model a ``fit``, an ``offset`` in that fit's vector and a ``scale``.
 
-    With inputs times ``sqrt(C * n)`` and weights divided by ``n``, one shared penalty is right for
-    every model, and a small model counts as much as a large one in the test for convergence.
-    Models with different C are kept apart, as together they converge much more slowly.
+    Models with different C never share a fit, as together they converge much more slowly.
     """
+    capacity = JOINT_COEFFICIENTS if measure(models).rows > MAX_SEPARATE_MODELS else 1
     slots = F.col("terms") + 1
     start = F.col("end") - slots
+    fit = F.floor(start / capacity)
+    start_of_fit = F.min(start).over(Window.partitionBy("c_value", fit))
     return with_running_totals(models, ["c_value"], [*map(F.col, by)], {"end": slots}).select(
         *models.columns,
-        F.floor(start / JOINT_COEFFICIENTS).alias("fit"),
-        (start % JOINT_COEFFICIENTS).cast("int").alias("offset"),
+        fit.alias("fit"),
+        (start - start_of_fit).cast("int").alias("offset"),
         F.sqrt(F.col("c_value") * F.col("rows")).alias("scale"),
     )
 
 
-def _fit_jointly(examples: DataFrame, fit: Row) -> DataFrame:
-    # MLlib ignores an input that is the same in all rows, so a lone model uses its intercept.
-    is_alone = fit.models == 1
-    positions = F.array_append(input_positions(), F.col("width"))
-    values = F.array_append(input_values(), 0.0 if is_alone else _INTERCEPT_INPUT)
-    vector = sparse_vector(
-        F.lit(fit.slots),
-        F.transform(positions, lambda position: position + F.col("offset")),
-        F.transform(values, lambda value: value * F.col("scale")),
-    )
-    own = examples.where((F.col("c_value") == fit.c_value) & (F.col("fit") == fit.fit))
-    joint = in_fixed_layout(own, fit.rows).select(
-        "churn", (F.col("weight") / F.col("rows")).alias("weight"), vector.alias("features")
-    )
-    estimator = LogisticRegression(**_SETTINGS, fitIntercept=is_alone, regParam=1 / fit.models)
-    fitted = estimator.fit(joint)
-    constants = {"c_value": fit.c_value, "fit": fit.fit, "shift": fitted.intercept}
-    weights = _weights(examples.sparkSession, fitted.coefficients.toArray())
-    return weights.withColumns({name: F.lit(value) for name, value in constants.items()})
-
-
-def _weights(spark: SparkSession, coefficients: np.ndarray) -> DataFrame:
-    columns = {"position": np.arange(len(coefficients)), "weight": coefficients}
+def _weights(spark: SparkSession, weights: np.ndarray, **labels: object) -> DataFrame:
+    columns = {name: np.full(len(weights), value) for name, value in labels.items()}
+    columns |= {"position": np.arange(len(weights)), "weight": weights}
     return spark.createDataFrame(pa.table(columns))
 
 

@@ -29,13 +29,13 @@ def with_category_values(
     The table has one row per group, ``feature`` and ``category``. It is joined rather than
     collected, so a feature can have any number of categories.
     """
-    group = "".join(f"{quoted(name)}, " for name in by)
-    entries = broadcast_if_small(table).selectExpr(
-        f"struct({group}feature, category) AS _term", f"{column} AS _entry"
-    )
+    # All features are matched on one ``_term`` key, so that their joins share a single broadcast.
+    keys = [f"_{name}" for name in by]
+    same_group = [f"{quoted(name)} = {quoted(key)}" for name, key in zip(by, keys)]
+    entries = broadcast_if_small(table).selectExpr(*by, "feature || '=' || category", column)
     for feature in features:
-        term = f"struct({group}{text_literal(feature)}, string({quoted(feature)}))"
-        matches = F.expr(f"_term = {term} AND {quoted(feature)} IS NOT NULL")
-        named = entries.toDF("_term", f"_{column}_{feature}")
-        rows = rows.join(named, matches, "left").drop("_term")
+        same_term = f"_term = {text_literal(f'{feature}=')} || string({quoted(feature)})"
+        named = entries.toDF(*keys, "_term", f"_{column}_{feature}")
+        matches = F.expr(" AND ".join([*same_group, same_term]))
+        rows = rows.join(named, matches, "left").drop(*keys, "_term")
     return rows

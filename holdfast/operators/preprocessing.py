@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import nan_to_null
-from holdfast.functions.sql_text import array_of, quoted, text_literal, with_expressions
+from holdfast.functions.sql_text import array_of, quoted, text_array, text_literal, with_expressions
 from holdfast.operators.ordering import exact_quantiles, with_rank
 from holdfast.operators.parameters import with_category_values, with_parameters
 from holdfast.operators.reshape import category_counts, stack
@@ -59,7 +59,7 @@ class Preprocessor:
             raise ValueError(f"The scaling must be one of {', '.join(SCALINGS)}, not {scaling!r}")
         numbers = tuple(name for name in features if name not in categorical)
         texts = tuple(name for name in features if name in categorical)
-        in_order = array_of(map(text_literal, [*numbers, *texts]))
+        in_order = text_array([*numbers, *texts])
         terms = (
             _numeric_terms(train, by, numbers, scaling)
             .unionByName(_category_terms(train, by, texts))
@@ -126,10 +126,15 @@ class Preprocessor:
             self._ready(rows), self.numbered_terms, self.by, self.categorical, "position"
         )
         positions = [quoted(f"_position_{name}") for name in self.categorical]
+
+        # One loop for all numbers keeps the generated code small enough for the JVM to compile.
+        values = array_of(f"nanvl(double({quoted(name)}), NULL)" for name in self.numeric)
+        terms = f"transform({text_array(self.numeric)}, name -> _learned[name])"
+        scale = "(x, term) -> (coalesce(x, term.fill_value) - term.center) / term.spread"
         return ready.selectExpr(
             *map(quoted, keep),
             "_width AS width",
-            f"CAST({array_of(map(_scaled, self.numeric))} AS array<double>) AS numbers",
+            f"zip_with({values}, {terms}, {scale}) AS numbers",
             f"CAST({array_of(positions)} AS array<int>) AS categories",
         )
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.sql_text import array_of, quoted, text_literal
+from holdfast.functions.sql_text import array_of, quoted, text_array, text_literal
 
 
 def stack(
@@ -27,7 +27,7 @@ def stack(
 
 def name_rows(spark: SparkSession, names: Sequence[str], column: str = "feature") -> DataFrame:
     """One row per name, so that a report can list even the names that have no data."""
-    return spark.range(1).selectExpr(f"explode({array_of(map(text_literal, names))}) AS {column}")
+    return spark.range(1).selectExpr(f"explode({text_array(names)}) AS {column}")
 
 
 def category_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:

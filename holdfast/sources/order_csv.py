@@ -16,7 +16,7 @@ from holdfast.functions.csv_fields import (
     parse_value,
     split_fields,
 )
-from holdfast.functions.sql_text import array_of, text_literal, with_expressions
+from holdfast.functions.sql_text import text_array, with_expressions
 from holdfast.operators.skew import lookup_join
 from holdfast.schema import ORDER_COLUMNS, ORDER_TYPES
 from holdfast.sources.tables import write_table
@@ -132,7 +132,7 @@ def header_layout(header: Column) -> Column:
         return name
 
     names = F.transform(split_fields(F.ltrim(header, F.lit("\ufeff"))), column_name)
-    wanted = F.expr(array_of(map(text_literal, ORDER_COLUMNS)))
+    wanted = F.expr(text_array(ORDER_COLUMNS))
     places = F.transform(wanted, lambda name: F.array_position(names, name) - 1)
     return F.struct(F.size(names).alias("width"), places.cast("array<int>").alias("places"))
 

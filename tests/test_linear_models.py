@@ -108,8 +108,20 @@ def test_each_large_city_gets_its_own_exact_model(spark, medium_data, snapshot):
     assert np.abs(scored.score - expected).max() < 0.005
 
 
-def test_groups_beyond_one_joint_fit_and_with_empty_features(customers, monkeypatch):
-    monkeypatch.setattr("holdfast.models.linear_training.JOINT_COEFFICIENTS", 30)
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {},
+        {"objectives.MAX_REWEIGHTED_WIDTH": 0},
+        {"objectives.MAX_REWEIGHTINGS": 2},
+        {"linear_training.MAX_SEPARATE_MODELS": 1},
+        {"linear_training.MAX_SEPARATE_MODELS": 1, "linear_training.JOINT_COEFFICIENTS": 30},
+    ],
+    ids=["separate", "wide", "not converging", "joint", "beyond one joint fit"],
+)
+def test_every_way_to_fit_groups_is_exact_even_with_empty_features(customers, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"holdfast.models.{name}", limit)
     in_train = F.col("split") == "train"
     odd = customers.withColumns({name: F.when(in_train, F.col(name)) for name in ("age", "gender")})
     scored = by_customer(
