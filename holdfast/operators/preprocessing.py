@@ -68,13 +68,13 @@ class Preprocessor:
         return cls(materialize(terms), numbers, texts, tuple(by))
 
     def save(self, path: str) -> None:
-        """Store the terms as a table."""
-        write_table(self.terms, path)
+        """Store the terms under the path."""
+        write_table(self.terms, f"{path}/terms")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> "Preprocessor":
         """Read what ``save`` stored."""
-        terms = spark.read.parquet(path)
+        terms = spark.read.parquet(f"{path}/terms")
         roles = terms.select("feature_no", "feature", F.col("category").isNull()).distinct()
         ordered = sorted(roles.collect())
         numbers = tuple(name for _, name, is_numeric in ordered if is_numeric)

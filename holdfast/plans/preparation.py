@@ -37,10 +37,10 @@ def preprocess_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Learn and save all preprocessing, then apply it: one row per customer and feature."""
-    path = f"{output or fresh_folder(spark, 'preprocessing')}/terms"
+    output = output or fresh_folder(spark, "preprocessing")
     train, current = training_and_current(spark, data_dir, FEATURES)
-    Preprocessor.fit(train).save(path)
-    return Preprocessor.load(spark, path).long_inputs(current, ["customer_id"])
+    Preprocessor.fit(train).save(output)
+    return Preprocessor.load(spark, output).long_inputs(current, ["customer_id"])
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:

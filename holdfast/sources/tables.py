@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructType
 
 # Quoting as spreadsheets expect it. Text keeps its outer spaces, and empty text is written as ""
@@ -14,6 +14,9 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Any name that is neither hidden nor one of Spark's ``part-`` files.
+_FOREIGN_NAMES = "{[^._p]*,p[^a]*,pa[^r]*,par[^t]*,part[^-]*}"
+
 MAX_SETTINGS_ROWS = 10_000
 
 
@@ -24,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as Parquet in place of an earlier table, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -35,7 +38,13 @@ def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Store the rows as headered CSV files in place of earlier ones."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path)
+    _replacing_writer(rows, path).options(**_CSV_DIALECT).csv(path)
+
+
+def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    if foreign := matching_paths(rows.sparkSession, path, _FOREIGN_NAMES):
+        raise FileExistsError(f"{path} is not an earlier result: it holds {foreign[0]}")
+    return rows.write.mode("overwrite")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

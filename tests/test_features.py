@@ -1,4 +1,3 @@
-import time
 from datetime import date
 
 import pytest
@@ -115,7 +114,7 @@ def test_busy_customers_get_the_same_results(spark, small_data, monkeypatch, job
     assert_matches_sql(job(spark, small_data), sql, small_data)
 
 
-def test_the_largest_ordinary_customer_is_aggregated_in_linear_time(spark):
+def test_the_largest_ordinary_customer_has_no_set_copied_to_every_row(spark):
     count = skew.BUSY_KEY_ROWS
     orders = spark.range(count).selectExpr(
         "string(id) AS order_id",
@@ -123,9 +122,8 @@ def test_the_largest_ordinary_customer_is_aggregated_in_linear_time(spark):
         "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS order_date",
     )
     customers = features_at(orders, [CUTOFF], features=["orders_count"])
-    started = time.monotonic()
     assert_rows(customers.select("orders_count", "next_order_date"), [(count, None)])
-    assert time.monotonic() - started < 20
+    assert "collect_" not in physical_plan(customers)
 
 
 def test_a_snapshot_shuffles_the_orders_once(spark, small_data):

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import curves, segments
 from holdfast.plans.reports import write_quality_reports
-from holdfast.sources.tables import read_csv, write_csv
+from holdfast.sources.tables import read_csv, write_csv, write_table
 from tests.builders import NAN, table
 from tests.comparison import assert_rows
 
@@ -130,6 +130,14 @@ def test_a_rerun_replaces_the_reports_and_empty_ones_stay_typed(spark, scores, t
     assert spark.read.parquet(f"{tmp_path}/pr_curve").count() == 4
 
 
+@pytest.mark.parametrize("name", ["orders.csv", "partners.txt"])
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
+        write_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_csv_reports_keep_awkward_text(spark, tmp_path):
     texts = [None, "", " padded ", 'a, "b"', "two\nlines", "back\\slash", "İ😀"]
     report = table(spark, "rank int, city string", list(enumerate(texts)) + [(None, "x")])
