@@ -33,14 +33,20 @@ def with_ranges(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, in
         wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
         is_bound = uniform_hash(F.col("_key")) < wanted / total
         picked = [bound for (bound,) in keyed.where(is_bound).select(F.to_json("_key")).collect()]
-    bounds = F.from_json(F.lit(f"[{','.join(picked)}]"), ArrayType(keyed.schema["_key"].dataType))
-
-    # A binary search among the bounds, unrolled so that it is compiled with the rest of the stage.
-    ranged = keyed.withColumns({"_bounds": F.sort_array(bounds), RANGE: F.lit(0)})
-    for bit in reversed(range(max(len(picked).bit_length(), 1))):
-        is_past = f"get(_bounds, {RANGE} + {2**bit - 1}) <= _key"
-        ranged = ranged.withColumn(RANGE, F.expr(f"{RANGE} + if({is_past}, {2**bit}, 0)"))
-    return ranged.drop("_key", "_bounds"), len(picked) + 1
+    return with_bounds_reached(keyed, "_key", picked, RANGE).drop("_key"), len(picked) + 1
+
+
+def with_bounds_reached(rows: DataFrame, key: str, bounds: Sequence[str], name: str) -> DataFrame:
+    """Add how many bounds are at most the struct column ``key``. Bounds are such structs as JSON.
+
+    The binary search is unrolled, so that it is compiled with the rest of the stage.
+    """
+    parsed = F.from_json(F.lit(f"[{','.join(bounds)}]"), ArrayType(rows.schema[key].dataType))
+    rows = rows.withColumns({"_bounds": F.sort_array(parsed), name: F.lit(0)})
+    for bit in reversed(range(max(len(bounds).bit_length(), 1))):
+        is_past = f"get(_bounds, {name} + {2**bit - 1}) <= {key}"
+        rows = rows.withColumn(name, F.expr(f"{name} + if({is_past}, {2**bit}, 0)"))
+    return rows.drop("_bounds")
 
 
 def with_running_totals(

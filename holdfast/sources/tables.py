@@ -1,7 +1,9 @@
 """Parquet tables and CSV reports on any file system that Hadoop can reach."""
 
 from collections.abc import Callable
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,11 +55,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.csv(path, multiLine=True, nullValue="\0")
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file that does not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under the folder that match a glob pattern."""
-    glob = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{pattern}")
-    found = glob.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(glob)
-    return [status.getPath().toString() for status in found or ()]
+    file_system, glob = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:

@@ -1,16 +1,27 @@
-"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+"""Where a run keeps its intermediate tables, its results and the code that executors import.
 
-Nothing is stored on an executor's own disk, so losing an executor loses no intermediate result.
+Intermediate tables go to the shared folder that ``spark.checkpoint.dir`` names. Nothing is stored
+on an executor's own disk, so losing an executor loses no intermediate result.
 """
 
-import tempfile
+import io
+import logging
+import re
+import threading
+import time
 import uuid
 import weakref
+import zipfile
+from pathlib import Path
 from typing import NamedTuple
 
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.functions.sql_text import array_of, quoted
+from holdfast.functions.sql_text import quoted
+from holdfast.sources.tables import write_bytes
+
+RESULTS_SETTING = "spark.holdfast.results.dir"
 
 _FIXED_WIDTH_TYPES = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 _BYTES_PER_FIELD = 16
@@ -23,17 +34,24 @@ class Size(NamedTuple):
     bytes: int
 
 
+_log = logging.getLogger(__name__)
 _materialized: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
+_shipped: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach. Only a local session may leave it unset."""
+    """The folder every executor can reach.
+
+    Only a single-process session may leave it unset. It then uses the application's own folder
+    under ``spark.local.dir``, which Spark removes when the session stops.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="holdfast-")
+        folder = Path(SparkFiles.getRootDirectory(), "scratch").as_uri()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -44,6 +62,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, job: str) -> str:
+    """A new, logged folder for the results of a job that was given none.
+
+    It is ``<job>/<start time>-<id>`` under ``spark.holdfast.results.dir``, or else under the
+    warehouse, so expiring the shared scratch folder never touches a result.
+    """
+    root = spark.conf.get(RESULTS_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root.rstrip('/')}/{job}/{run}"
+    _log.warning("No output folder was given; writing to %s", folder)
+    return folder
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let executors import this package without an installed copy of it."""
+    context, package = spark.sparkContext, Path(__file__).parent.parent
+    with _shipping:
+        # A package that was itself imported from an archive came through ``--py-files``.
+        if context in _shipped or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        path = f"{fresh_folder(spark, package.name)}.zip"
+        write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _shipped.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. A result of this function is left as it is."""
     if rows not in _materialized:
@@ -53,16 +101,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, for wide rows of which parts are read."""
+    path = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _materialized[staged] = None
+    return staged
+
+
 def measure(rows: DataFrame) -> Size:
     """The size of a result of ``materialize``, which cannot change and so is measured once."""
     if _materialized[rows] is None:
-        texts = array_of(
-            f"string({quoted(name)})"
-            for name, kind in rows.dtypes
-            if kind not in _FIXED_WIDTH_TYPES
-        )
-        count, text_bytes = rows.selectExpr(
-            "count(*)", f"coalesce(sum(octet_length(array_join({texts}, ''))), 0)"
-        ).collect()[0]
-        _materialized[rows] = Size(count, text_bytes + count * len(rows.columns) * _BYTES_PER_FIELD)
+        variable = " + ".join(_variable_bytes(name, kind) for name, kind in rows.dtypes)
+        count, extra = rows.selectExpr("count(*)", f"zeroifnull(sum({variable}))").collect()[0]
+        _materialized[rows] = Size(count, extra + count * len(rows.columns) * _BYTES_PER_FIELD)
     return _materialized[rows]
+
+
+def _variable_bytes(name: str, kind: str) -> str:
+    if kind in _FIXED_WIDTH_TYPES:
+        return "0L"
+    if kind.removeprefix("array<").removesuffix(">") in _FIXED_WIDTH_TYPES:
+        return f"8L * zeroifnull(array_size({quoted(name)}))"
+    value = quoted(name) if kind in ("string", "binary") else f"string({quoted(name)})"
+    return f"bigint(zeroifnull(octet_length({value})))"
