@@ -1,9 +1,12 @@
 """Parquet tables and CSV reports on any file system that Hadoop can reach."""
 
+import re
 from collections.abc import Callable, Sequence
 from contextlib import closing
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructType
 
@@ -74,6 +77,12 @@ def full_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Where Python code in a task, which has no JVM to ask, finds a ``full_path``."""
+    uri = re.sub("^s3[an]:", "s3:", f"file:{path}" if path.startswith("/") else path)
+    return FileSystem.from_uri(quote(uri, safe="/:@"))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
