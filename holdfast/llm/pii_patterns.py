@@ -46,7 +46,7 @@ _RULES: dict[str, tuple[re.Pattern, Callable[[re.Match], bool]]] = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), _has_domain),
     "ip": (re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _has_octets),
     "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _passes_luhn),
-    "phone": (re.compile(r"\+[ ().0-9-]+[0-9]"), _has_phone_length),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _has_phone_length),
 }
 
 PATTERN_KINDS = tuple(_RULES)
