@@ -119,7 +119,7 @@ def document_shards(spark: SparkSession, data_dir: str, output: str | None = Non
     Returns every document's place, as read back from the files.
     """
     docs = read_table(spark, data_dir, "documents")
-    dimensions = [F.col("lang"), F.col("source"), document_size()]
+    dimensions = ["lang", "source", document_size()]
     output = output or result_folder(spark, "document-shards")
     return write_shards(docs, output, dimensions, SHARDS, balance="rows").select(
         "doc_id",

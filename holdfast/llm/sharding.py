@@ -44,7 +44,7 @@ def document_size() -> Column:
 def write_shards(
     docs: DataFrame,
     path: str,
-    dimensions: Sequence[Column],
+    dimensions: Sequence[str | Column],
     shards: int,
     balance: Literal["rows", "bytes"] = "rows",
     run_bytes: int = RUN_BYTES,
@@ -56,7 +56,7 @@ def write_shards(
 
 def assign_shards(
     docs: DataFrame,
-    dimensions: Sequence[Column],
+    dimensions: Sequence[str | Column],
     shards: int,
     balance: Literal["rows", "bytes"] = "rows",
     run_bytes: int = RUN_BYTES,
@@ -72,8 +72,9 @@ def assign_shards(
         raise ValueError("Expected at least one shard, rows or bytes, and one to seven dimensions")
     prepare_workers(docs.sparkSession)
     axes = [f"axis_{number}" for number in range(len(dimensions))]
+    values = [F.named_struct(F.lit("value"), dimension) for dimension in dimensions]
     rows = docs.select(
-        *[F.struct(value.alias("value")).alias(axis) for axis, value in zip(axes, dimensions)],
+        *[value.alias(axis) for axis, value in zip(axes, values)],
         F.xxhash64("text").alias("text_hash"),
         "doc_id",
         document_size().alias("size"),

@@ -19,7 +19,6 @@ from itertools import accumulate, chain
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,13 @@ from holdfast.defaults import SEED
 from holdfast.llm.feistel import Permutation
 from holdfast.llm.texts import byte_runs, prepare_workers
 from holdfast.llm.tokens import with_token_ids
-from holdfast.sources.tables import full_path, matching_paths, write_bytes, write_table
+from holdfast.sources.tables import (
+    arrow_location,
+    full_path,
+    matching_paths,
+    write_bytes,
+    write_table,
+)
 from holdfast.sources.workspace import stage
 
 # ``monotonically_increasing_id`` keeps the partition above so many bits of row number.
@@ -142,7 +147,7 @@ class ShardReader:
     """Sequential reads of a finished folder, as a trainer makes them. It needs no Spark session."""
 
     def __init__(self, folder: str) -> None:
-        self._files, self._folder = FileSystem.from_uri(folder)
+        self._files, self._folder = arrow_location(folder)
         with self._files.open_input_stream(f"{self._folder}/manifest.json") as stream:
             manifest = json.loads(stream.read())
         self.sequences, self.layout = manifest["sequences"], Layout(**manifest["layout"])
@@ -190,7 +195,7 @@ def _write_shard(
     """Write one task's sorted range of slots, and pass on its index rows."""
     if (first := next(batches, None)) is None:
         return
-    files, folder = FileSystem.from_uri(uri)
+    files, folder = arrow_location(uri)
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     decompress = zstandard.ZstdDecompressor().decompress
     padding = layout.pad_id.to_bytes(layout.id_bytes, "little") * layout.length
