@@ -10,9 +10,12 @@ from holdfast.sources.line_archive import restore_files
 from holdfast.sources.order_csv import scan_lines, store_lines
 from holdfast.sources.tables import matching_paths, read_table, write_table
 from holdfast.sources.versioned import VersionedTable
-from holdfast.sources.workspace import fresh_folder
+from holdfast.sources.workspace import fresh_folder, result_folder
 from holdfast.streaming.batches import files_per_batch, replay, start, start_upserts
 
+# By default Spark skips a file dated a week before the newest, as those of a backfill often are.
+_ANY_AGE = "365000d"
+
 
 def start_csv_ingest(
     spark: SparkSession,
@@ -27,8 +30,8 @@ def start_csv_ingest(
         part = f"batch={batch_id}"
         store_lines(lines, f"{output}/orders/{part}", f"{output}/quarantine/{part}")
 
-    lines = scan_lines(spark.readStream.option("maxFilesPerTrigger", max_files), csv_folder)
-    return start(lines, store_batch, f"{output}/checkpoint", every)
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge=_ANY_AGE)
+    return start(scan_lines(reader, csv_folder), store_batch, f"{output}/checkpoint", every)
 
 
 def ingested_files(spark: SparkSession, output: str) -> DataFrame:
@@ -57,7 +60,7 @@ def stream_order_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the archived CSV files as a stream, and summarise what each brought."""
     archive = read_table(spark, data_dir, "order_csv_lines")
     csv_folder = restore_files(archive, fresh_folder(spark, "exports"))
-    output = fresh_folder(spark, "ingested")
+    output = result_folder(spark, "ingested")
     max_files = files_per_batch(scan_lines(spark.read, csv_folder))
     start_csv_ingest(spark, csv_folder, output, max_files).awaitTermination()
     return ingested_files(spark, output)
@@ -88,7 +91,7 @@ def start_order_upserts(
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest version after the update feed has been read as a stream."""
-    output = fresh_folder(spark, "newest-orders")
+    output = result_folder(spark, "newest-orders")
     for query in start_order_upserts(replay(read_table(spark, data_dir, "order_updates")), output):
         query.awaitTermination()
     return newest_orders_table(spark, output).read()
