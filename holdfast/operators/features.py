@@ -18,9 +18,10 @@ from holdfast.functions.times import days, instant
 from holdfast.operators.labels import churn_label, recency_days
 from holdfast.operators.ordering import exact_quantiles
 from holdfast.operators.orders import customer_orders, latest_cutoff, latest_order_date
-from holdfast.operators.reshape import category_counts, most_frequent
+from holdfast.operators.reshape import most_frequent
 from holdfast.operators.skew import route_by_key_size
 from holdfast.schema import FEATURE_DEFINITIONS, FEATURES, ORDER_COLUMNS, require_columns
+from holdfast.sources.workspace import materialize
 
 _KEYS = ["customer_id", "cutoff"]
 
@@ -31,6 +32,10 @@ _AGGREGATES = {
     "median": "percentile({column}, 0.5) {over}",
     "mode": "mode({column}, true) {over}",
 }
+_FROM_TOTALS = {
+    "sum": "coalesce(sum(sum_{column}), 0)",
+    "mean": "try_divide(sum(sum_{column}), sum(count_{column}))",
+}
 
 
 def build_snapshot(
@@ -172,26 +177,58 @@ def _running_features(orders: DataFrame, calendar: _Calendar, features: Sequence
 def _features_from_counts(
     orders: DataFrame, calendar: _Calendar, features: Sequence[str]
 ) -> DataFrame:
-    """The same features from aggregations whose groups all have a fixed-size state."""
-    known, later = calendar.per_cutoff(orders), calendar.per_cutoff(orders, "0", "period")
-    parts = [later.groupBy(*_KEYS).agg(F.min("order_date").alias("next_order_date"))]
+    """The same features from aggregations whose groups all have a fixed-size state.
+
+    One pass reduces the orders to totals per period, and to counts per period and value. Only those
+    are repeated for each cutoff.
+    """
+    counted = list(_sources(features, "distinct", "median", "mode").values())
+    added = list(dict.fromkeys(_sources(features, "sum", "mean").values()))
+    base = ["customer_id", "period"]
+    kind = [F.when(F.grouping(column) == 0, column) for column in counted]
+    reduced = materialize(
+        orders.groupingSets([base, *([*base, column] for column in counted)], *base, *counted).agg(
+            F.coalesce(*kind, F.lit("totals")).alias("kind"),
+            F.count("*").alias("count"),
+            F.min("order_date").alias("first"),
+            F.max("order_date").alias("last"),
+            *[F.sum(column).alias(f"sum_{column}") for column in added],
+            *[F.count(column).alias(f"count_{column}") for column in added],
+        )
+    )
+
+    def of_kind(*kinds: str) -> DataFrame:
+        return reduced.where(F.col("kind").isin(*kinds))
+
+    later = calendar.per_cutoff(of_kind("totals"), "0", "period")
+    parts = [later.groupBy(*_KEYS).agg(F.min("first").alias("next_order_date"))]
     for name, column in _sources(features, "distinct").items():
-        first_seen = orders.groupBy("customer_id", column).agg(F.min("period").alias("period"))
-        counted = calendar.per_cutoff(first_seen).groupBy(*_KEYS)
-        parts.append(counted.agg(*feature_aggregates([name])))
+        first = of_kind(column).groupBy("customer_id", column).agg(F.min("period").alias("period"))
+        new = first.groupBy(*base).agg(F.count(column).alias("count"))
+        parts.append(calendar.per_cutoff(new).groupBy(*_KEYS).agg(F.sum("count").alias(name)))
     for name, column in _sources(features, "median").items():
-        parts.append(exact_quantiles(known, _KEYS, column, {name: 0.5}))
+        known = calendar.per_cutoff(of_kind(column))
+        parts.append(exact_quantiles(known, _KEYS, column, {name: 0.5}, repeats="count"))
     if modes := _sources(features, "mode"):
-        in_period = category_counts(orders, ["customer_id", "period"], list(modes.values()))
+        category = F.coalesce(*[F.col(column).cast("string") for column in modes.values()])
         commonest = [
             most_frequent(column).cast(orders.schema[column].dataType).alias(name)
             for name, column in modes.items()
         ]
-        counts = calendar.per_cutoff(in_period).groupBy(*_KEYS, "feature", "category")
-        parts.append(counts.agg(F.sum("count").alias("count")).groupBy(*_KEYS).agg(*commonest))
+        parts.append(
+            calendar.per_cutoff(of_kind(*modes.values()).where(category.isNotNull()))
+            .groupBy(*_KEYS, F.col("kind").alias("feature"), category.alias("category"))
+            .agg(F.sum("count").alias("count"))
+            .groupBy(*_KEYS)
+            .agg(*commonest)
+        )
 
-    additive = feature_aggregates(list(_sources(features, "sum", "mean")))
-    customers = known.groupBy(*_KEYS).agg(F.max("order_date").alias("last_order_date"), *additive)
+    additive = [
+        F.expr(f"{_FROM_TOTALS[FEATURE_DEFINITIONS[name][0]].format(column=column)} AS {name}")
+        for name, column in _sources(features, *_FROM_TOTALS).items()
+    ]
+    totals = calendar.per_cutoff(of_kind("totals")).groupBy(*_KEYS)
+    customers = totals.agg(F.max("last").alias("last_order_date"), *additive)
     for part in parts:
         customers = customers.join(part, _KEYS, "left")
     return customers

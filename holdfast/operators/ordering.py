@@ -92,11 +92,18 @@ def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column], name:
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], column: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    by: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    repeats: str | None = None,
 ) -> DataFrame:
-    """The named, linearly interpolated quantiles of each group that has a non-null value."""
-    value = F.col(column)
-    counts = rows.where(value.isNotNull()).groupBy(*by, column).count()
+    """The named, linearly interpolated quantiles of each group that has a non-null value.
+
+    ``repeats`` can name a column that says how many times each row counts.
+    """
+    value, count = F.col(column), F.sum(repeats) if repeats else F.count("*")
+    counts = rows.where(value.isNotNull()).groupBy(*by, column).agg(count.alias("count"))
     placed = with_running_totals(counts, by, [value], {"seen": F.col("count")})
 
     def quantile(share: float) -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import quoted, text_literal
-from holdfast.operators.skew import broadcast_if_small, lookup_join
+from holdfast.operators.skew import fits_broadcast, lookup_join
+from holdfast.sources.workspace import materialize
 
 
 def with_parameters(rows: DataFrame, parameters: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,15 +28,24 @@ def with_category_values(
     """Add ``_<column>_<feature>`` for each categorical feature, null for an unknown category.
 
     The table has one row per group, ``feature`` and ``category``. It is joined rather than
-    collected, so a feature can have any number of categories.
+    collected, so a feature can have any number of categories. Only such a wide feature is joined
+    by a shuffle.
     """
-    # All features are matched on one ``_term`` key, so that their joins share a single broadcast.
+    # All features are matched on one ``_term`` key, so that their joins can share one broadcast.
     keys = [f"_{name}" for name in by]
     same_group = [f"{quoted(name)} = {quoted(key)}" for name, key in zip(by, keys)]
-    entries = broadcast_if_small(table).selectExpr(*by, "feature || '=' || category", column)
+    table = materialize(table)
     for feature in features:
-        same_term = f"_term = {text_literal(f'{feature}=')} || string({quoted(feature)})"
-        named = entries.toDF(*keys, "_term", f"_{column}_{feature}")
-        matches = F.expr(" AND ".join([*same_group, same_term]))
-        rows = rows.join(named, matches, "left").drop(*keys, "_term")
+        own = table if fits_broadcast(table) else materialize(table.where(table.feature == feature))
+        term = f"{text_literal(f'{feature}=')} || string({quoted(feature)})"
+        value = f"{column} AS {quoted(f'_{column}_{feature}')}"
+        entries = own.selectExpr(*by, "feature || '=' || category AS _term", value)
+        if fits_broadcast(own) or rows.isStreaming:
+            named = entries.toDF(*keys, *entries.columns[-2:])
+            matches = F.expr(" AND ".join([*same_group, f"_term = {term}"]))
+            rows = rows.join(F.broadcast(named) if fits_broadcast(own) else named, matches, "left")
+        else:
+            keyed = rows.withColumn("_term", F.expr(term))
+            rows = lookup_join(keyed, entries, [*by, "_term"], "left")
+        rows = rows.drop(*keys, "_term")
     return rows

@@ -22,7 +22,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     Otherwise both sides of a join with it are plain shuffles, which adaptive execution can split.
     """
     table = materialize(table)
-    return F.broadcast(table) if _fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def lookup_join(
@@ -36,7 +36,7 @@ def lookup_join(
     """
     on = list(on)
     lookup = materialize(lookup)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
     # Structs are equal even where their fields are null, so a missing key can be busy too.
@@ -68,5 +68,6 @@ def route_by_key_size(rows: DataFrame, key: str, *, ordinary: Route, busy: Route
     return ordinary(rows.where(~is_busy)).unionByName(busy(rows.where(is_busy)))
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a result of ``materialize`` is small enough to be sent to every executor."""
     return measure(table).bytes <= BROADCAST_BYTES

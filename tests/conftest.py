@@ -4,6 +4,7 @@ import pytest
 
 from holdfast.plans.inputs import split_customers
 from holdfast.session import start_session
+from tests.builders import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,23 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The physical plan of every table that gets written or checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method):
+        def record(rows):
+            plans.append(physical_plan(rows))
+            return method(rows)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

@@ -131,6 +131,14 @@ def test_a_snapshot_shuffles_the_orders_once(spark, small_data):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_busy_customers_cost_one_more_scan_of_the_orders(
+    spark, small_data, monkeypatch, stored_plans
+):
+    monkeypatch.setattr(skew, "BUSY_KEY_ROWS", 15)
+    plan = physical_plan(build_snapshot(market_orders(spark, small_data)))
+    assert "Union" in plan and "".join([*stored_plans, plan]).count("FileScan") == 2
+
+
 def test_the_cutoff_and_the_needed_columns_reach_the_scan(spark, small_data, capsys):
     snapshots.customer_profile(spark, small_data).explain("formatted")
     scan = capsys.readouterr().out
