@@ -8,6 +8,12 @@ TEST_SHARE = 0.2
 FOLDS = 5
 SEED = 42
 
+# The most training customers that a random forest is grown on.
+FOREST_ROWS = 100_000
+
+# Folders by customer in stored orders and alert state. About one per gigabyte suits large data.
+STORE_BUCKETS = 16
+
 # Segments with fewer scored customers are too small for their metrics to mean anything.
 MIN_SUPPORT = 10
 

@@ -7,21 +7,21 @@ from holdfast.sources.line_archive import archived_data_lines, restore_files
 from holdfast.sources.order_csv import check_lines, load_orders, rejected_lines
 from holdfast.sources.order_store import OrderStore
 from holdfast.sources.tables import read_table, write_table
-from holdfast.sources.workspace import fresh_folder
+from holdfast.sources.workspace import fresh_folder, result_folder
 
 
 def load_order_csv(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Restore the archived CSV files and load them into a typed order table and a quarantine."""
     archive = read_table(spark, data_dir, "order_csv_lines")
     csv_folder = restore_files(archive, fresh_folder(spark, "exports"))
-    return load_orders(spark, csv_folder, output or fresh_folder(spark, "loaded"))
+    return load_orders(spark, csv_folder, output or result_folder(spark, "loaded"))
 
 
 def quarantine_order_csv(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store and return every archived CSV line that cannot be loaded, with the reason."""
-    output = output or fresh_folder(spark, "validated")
+    output = output or result_folder(spark, "validated")
     lines = archived_data_lines(read_table(spark, data_dir, "order_csv_lines"))
     return write_table(rejected_lines(check_lines(lines)), f"{output}/quarantine")
 
@@ -30,7 +30,7 @@ def upsert_order_updates(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store the order export, merge the update feed into it and return the merged table."""
-    store = OrderStore(spark, output or fresh_folder(spark, "order-store"))
+    store = OrderStore(spark, output or result_folder(spark, "order-store"))
     store.create(market_orders(spark, data_dir))
     store.merge(read_table(spark, data_dir, "order_updates"))
-    return store.read().drop("received_at")
+    return store.read().drop("received_at", "merged_in")

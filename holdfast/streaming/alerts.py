@@ -3,6 +3,9 @@
 Time is cut into periods of one horizon. Two orders in the same period are always close enough, so
 a customer's first and last order per period decide all their alerts. That state is bounded by the
 calendar however many orders there are, and orders can be merged into it in any sequence.
+
+A batch revisits only its own customers and those whose silence it completes. The state is stored in
+buckets by customer, and an index by week lists the orders whose horizon has yet to end.
 """
 
 from datetime import datetime, timedelta
@@ -11,15 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from holdfast.defaults import HORIZON_DAYS
-from holdfast.functions.times import days, instant, period_number
+from holdfast.defaults import HORIZON_DAYS, STORE_BUCKETS
+from holdfast.functions.times import EPOCH, days, instant, period_number
 from holdfast.operators.orders import order_time
-from holdfast.operators.skew import broadcast_if_small
 from holdfast.plans.inputs import market_orders
-from holdfast.sources.versioned import VersionedTable
-from holdfast.sources.workspace import fresh_folder, materialize
+from holdfast.sources.tables import matching_paths
+from holdfast.sources.versioned import Buckets, VersionedTable
+from holdfast.sources.workspace import materialize, result_folder
 from holdfast.streaming.batches import replay, start
 
+_WEEK = timedelta(weeks=1)
+
 
 class ChurnAlerts:
     """A stored table of alerts that are added, closed and withdrawn as orders come in.
@@ -28,9 +33,17 @@ class ChurnAlerts:
     horizon, closes when the customer returns, and is withdrawn if a late order fills the silence.
     """
 
-    def __init__(self, spark: SparkSession, output: str, horizon_days: int = HORIZON_DAYS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        horizon_days: int = HORIZON_DAYS,
+        buckets: int = STORE_BUCKETS,
+    ) -> None:
+        by_customer = Buckets("customer_id", "customer_id", buckets)
         self._alerts = VersionedTable(spark, f"{output}/alerts", ["customer_id"])
-        self._periods = VersionedTable(spark, f"{output}/periods", ["customer_id"])
+        self._periods = VersionedTable(spark, f"{output}/periods", ["customer_id"], by_customer)
+        self._spark, self._waiting = spark, f"{output}/waiting"
         self._clock = VersionedTable(spark, f"{output}/clock")
         self._checkpoint = f"{output}/checkpoint"
         self._horizon_days = horizon_days
@@ -59,16 +72,35 @@ class ChurnAlerts:
         clock = self._clock.read(batch_id).first().clock
 
         periods = seen.where(F.col("customer_id").isNotNull())
+        self._add_to_index(periods.where(~self._is_due(clock)))
         if batch_id:
-            stored = self._periods.read(batch_id - 1)
-            falling_due = stored.where(self._is_due(clock) & ~self._is_due(earlier_clock))
-            concerned = periods.unionByName(falling_due).select("customer_id").distinct()
-            known = stored.join(broadcast_if_small(concerned), "customer_id", "left_semi")
+            concerned = periods.select("customer_id")
+            if weeks := self._weeks_passed(earlier_clock, clock):
+                waiting = self._spark.read.parquet(*weeks)
+                falling_due = waiting.where(self._is_due(clock) & ~self._is_due(earlier_clock))
+                concerned = concerned.union(falling_due.select("customer_id"))
+            known = self._periods.read_matching(concerned.distinct(), batch_id - 1)
             periods = materialize(_merged(known.unionByName(periods)))
         self._periods.upsert(batch_id, periods)
         customers = periods.select("customer_id").distinct()
         self._alerts.upsert(batch_id, self._silences(periods, clock), cleared=customers)
 
+    def _add_to_index(self, periods: DataFrame) -> None:
+        """The index only says whom to revisit, so the entries of a repeated batch do no harm."""
+        week = period_number(F.col("last"), _WEEK).alias("week")
+        entries = periods.select("customer_id", "last", week).hint("rebalance", "week")
+        entries.write.parquet(self._waiting, mode="append", partitionBy="week")
+
+    def _weeks_passed(self, earlier_clock: datetime | None, clock: datetime | None) -> list[str]:
+        """The index folders with orders whose horizon can end between the two clocks."""
+        if earlier_clock is None or clock == earlier_clock:
+            return []
+        horizon = timedelta(days=self._horizon_days)
+        ends = earlier_clock - horizon, min(clock - horizon, earlier_clock)
+        first, last = ((moment - EPOCH) // _WEEK for moment in ends)
+        weeks = ",".join(map(str, range(first, last + 1)))
+        return matching_paths(self._spark, self._waiting, f"week={{{weeks}}}")
+
     def _horizon_end(self) -> Column:
         return F.col("last") + days(self._horizon_days)
 
@@ -98,7 +130,7 @@ def _merged(periods: DataFrame) -> DataFrame:
 
 def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts, open and closed, after the orders have been read as a stream."""
-    alerts = ChurnAlerts(spark, fresh_folder(spark, "alerts"))
+    alerts = ChurnAlerts(spark, result_folder(spark, "alerts"))
     orders = market_orders(spark, data_dir).select("order_id", "customer_id", "order_date")
     alerts.start(replay(orders)).awaitTermination()
     return alerts.read()

@@ -14,7 +14,7 @@ from holdfast.operators.orders import customer_orders
 from holdfast.plans.inputs import deployed_model, market_orders
 from holdfast.schema import FEATURES
 from holdfast.sources.versioned import VersionedTable
-from holdfast.sources.workspace import fresh_folder
+from holdfast.sources.workspace import result_folder
 from holdfast.streaming.batches import replay, start_upserts
 
 LIVE_FEATURES = ("orders_count", "total_spend", "avg_order_value", "avg_rating", "preferred_device")
@@ -78,14 +78,14 @@ def start_risk_scoring(
 
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's live features after the orders have been read as a stream."""
-    output = fresh_folder(spark, "live-features")
+    output = result_folder(spark, "live-features")
     start_feature_updates(replay(market_orders(spark, data_dir)), output).awaitTermination()
     return customers_table(spark, output).read()
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's risk right after their newest order, with the orders read as a stream."""
-    output = fresh_folder(spark, "live-scores")
+    output = result_folder(spark, "live-scores")
     orders = replay(market_orders(spark, data_dir))
     start_risk_scoring(orders, deployed_model(spark, data_dir), output).awaitTermination()
     return customers_table(spark, output).read()

@@ -7,7 +7,7 @@ from holdfast.defaults import RISK_THRESHOLD
 from holdfast.operators.segments import segment_confusion
 from holdfast.plans.inputs import holdout_scores
 from holdfast.sources.versioned import VersionedTable
-from holdfast.sources.workspace import fresh_folder
+from holdfast.sources.workspace import result_folder
 from holdfast.streaming.batches import replay, start_upserts
 
 
@@ -27,6 +27,6 @@ def start_segment_monitor(
 
 def stream_segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment report after the held-out scores have been read as a stream."""
-    output = fresh_folder(spark, "segment-monitor")
+    output = result_folder(spark, "segment-monitor")
     start_segment_monitor(replay(holdout_scores(spark, data_dir)), output).awaitTermination()
     return segment_metrics_table(spark, output).read()

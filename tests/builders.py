@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from holdfast.schema import ORDER_SCHEMA, UPDATE_SCHEMA
 
 NAN = float("nan")
+MODEL_SCHEMA = (
+    "feature string, category string, "
+    "fill_value double, center double, spread double, weight double"
+)
 
 
 def at(moment: str | None) -> datetime | None:

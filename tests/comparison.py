@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -32,6 +33,20 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         assert same, f"{row} is not {expected_row}"
 
 
+def garble_other_buckets(folder: Path, customers: set[str]) -> None:
+    """Corrupt, on purpose, the rows of all partitions without these customers."""
+    files = list(folder.rglob("*.parquet"))
+    owners = {file: pq.read_table(file)["customer_id"].to_pylist() for file in files}
+    needed = {file.parent for file in files if customers.intersection(owners[file])}
+    others = [file for file in files if file.parent not in needed]
+    assert len(others) >= len(files) / 2
+    for file in others:
+        content = file.read_bytes()
+        footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        file.write_bytes(footer.rjust(len(content), b"\xff"))
+        file.with_name(f".{file.name}.crc").unlink()
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = ["" if isinstance(value, float) else repr(value) for value in row]

@@ -1,14 +1,19 @@
 """Streams give the same result however their input is batched, stopped and restarted."""
 
+import math
+import os
+import time
+
 import pandas as pd
 
+from holdfast.models.linear import LinearModel
 from holdfast.schema import ORDER_COLUMNS, ORDER_SCHEMA, UPDATE_SCHEMA
 from holdfast.streaming import customers, intake, monitoring
 from holdfast.streaming.alerts import ChurnAlerts
 from holdfast.streaming.batches import replay, start
 from tests.brute_force import parse_archive
-from tests.builders import NAN, at, order, table, update
-from tests.comparison import assert_rows
+from tests.builders import MODEL_SCHEMA, NAN, at, order, orders_table, table, update
+from tests.comparison import assert_rows, garble_other_buckets
 
 
 def deliver(spark, folder, schema, rows):
@@ -63,6 +68,28 @@ def test_a_repeated_batch_of_files_adds_no_line_twice(spark, tmp_path):
     )
 
 
+def test_a_file_dated_a_year_back_is_ingested_once(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, age_days in [("a.csv", 0), ("old.csv", 365), ("c.csv", 0)]:
+        (landing / name).write_text("Customer_ID,Total_Amount\nA,1\n")
+        os.utime(landing / name, (time.time() - 86_400 * age_days,) * 2)
+        intake.start_csv_ingest(spark, str(landing), str(tmp_path)).awaitTermination()
+    ingested = intake.ingested_files(spark, str(tmp_path)).select("file_name", "accepted")
+    assert_rows(ingested, [("a.csv", 1), ("old.csv", 1), ("c.csv", 1)])
+
+
+def test_a_restarted_scorer_counts_every_order_once(spark, tmp_path):
+    model = LinearModel(table(spark, MODEL_SCHEMA, [("total_spend", None, 0, 20, 10, math.log(3))]))
+    steps = [("2024-02-01", (0.25, 0)), ("2020-01-01", (0.5, 1)), ("2024-01-01", (0.75, 1))]
+    for placed, expected in steps:
+        stream = deliver(spark, tmp_path, ORDER_SCHEMA, [order("o", "A", placed, total_amount=10)])
+        customers.start_risk_scoring(stream, model, str(tmp_path)).awaitTermination()
+        stored = customers.customers_table(spark, str(tmp_path)).read()
+        assert_rows(stored, [("A", at("2024-02-01"), *expected)])
+        forget_last_commit(tmp_path / "checkpoint")
+
+
 def test_an_older_version_arriving_later_changes_nothing(spark, tmp_path):
     keyless = update(5, "2024-03-28", order(None, "A", None))
     first = [update(1, "2024-03-29", order("o1", "new", None)), keyless]
@@ -109,6 +136,24 @@ def test_an_alert_is_raised_closed_and_withdrawn(spark, tmp_path):
         forget_last_commit(tmp_path / "checkpoint")
 
 
+def test_a_small_batch_of_alerts_touches_only_its_own_and_the_due_customers(spark, tmp_path):
+    settled = [order(None, f"C{number}", "2023-01-01") for number in range(100)]
+    waiting = [order(None, "due", "2024-01-01"), order(None, "later", "2024-02-20")]
+    alerts = ChurnAlerts(spark, str(tmp_path))
+    alerts.apply(orders_table(spark, [*settled, *waiting, order(None, "back", "2023-01-01")]), 0)
+    garble_other_buckets(tmp_path / "periods", {"due", "back"})
+    garble_other_buckets(tmp_path / "waiting", {"due"})
+
+    alerts.apply(orders_table(spark, [order(None, "back", "2024-03-05")]), 1)
+    changes = spark.read.parquet(f"{tmp_path}/alerts/0000000001-changes")
+    assert {row.customer_id for row in changes.collect()} == {"due", "back"}
+    assert alerts.read().count() == 102
+    assert_rows(
+        alerts.read().where("customer_id NOT LIKE 'C%'").select("customer_id", "returned_at"),
+        [("due", None), ("back", at("2024-03-05"))],
+    )
+
+
 def test_a_segment_is_reported_once_it_has_ten_outcomes(spark, tmp_path):
     schema = "model_name string, churn int, score double, device_type string, city string"
     steps = [
