@@ -1,29 +1,73 @@
-"""The command line: ``python -m holdfast train ...`` and ``python -m holdfast score ...``."""
+"""The command line: ``python -m holdfast train``, ``campaign`` and ``score``."""
 
 import argparse
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from holdfast.defaults import HORIZON_DAYS, SEED
+from holdfast.defaults import FOREST_ROWS, HORIZON_DAYS, SEED
 from holdfast.models.candidates import SavedModel, read_candidates
-from holdfast.operators.features import current_features
-from holdfast.plans.retention import run_retention
+from holdfast.models.recipe import ENCODINGS, Recipe
+from holdfast.operators.gaps import RHYTHM_FEATURES
+from holdfast.operators.labels import ANCHORS
+from holdfast.operators.preprocessing import SCALINGS
+from holdfast.plans.retention import customers_to_score, run_campaign, run_retention
+from holdfast.schema import FEATURES
 from holdfast.session import start_session
 from holdfast.sources.tables import write_table
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Go from order CSV files to a tuned model and its reports. Run it again to resume."""
-    grid = options.grid and read_candidates(spark.read.parquet(options.grid))
-    run_retention(spark, options.csv_folder, options.output, options.horizon, grid, options.seed)
+    run_retention(spark, options.csv_folder, options.output, **_run_settings(spark, options))
     spark.read.parquet(f"{options.output}/reports/summary").show(vertical=True)
 
 
+def campaign(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Train as above, and then list the active customers at risk, with the reasons."""
+    run_campaign(spark, options.csv_folder, options.output, **_run_settings(spark, options))
+    spark.read.parquet(f"{options.output}/campaign_list").orderBy("campaign_rank").show()
+
+
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score and flag every customer of an order table with a trained model."""
-    customers = current_features(spark.read.parquet(options.orders))
-    write_table(SavedModel(spark, options.model).predict(customers), f"{options.output}/scores")
+    saved = SavedModel(spark, options.model)
+    customers = customers_to_score(spark.read.parquet(options.orders), saved.description()[1])
+    write_table(saved.predict(customers, options.threshold), f"{options.output}/scores")
+
+
+def _run_settings(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
+    recipe = Recipe(
+        features=tuple(dict.fromkeys([*options.features, *options.add_features])),
+        scaling=options.scaling,
+        encoding=options.encoding,
+        forest_rows=options.forest_rows or None,
+        seed=options.seed,
+    )
+    return {
+        "horizon_days": options.horizon,
+        "grid": options.grid and read_candidates(spark.read.parquet(options.grid)),
+        "threshold": options.threshold,
+        "recipe": recipe,
+        "anchor": options.anchor,
+    }
+
+
+def _add_run_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    names = {"nargs": "+", "choices": [*FEATURES, *RHYTHM_FEATURES], "metavar": "FEATURE"}
+    add("csv_folder", help="folder of headered order CSV files")
+    add("output", help="folder for the tables, the model and the reports")
+    add("--horizon", type=int, default=HORIZON_DAYS, help="days until churn")
+    add("--anchor", choices=ANCHORS, default="last_order", help="where the horizon starts")
+    add("--threshold", type=float, help="score from which to flag; the best-F1 one by default")
+    add("--grid", help="Parquet table of candidates; the full grid by default")
+    add("--features", **names, default=FEATURES, help="the inputs; the snapshot's 19 by default")
+    add("--add-features", **names, default=(), help="more inputs, such as avg_gap_days")
+    add("--scaling", choices=SCALINGS, default="standard")
+    add("--encoding", choices=ENCODINGS, default="one_hot")
+    add("--forest-rows", type=int, default=FOREST_ROWS, help="customers per forest; 0 for all")
+    add("--seed", type=int, default=SEED)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,18 +75,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer churn models on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    training = commands.add_parser("train", help=train.__doc__)
-    training.add_argument("csv_folder", help="folder of headered order CSV files")
-    training.add_argument("output", help="folder for the tables, the model and the reports")
-    training.add_argument("--horizon", type=int, default=HORIZON_DAYS, help="days until churn")
-    training.add_argument("--grid", help="Parquet table of candidates; the full grid by default")
-    training.add_argument("--seed", type=int, default=SEED)
-    training.set_defaults(command=train)
+    for command in (train, campaign):
+        running = commands.add_parser(command.__name__, help=command.__doc__)
+        _add_run_options(running)
+        running.set_defaults(command=command)
 
     scoring = commands.add_parser("score", help=score.__doc__)
     scoring.add_argument("model", help="the model folder of a training run")
     scoring.add_argument("orders", help="Parquet table of orders")
     scoring.add_argument("output", help="folder for the scores table")
+    scoring.add_argument("--threshold", type=float, help="instead of the model's own")
     scoring.set_defaults(command=score)
 
     options = parser.parse_args(arguments)

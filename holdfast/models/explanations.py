@@ -1,66 +1,41 @@
-"""Why a linear model scores customers as it does.
+"""Why a model scores customers as it does, from its features' ``contributions``."""
 
-A feature's *contribution* is its effect on a customer's log-odds minus its mean effect on all the
-customers. For a linear model that is the Shapley value.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.defaults import RISK_THRESHOLD
 from holdfast.functions.numbers import comparable
-from holdfast.functions.sql_text import array_of, text_literal
-from holdfast.models.linear import INTERCEPT, LinearModel
+from holdfast.models.candidates import Model
 from holdfast.operators.ordering import with_rank
-from holdfast.operators.parameters import with_parameters
-from holdfast.schema import FEATURES
-from holdfast.sources.tables import collect_settings
-from holdfast.sources.workspace import materialize
-
-
-def contributions(model: LinearModel, customers: DataFrame) -> DataFrame:
-    """Each customer's ``score`` and ``contributions``, one for every feature of the model."""
-    named = model.terms.where(F.col("feature") != INTERCEPT).select("feature").distinct()
-    features = [row.feature for row in collect_settings(named, "features in the model")]
-    scored = model.score_with_effects(customers).select("customer_id", "score", "effects")
-    scored = materialize(scored)
-    averages = array_of(f"avg(effects[{at}])" for at in range(len(FEATURES)))
-    means = scored.selectExpr(f"{averages} AS means")
-
-    # A feature that customers do not have affects them all alike.
-    centred = {name: f"effects[{at}] - means[{at}]" for at, name in enumerate(FEATURES)}
-    entries = array_of(
-        f"struct({text_literal(name)}, {centred.get(name, '0D')})" for name in features
-    )
-    typed = f"CAST({entries} AS array<struct<feature: string, contribution: double>>)"
-    return with_parameters(scored, means, []).selectExpr(
-        "customer_id", "score", f"{typed} AS contributions"
-    )
 
 
-def top_reasons(model: LinearModel, customers: DataFrame, reasons: int = 3) -> DataFrame:
-    """The features that raise each customer's risk most, ranked from 1."""
+def largest_contributions(count: int) -> Column:
+    """The highest of a customer's ``contributions``, highest first and by name on a tie."""
     largest_first = F.sort_array(
         F.transform(
             "contributions",
             lambda entry: F.struct(-comparable(entry["contribution"]), entry.alias("entry")),
         )
     )
-    ranked = F.posexplode(F.slice(largest_first["entry"], 1, reasons)).alias("place", "entry")
+    return F.slice(largest_first["entry"], 1, count)
+
+
+def top_reasons(model: Model, customers: DataFrame, reasons: int = 3) -> DataFrame:
+    """The features that raise each customer's risk most, ranked from 1."""
     return (
-        contributions(model, customers)
-        .select("customer_id", ranked)
+        model.contributions(customers)
+        .select("customer_id", F.posexplode(largest_contributions(reasons)).alias("place", "entry"))
         .select("customer_id", (F.col("place") + 1).alias("reason_rank"), "entry.*")
     )
 
 
 def rank_features(
-    model: LinearModel, customers: DataFrame, threshold: float = RISK_THRESHOLD
+    model: Model, customers: DataFrame, threshold: float = RISK_THRESHOLD
 ) -> DataFrame:
     """Features by their mean absolute contribution, with their mean among flagged customers."""
     contribution = F.col("contribution")
     features = (
-        contributions(model, customers)
+        model.contributions(customers)
         .select("score", F.inline("contributions"))
         .groupBy("feature")
         .agg(

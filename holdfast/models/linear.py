@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import probability
-from holdfast.functions.sql_text import array_of, quoted, text_array
+from holdfast.functions.sql_text import array_of, quoted, text_array, text_literal
+from holdfast.models.recipe import Recipe
 from holdfast.operators.parameters import with_category_values, with_parameters
-from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, require_columns
-from holdfast.sources.tables import write_table
+from holdfast.operators.preprocessing import split_roles
+from holdfast.schema import require_columns
+from holdfast.sources.tables import collect_settings, write_table
+from holdfast.sources.workspace import materialize
 
 INTERCEPT = "intercept"
 TERM_COLUMNS = ("feature", "category", "fill_value", "center", "spread", "weight")
@@ -20,12 +23,13 @@ class LinearModel:
     """A model with its preprocessing: each term adds ``weight * (x - center) / spread``.
 
     ``x`` is 1 for the intercept, the value of a numeric feature, or the 0/1 indicator of the
-    term's category. It is ``fill_value`` if the feature is missing or not a customer feature. A
+    term's category. It is ``fill_value`` if the feature is missing or not in the recipe. A
     spread of 0 counts as 1. With ``by``, the table holds one model per group.
     """
 
     terms: DataFrame
     by: tuple[str, ...] = ()
+    recipe: Recipe = Recipe()
 
     def __post_init__(self) -> None:
         require_columns(self.terms, [*self.by, *TERM_COLUMNS], "the model")
@@ -35,24 +39,27 @@ class LinearModel:
         write_table(self.terms, f"{path}/terms")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> "LinearModel":
+    def load(
+        cls, spark: SparkSession, path: str, by: tuple[str, ...] = (), recipe: Recipe = Recipe()
+    ) -> "LinearModel":
         """Read what ``save`` stored."""
-        return cls(spark.read.parquet(f"{path}/terms"), by)
+        return cls(spark.read.parquet(f"{path}/terms"), by, recipe)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add ``log_odds`` and ``score``, the churn probability. The customers can be a stream."""
         return self.score_with_effects(customers).drop("effects")
 
     def score_with_effects(self, customers: DataFrame) -> DataFrame:
-        """Like ``score``, and ``effects`` holds what each of ``FEATURES`` adds to the log-odds."""
-        terms = self._expanded_terms()
+        """Like ``score``, and ``effects`` holds what each feature adds to the log-odds."""
+        terms, features = self._expanded_terms(), self.recipe.features
+        _, categorical = split_roles(features, self.recipe.categorical)
         slopes = terms.groupBy(*self.by, "feature", "category").agg(F.sum("slope").alias("slope"))
-        ready = with_category_values(customers, slopes, self.by, CATEGORICAL_FEATURES, "slope")
+        ready = with_category_values(customers, slopes, self.by, categorical, "slope")
         inputs = array_of(
-            f"nvl2({name}, coalesce(_slope_{name}, 0), NULL)"
-            if name in CATEGORICAL_FEATURES
-            else f"nanvl(double({name}), NULL)"
-            for name in FEATURES
+            f"nvl2({quoted(name)}, coalesce({quoted(f'_slope_{name}')}, 0), NULL)"
+            if name in categorical
+            else f"nanvl(double({quoted(name)}), NULL)"
+            for name in features
         )
         effect = "(x, line) -> coalesce(line.at_zero + line.slope * x, line.if_missing, 0)"
         log_odds = "aggregate(effects, coalesce(_constant, 0), (total, effect) -> total + effect)"
@@ -63,6 +70,26 @@ class LinearModel:
             .withColumn("score", probability(F.col("log_odds")))
         )
 
+    def contributions(self, customers: DataFrame) -> DataFrame:
+        """Like ``score``, and ``contributions`` has the Shapley value of each feature with terms.
+
+        That is its effect on the customer's log-odds minus its mean effect on all these customers.
+        """
+        named = self.terms.where(F.col("feature") != INTERCEPT).select("feature").distinct()
+        features = [row.feature for row in collect_settings(named, "features in the model")]
+        scored, places = materialize(self.score_with_effects(customers)), self.recipe.features
+        averages = array_of(f"avg(effects[{at}])" for at in range(len(places)))
+        means = scored.selectExpr(f"{averages} AS _means")
+
+        # A feature that customers do not have affects them all alike.
+        centred = {name: f"effects[{at}] - _means[{at}]" for at, name in enumerate(places)}
+        entries = array_of(
+            f"struct({text_literal(name)}, {centred.get(name, '0D')})" for name in features
+        )
+        typed = F.expr(f"CAST({entries} AS array<struct<feature: string, contribution: double>>)")
+        explained = with_parameters(scored, means, []).withColumn("contributions", typed)
+        return explained.drop("effects", "_means")
+
     def coefficients(self) -> DataFrame:
         """Each term's coefficient and odds ratio, per spread for numeric features."""
         return self.terms.select(
@@ -75,7 +102,7 @@ class LinearModel:
 
     def _expanded_terms(self) -> DataFrame:
         """Each term multiplied out. Those of unknown features are constant, like the intercept."""
-        is_known = f"array_contains({text_array(FEATURES)}, feature)"
+        is_known = f"array_contains({text_array(self.recipe.features)}, feature)"
         return self.terms.selectExpr(
             *self.by,
             f"if({is_known}, feature, '{INTERCEPT}') AS feature",
@@ -90,8 +117,9 @@ class LinearModel:
 
         The input of a categorical feature is the slope of the customer's own category.
         """
+        is_categorical = f"array_contains({text_array(self.recipe.categorical)}, feature)"
         line = f"""struct(
-            if(array_contains({text_array(CATEGORICAL_FEATURES)}, feature), 1, sum(slope)) AS slope,
+            if({is_categorical}, 1, sum(slope)) AS slope,
             sum(at_zero) AS at_zero,
             sum(if_missing) AS if_missing
         )"""
@@ -102,7 +130,7 @@ class LinearModel:
             .agg(F.expr("map_from_entries(collect_list(struct(feature, line))) AS lines"))
             .selectExpr(
                 *self.by,
-                f"transform({text_array(FEATURES)}, name -> lines[name]) AS _lines",
+                f"transform({text_array(self.recipe.features)}, name -> lines[name]) AS _lines",
                 f"lines['{INTERCEPT}'].if_missing AS _constant",
             )
         )

@@ -16,6 +16,7 @@ from holdfast.models.objectives import (
     minimise_log_loss,
     minimise_log_losses,
 )
+from holdfast.models.recipe import Recipe
 from holdfast.operators.ordering import with_running_totals
 from holdfast.operators.preprocessing import Preprocessor
 from holdfast.operators.sampling import with_class_weights
@@ -27,39 +28,83 @@ from holdfast.sources.workspace import materialize, measure
 MAX_SEPARATE_MODELS = 64
 JOINT_COEFFICIENTS = 2**20
 
+NOTHING = "none"
 
-def fit_logistic(train: DataFrame, c_value: float = 1.0) -> LinearModel:
+
+def fit_logistic(train: DataFrame, c_value: float = 1.0, recipe: Recipe = Recipe()) -> LinearModel:
     """A logistic regression with preprocessing and class weights learned from the same rows."""
-    return _fit(train, minimise_log_loss, c_value)
+    return _fit(train, minimise_log_loss, c_value, recipe)
 
 
-def fit_linear_svm(train: DataFrame, c_value: float = 1.0) -> LinearModel:
+def fit_linear_svm(
+    train: DataFrame, c_value: float = 1.0, recipe: Recipe = Recipe()
+) -> LinearModel:
     """A linear support vector machine. Its ``log_odds`` is the margin; ``score`` means nothing."""
-    return _fit(train, minimise_hinge_loss, c_value)
+    return _fit(train, minimise_hinge_loss, c_value, recipe)
 
 
-def _fit(train: DataFrame, minimise: Callable[..., np.ndarray], c_value: float) -> LinearModel:
+def _fit(
+    train: DataFrame, minimise: Callable[..., np.ndarray], c_value: float, recipe: Recipe
+) -> LinearModel:
     train = materialize(train)
     rows = count_training_rows(train)
-    preprocessor = Preprocessor.fit(train)
+    preprocessor = recipe.fit_preprocessor(train)
     encoded = preprocessor.encode(with_class_weights(train), ["customer_id", "churn", "weight"])
     width = measure(preprocessor.terms).rows
     weights = minimise(in_fixed_layout(encoded, rows), rows, width, c_value)
-    return as_linear_model(preprocessor, weights[:-1], float(weights[-1]))
+    return as_linear_model(preprocessor, weights[:-1], float(weights[-1]), recipe)
 
 
 def as_linear_model(
-    preprocessor: Preprocessor, coefficients: np.ndarray, intercept: float
+    preprocessor: Preprocessor,
+    coefficients: np.ndarray,
+    intercept: float,
+    recipe: Recipe = Recipe(),
 ) -> LinearModel:
     """Join coefficients fitted on encoded rows to the terms that encoded them."""
     spark = preprocessor.terms.sparkSession
     weighted = preprocessor.numbered_terms.join(_weights(spark, coefficients), "position")
     constant = spark.range(1).select(*_intercept_term(), F.lit(intercept).alias("weight"))
-    return LinearModel(materialize(weighted.select(*TERM_COLUMNS).unionByName(constant)))
+    terms = materialize(weighted.select(*TERM_COLUMNS).unionByName(constant))
+    return LinearModel(terms, recipe=recipe)
+
+
+def fit_logistic_without_each(train: DataFrame, recipe: Recipe = Recipe()) -> LinearModel:
+    """What ``fit_logistic`` gives with each feature ``left_out``, and with ``NOTHING`` left out.
+
+    The rows are preprocessed once. A feature's inputs are then blanked, and the penalty takes their
+    coefficients to zero.
+    """
+    spark, train = train.sparkSession, materialize(train)
+    rows = count_training_rows(train)
+    preprocessor = recipe.fit_preprocessor(train)
+    encoded = preprocessor.encode(with_class_weights(train), ["customer_id", "churn", "weight"])
+    examples, width = materialize(in_fixed_layout(encoded, rows)), measure(preprocessor.terms).rows
+
+    def solve(left_out: str) -> DataFrame:
+        def blanked(column: str, features: Sequence[str], blank: str) -> Column:
+            place = features.index(left_out) if left_out in features else -1
+            return F.expr(f"transform({column}, (x, at) -> if(at = {place}, {blank}, x))")
+
+        inputs = {
+            "numbers": blanked("numbers", preprocessor.numeric, "0 * x"),
+            "categories": blanked("categories", preprocessor.categorical, "NULL"),
+        }
+        found = minimise_log_loss(examples.withColumns(inputs), rows, width, c_value=1.0)
+        return _weights(spark, found, left_out=left_out)
+
+    solved = concurrently(spark, [partial(solve, name) for name in (NOTHING, *recipe.features)])
+    intercept = spark.range(1).select(*_intercept_term(), F.lit(width).alias("position"))
+    terms = preprocessor.numbered_terms.select(*intercept.columns).unionByName(intercept)
+    weighted = terms.join(reduce(DataFrame.unionByName, solved), "position")
+    return LinearModel(materialize(weighted.drop("position")), ("left_out",), recipe)
 
 
 def fit_logistic_per_group(
-    train: DataFrame, by: Sequence[str], c_values: Sequence[float] = (1.0,)
+    train: DataFrame,
+    by: Sequence[str],
+    c_values: Sequence[float] = (1.0,),
+    recipe: Recipe = Recipe(),
 ) -> LinearModel:
     """What ``fit_logistic`` gives for every group and ``c_value``, as one table of models.
 
@@ -71,7 +116,7 @@ def fit_logistic_per_group(
     count_training_rows(train)
     keys = [*by, "c_value"]
     each_c = F.explode(F.lit(sorted(set(map(float, c_values))))).alias("c_value")
-    preprocessor = Preprocessor.fit(train, by=by)
+    preprocessor = recipe.fit_preprocessor(train, by)
     widths = preprocessor.terms.groupBy(*by).agg(F.count("*").alias("terms"))
     sizes = train.groupBy(*by).agg(F.count("*").alias("rows")).join(widths, list(by))
     layout = materialize(_lay_out(materialize(sizes.select("*", each_c)), by))
@@ -108,7 +153,7 @@ def fit_logistic_per_group(
         .join(reduce(DataFrame.unionByName, solved), ["c_value", "fit", "position"])
         .withColumn("weight", F.col("weight") * rescaling)
     )
-    return LinearModel(materialize(terms.select(*keys, *TERM_COLUMNS)), tuple(keys))
+    return LinearModel(materialize(terms.select(*keys, *TERM_COLUMNS)), tuple(keys), recipe)
 
 
 def _lay_out(models: DataFrame, by: Sequence[str]) -> DataFrame:

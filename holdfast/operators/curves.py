@@ -121,10 +121,30 @@ def best_f1_summary(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         average_precision().alias("pr_auc"),
         F.max_by(point, merit).alias("point"),
     )
-    accuracy = ratio(F.col("tp") + F.col("tn"), F.col("support"))
-    return best.select(*by, "support", "pr_auc", "point.*").select(
-        "*", *precision_recall_f1(), accuracy.alias("accuracy")
+    return _with_rates(best.select(*by, "support", "pr_auc", "point.*"))
+
+
+def summary_at(counts: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
+    """Like ``best_f1_summary``, for a threshold that the business has chosen."""
+    is_flagged = F.col("threshold") >= threshold
+    cells = {
+        "tp": ("churners", is_flagged),
+        "fp": ("others", is_flagged),
+        "fn": ("churners", ~is_flagged),
+        "tn": ("others", ~is_flagged),
+    }
+    summary = counts.groupBy(*by).agg(
+        F.max(_support()).alias("support"),
+        average_precision().alias("pr_auc"),
+        F.lit(float(threshold)).alias("threshold"),
+        *[F.sum(F.col(who) * side.cast("int")).alias(name) for name, (who, side) in cells.items()],
     )
+    return _with_rates(summary)
+
+
+def _with_rates(summary: DataFrame) -> DataFrame:
+    accuracy = ratio(F.col("tp") + F.col("tn"), F.col("support"))
+    return summary.select("*", *precision_recall_f1(), accuracy.alias("accuracy"))
 
 
 def threshold_for_precision(counts: DataFrame, by: Sequence[str], target: float) -> DataFrame:

@@ -25,7 +25,7 @@ from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, require_columns
 from holdfast.sources.tables import write_table
 from holdfast.sources.workspace import materialize
 
-SCALINGS = ("standard", "min_max")
+SCALINGS = ("standard", "min_max", "none")
 
 # Values this close, relative to their size, differ only by rounding and count as constant.
 _ROUNDING_NOISE = 1e-14
@@ -57,8 +57,7 @@ class Preprocessor:
         require_columns(train, [*by, *features], "the training rows")
         if scaling not in SCALINGS:
             raise ValueError(f"The scaling must be one of {', '.join(SCALINGS)}, not {scaling!r}")
-        numbers = tuple(name for name in features if name not in categorical)
-        texts = tuple(name for name in features if name in categorical)
+        numbers, texts = split_roles(features, categorical)
         in_order = text_array([*numbers, *texts])
         terms = (
             _numeric_terms(train, by, numbers, scaling)
@@ -157,6 +156,14 @@ class Preprocessor:
         return with_expressions(with_parameters(rows, parameters, self.by), categories)
 
 
+def split_roles(
+    features: Sequence[str], categorical: Sequence[str]
+) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """The numeric and the categorical features, each in their given order."""
+    numbers = tuple(name for name in features if name not in categorical)
+    return numbers, tuple(name for name in features if name in categorical)
+
+
 def _term(feature: str) -> str:
     return f"_learned[{text_literal(feature)}]"
 
@@ -188,14 +195,16 @@ def _numeric_terms(
     medians = exact_quantiles(values, keys, "value", {"fill_value": 0.5})
 
     present, low, high = F.col("present"), F.col("low"), F.col("high")
-    if scaling == "min_max":
+    is_constant = high - low <= _ROUNDING_NOISE * F.abs(high)
+    if scaling == "none":
+        center, spread, is_constant = F.lit(0.0), F.lit(1.0), F.lit(False)
+    elif scaling == "min_max":
         center, spread = low, high - low
     else:
         # The moments after imputation follow from those before it, which saves a pass.
         shift = F.col("fill_value") - F.col("mean")
         center = F.col("mean") + (1 - present) * shift
         spread = F.sqrt(present * (F.col("variance") + (1 - present) * shift * shift))
-    is_constant = high - low <= _ROUNDING_NOISE * F.abs(high)
     return moments.join(medians, keys).select(
         *keys,
         F.lit(None).cast("string").alias("category"),

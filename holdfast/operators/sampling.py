@@ -11,7 +11,7 @@ from holdfast.defaults import FOLDS, SEED, TEST_SHARE
 from holdfast.operators.labels import class_sizes
 from holdfast.operators.ordering import with_rank
 from holdfast.operators.parameters import with_parameters
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, measure
 
 
 def with_split(
@@ -41,10 +41,25 @@ def with_split(
     return ranked.withColumns(assignment).select(*customers.columns, *assignment)
 
 
+def stratified_sample(customers: DataFrame, max_rows: int | None, seed: int = SEED) -> DataFrame:
+    """A seeded draw of at most that many customers, or all for None, that keeps class shares."""
+    customers = materialize(customers)
+    if max_rows is None or measure(customers).rows <= max_rows:
+        return customers
+    quotas = _shared_out({0: 0, 1: 0} | class_sizes(customers), max_rows)
+    shuffled = [F.xxhash64("customer_id", F.lit(seed)), F.col("customer_id")]
+    ranked = with_rank(customers, ["churn"], shuffled, "_place")
+    drawn = ranked.where(F.col("_place") <= _per_class(quotas))
+    return materialize(drawn.drop("_place", "all__place"))
+
+
 def holdout_quotas(sizes: Mapping[int, int], test_share: float) -> dict[int, int]:
     """Share the test places, rounded up in total, among the classes by largest remainder."""
+    return _shared_out(sizes, math.ceil(sum(sizes.values()) * Fraction(str(test_share))))
+
+
+def _shared_out(sizes: Mapping[int, int], places: int) -> dict[int, int]:
     total = sum(sizes.values())
-    places = math.ceil(total * Fraction(str(test_share)))
     shares = {label: Fraction(places * size, total or 1) for label, size in sizes.items()}
     quotas = {label: math.floor(share) for label, share in shares.items()}
     by_remainder = sorted(sizes, key=lambda label: (quotas[label] - shares[label], label))

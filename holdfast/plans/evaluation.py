@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.defaults import RISK_THRESHOLD
+from holdfast.models.calibration import Calibration
 from holdfast.operators import curves
 from holdfast.operators.binned_quality import estimate_quality
 from holdfast.plans.inputs import holdout_scores
 from holdfast.plans.reports import write_quality_reports
-from holdfast.sources.workspace import fresh_folder
+from holdfast.sources.workspace import result_folder
 
 MODEL = ("model_name",)
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write all quality reports and return each model's summary at its best-F1 threshold."""
-    output = output or fresh_folder(spark, "evaluation")
+    output = output or result_folder(spark, "evaluation")
     return write_quality_reports(holdout_scores(spark, data_dir), MODEL, output)
 
 
@@ -69,3 +70,12 @@ def approx_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_counts(holdout_scores(spark, data_dir), MODEL)
+
+
+def calibrate_scores(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Save each model's isotonic calibration, and apply it as read back to every distinct score."""
+    path, by = f"{output or result_folder(spark, 'calibrated')}/calibration", ["model_name"]
+    scores = holdout_scores(spark, data_dir)
+    Calibration.fit(scores, by).save(path)
+    usable = scores.select(*by, "customer_id", "score").dropna(subset="score").distinct()
+    return Calibration.load(spark, path, by).apply(usable)

@@ -10,7 +10,7 @@ from holdfast.plans.evaluation import MODEL
 from holdfast.plans.inputs import holdout_scores
 from holdfast.plans.reports import segment_reports, write_reports
 from holdfast.schema import SEGMENT_DIMENSIONS
-from holdfast.sources.workspace import fresh_folder, materialize
+from holdfast.sources.workspace import materialize, result_folder
 
 MIN_BOOTSTRAP_SUPPORT = 100
 
@@ -19,7 +19,7 @@ def subgroup_report(spark: SparkSession, data_dir: str, *, output: str | None =
     """Write and return each segment's quality at its model's one best-F1 threshold."""
     scores = holdout_scores(spark, data_dir)
     quality = materialize(_quality(scores, *SEGMENT_DIMENSIONS))
-    output = output or fresh_folder(spark, "subgroups")
+    output = output or result_folder(spark, "subgroups")
     write_reports(segment_reports(scores, quality, MODEL), output)
     return quality.drop("segments")
 

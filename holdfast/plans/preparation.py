@@ -14,7 +14,7 @@ from holdfast.operators.sampling import with_class_weights, with_split
 from holdfast.operators.target_encoding import encode_by_churn_rate
 from holdfast.plans.inputs import labelled_customers, training_and_current
 from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from holdfast.sources.workspace import fresh_folder, materialize
+from holdfast.sources.workspace import materialize, result_folder
 
 
 def stratified_split(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:
@@ -37,7 +37,7 @@ def preprocess_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Learn and save all preprocessing, then apply it: one row per customer and feature."""
-    output = output or fresh_folder(spark, "preprocessing")
+    output = output or result_folder(spark, "preprocessing")
     train, current = training_and_current(spark, data_dir, FEATURES)
     Preprocessor.fit(train).save(output)
     return Preprocessor.load(spark, output).long_inputs(current, ["customer_id"])

@@ -10,6 +10,7 @@ from holdfast.operators.curves import (
     best_f1_summary,
     per_class_report,
     precision_recall_points,
+    summary_at,
     threshold_counts,
 )
 from holdfast.operators.segments import extreme_segments, segment_quality, segment_sizes
@@ -19,10 +20,16 @@ from holdfast.sources.tables import write_csv, write_table
 from holdfast.sources.workspace import materialize
 
 
-def write_quality_reports(scores: DataFrame, by: Sequence[str], folder: str) -> DataFrame:
-    """Replace all reports in the folder, the summary last, and return that as read back."""
+def write_quality_reports(
+    scores: DataFrame, by: Sequence[str], folder: str, threshold: float | None = None
+) -> DataFrame:
+    """Replace all reports in the folder, the summary last, and return that as read back.
+
+    They rate the flags at the threshold, or by default at each group's best-F1 one.
+    """
     counts = materialize(threshold_counts(scores, by))
-    summary = materialize(best_f1_summary(counts, by))
+    summarise = best_f1_summary if threshold is None else partial(summary_at, threshold=threshold)
+    summary = materialize(summarise(counts, by))
     quality = materialize(segment_quality(scores, summary, by))
     reports = {
         "pr_curve": precision_recall_points(counts, by),

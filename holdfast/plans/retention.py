@@ -1,33 +1,51 @@
-"""The whole run: from order CSV files to a tuned model, its threshold and all quality reports."""
+"""The whole run: from order CSV files to a tuned model, its reports and a campaign list."""
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.defaults import HORIZON_DAYS, SEED
+from holdfast.defaults import HORIZON_DAYS, RISK_THRESHOLD
 from holdfast.functions.quality import prediction
 from holdfast.models.candidates import Candidate, SavedModel, default_grid, read_candidates
+from holdfast.models.explanations import largest_contributions
+from holdfast.models.recipe import Recipe
 from holdfast.models.tuning import family_winners, refit, search, winning_candidates
-from holdfast.operators.features import build_snapshot
+from holdfast.operators.campaigns import active_customers
+from holdfast.operators.curves import best_f1_summary, threshold_counts
+from holdfast.operators.features import build_snapshot, current_features
+from holdfast.operators.gaps import RHYTHM_FEATURES, with_purchase_rhythm
 from holdfast.operators.labels import class_shares
+from holdfast.operators.ordering import with_rank
+from holdfast.operators.orders import latest_cutoff, latest_order_date
 from holdfast.operators.sampling import holdout_rows, train_rows, with_split
 from holdfast.plans.reports import write_quality_reports
 from holdfast.sources.line_archive import restore_files
 from holdfast.sources.order_csv import load_orders
-from holdfast.sources.tables import is_finished, read_table, write_once
-from holdfast.sources.workspace import fresh_folder
+from holdfast.sources.tables import is_finished, read_table, write_once, write_table
+from holdfast.sources.workspace import fresh_folder, result_folder
+
+REASONS = 3
+
+# Scores are ranked without their last bits, which vary with the order of summation.
+_SCORE_DECIMALS = 12
 
 
 def retention_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """``run_retention`` on the archived CSV files, with the candidate table as the grid."""
-    archive = read_table(spark, data_dir, "order_csv_lines")
-    csv_folder = restore_files(archive, fresh_folder(spark, "exports"))
-    grid = read_candidates(read_table(spark, data_dir, "model_candidates"))
-    return run_retention(spark, csv_folder, fresh_folder(spark, "retention"), grid=grid)
+    csv_folder, grid = _archived_inputs(spark, data_dir)
+    return run_retention(spark, csv_folder, result_folder(spark, "retention"), grid=grid)
+
+
+def retention_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``run_campaign`` on the same files and grid, at the business threshold."""
+    csv_folder, grid = _archived_inputs(spark, data_dir)
+    output = result_folder(spark, "campaign-run")
+    return run_campaign(spark, csv_folder, output, grid=grid, threshold=RISK_THRESHOLD)
 
 
 def run_retention(
@@ -36,13 +54,18 @@ def run_retention(
     output: str,
     horizon_days: int = HORIZON_DAYS,
     grid: Sequence[Candidate] | None = None,
-    seed: int = SEED,
+    threshold: float | None = None,
+    recipe: Recipe = Recipe(),
+    anchor: str = "last_order",
 ) -> DataFrame:
     """Load, label, split, tune, refit, score and report; return every customer's result.
 
     Each stage stores its result under ``output`` and is skipped if that is complete, so running
-    again after a stop goes on from the first unfinished stage. The threshold is chosen on the test
-    customers, which makes the reported F1, but not the average precision, somewhat optimistic.
+    again after a stop goes on from the first unfinished stage. Running again with another threshold
+    only rewrites the reports. Without one, the threshold with the best F1 on the test customers is
+    taken, which makes the reported F1, but not the average precision, somewhat optimistic.
+
+    The recipe can name any of the snapshot's features and of ``RHYTHM_FEATURES``.
     """
     grid = grid or default_grid()
     _claim_output(
@@ -50,26 +73,30 @@ def run_retention(
         output,
         csv_folder=csv_folder,
         horizon_days=horizon_days,
+        anchor=anchor,
         grid=[asdict(candidate) for candidate in grid],
-        seed=seed,
+        recipe=asdict(recipe),
     )
     if not is_finished(spark, f"{output}/orders"):
         load_orders(spark, csv_folder, output)
 
     def split_snapshot() -> DataFrame:
-        snapshot = build_snapshot(spark.read.parquet(f"{output}/orders"), horizon_days)
-        return with_split(snapshot, seed=seed)
+        orders = spark.read.parquet(f"{output}/orders")
+        cutoff = latest_cutoff(orders, horizon_days)
+        snapshot = build_snapshot(orders, horizon_days, cutoff=cutoff, anchor=anchor)
+        return with_split(_widened(snapshot, orders, cutoff, recipe), seed=recipe.seed)
 
     customers = write_once(spark, f"{output}/customers", split_snapshot)
     write_once(spark, f"{output}/class_distribution", lambda: class_shares(customers))
 
     train = train_rows(customers)
-    tune = partial(search, train, grid, seed=seed, progress=f"{output}/fold_scores")
+    tune = partial(search, train, grid, recipe=recipe, progress=f"{output}/fold_scores")
     board = write_once(spark, f"{output}/leaderboard", tune)
     (chosen,) = winning_candidates(family_winners(board).where("selected"))
     saved = SavedModel(spark, f"{output}/model")
     if not saved.exists():
-        refit(train, chosen, saved.path, seed)
+        refit(train, chosen, saved.path, recipe)
+    write_once(spark, f"{output}/explanation", saved.explanation)
 
     def score_everyone() -> DataFrame:
         device = F.col("preferred_device").alias("device_type")
@@ -77,24 +104,96 @@ def run_retention(
         return scored.select("customer_id", "churn", "split", "score", device, "city")
 
     scores = write_once(spark, f"{output}/scores", score_everyone)
-    if not is_finished(spark, f"{output}/reports/summary"):
-        write_quality_reports(holdout_rows(scores), [], f"{output}/reports")
-    summary = spark.read.parquet(f"{output}/reports/summary").first()
-    if not saved.has_threshold():
-        saved.write_threshold(summary.threshold)
+    best = best_f1_summary(threshold_counts(holdout_rows(scores), []), []).first()
+    threshold = best.threshold if threshold is None else float(threshold)
+    # The threshold is stored before the reports and the summary after them, so both must agree.
+    if is_new := not saved.has_threshold() or saved.threshold() != threshold:
+        saved.write_threshold(threshold)
+    if is_new or _reported_threshold(spark, f"{output}/reports/summary") != threshold:
+        write_quality_reports(holdout_rows(scores), [], f"{output}/reports", threshold)
 
     return scores.select(
         "customer_id",
         "churn",
         "split",
         "score",
-        prediction(summary.threshold).alias("prediction"),
+        prediction(threshold).alias("prediction"),
         F.lit(chosen.model_family).alias("model_family"),
-        F.lit(summary.threshold).alias("threshold"),
-        F.lit(summary.pr_auc).alias("test_ap"),
+        F.lit(threshold).alias("threshold"),
+        F.lit(best.pr_auc).alias("test_ap"),
     )
 
 
+def run_campaign(
+    spark: SparkSession,
+    csv_folder: str,
+    output: str,
+    horizon_days: int = HORIZON_DAYS,
+    grid: Sequence[Candidate] | None = None,
+    threshold: float | None = None,
+    recipe: Recipe = Recipe(),
+    anchor: str = "last_order",
+) -> DataFrame:
+    """``run_retention``, and then every active customer scored, ranked and explained by its model.
+
+    All of them go to ``<output>/active_customers``, and the flagged ones to ``campaign_list``.
+    """
+    run_retention(spark, csv_folder, output, horizon_days, grid, threshold, recipe, anchor)
+    saved = SavedModel(spark, f"{output}/model")
+    customers = customers_to_score(spark.read.parquet(f"{output}/orders"), recipe)
+    reasons = largest_contributions(REASONS)
+    explained = (
+        saved.load()
+        .contributions(active_customers(customers, horizon_days))
+        .withColumn("score", F.round("score", _SCORE_DECIMALS))
+        .select(
+            "customer_id",
+            "recency_days",
+            "score",
+            prediction(saved.threshold()).alias("prediction"),
+            reasons["feature"].alias("reasons"),
+            reasons["contribution"].alias("contributions"),
+        )
+    )
+    ranked = with_rank(explained, [], [-F.col("score"), F.col("customer_id")], "rank").select(
+        "customer_id",
+        "recency_days",
+        "score",
+        "prediction",
+        F.when(F.col("prediction") == 1, F.col("rank")).alias("campaign_rank"),
+        "reasons",
+        "contributions",
+        F.lit(saved.description()[0].model_family).alias("model_family"),
+        F.lit(spark.read.parquet(f"{output}/reports/summary").first().pr_auc).alias("test_ap"),
+    )
+    active = write_table(ranked, f"{output}/active_customers")
+    write_table(active.where("prediction = 1").orderBy("campaign_rank"), f"{output}/campaign_list")
+    return active
+
+
+def customers_to_score(orders: DataFrame, recipe: Recipe) -> DataFrame:
+    """Every customer's features as of the newest order, with all that the recipe needs."""
+    return _widened(current_features(orders), orders, latest_order_date(orders), recipe)
+
+
+def _widened(
+    customers: DataFrame, orders: DataFrame, cutoff: datetime | None, recipe: Recipe
+) -> DataFrame:
+    if set(recipe.features).isdisjoint(RHYTHM_FEATURES):
+        return customers
+    return with_purchase_rhythm(customers, orders, cutoff)
+
+
+def _archived_inputs(spark: SparkSession, data_dir: str) -> tuple[str, list[Candidate]]:
+    archive = read_table(spark, data_dir, "order_csv_lines")
+    grid = read_candidates(read_table(spark, data_dir, "model_candidates"))
+    return restore_files(archive, fresh_folder(spark, "exports")), grid
+
+
+def _reported_threshold(spark: SparkSession, summary: str) -> float | None:
+    return spark.read.parquet(summary).first().threshold if is_finished(spark, summary) else None
+
+
 def _claim_output(spark: SparkSession, output: str, **settings: object) -> None:
     """Record the settings, so that stages finished under other settings are never reused."""
     wanted = json.dumps(settings, sort_keys=True)

@@ -8,7 +8,7 @@ from holdfast.models.explanations import rank_features, top_reasons
 from holdfast.operators.campaigns import active_customers, rank_at_risk, risk_totals
 from holdfast.plans.inputs import current_customers, deployed_model
 from holdfast.sources.tables import write_csv, write_table
-from holdfast.sources.workspace import fresh_folder, materialize
+from holdfast.sources.workspace import materialize, result_folder
 
 
 def score_customers(
@@ -19,7 +19,7 @@ def score_customers(
     output: str | None = None,
 ) -> DataFrame:
     """Store and return every customer's churn score and whether it reaches the threshold."""
-    output = output or fresh_folder(spark, "scores")
+    output = output or result_folder(spark, "scores")
     flagged = prediction(threshold).alias("prediction")
     scores = _scored(spark, data_dir).select("customer_id", "log_odds", "score", flagged)
     return write_table(scores, f"{output}/scores")
@@ -33,7 +33,7 @@ def retention_campaign_list(
     output: str | None = None,
 ) -> DataFrame:
     """Write the ranked list of active customers at risk as CSV files, and return it."""
-    output = output or fresh_folder(spark, "campaign")
+    output = output or result_folder(spark, "campaign")
     ranked = materialize(rank_at_risk(active_customers(_scored(spark, data_dir)), threshold))
     write_csv(ranked.orderBy("campaign_rank"), f"{output}/campaign_list")
     return ranked

@@ -13,7 +13,7 @@ from holdfast.operators.orders import account_for_orders, known_at, latest_cutof
 from holdfast.plans.inputs import current_customers, market_orders, snapshot_calendar
 from holdfast.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from holdfast.sources.tables import write_table
-from holdfast.sources.workspace import fresh_folder, materialize
+from holdfast.sources.workspace import materialize, result_folder
 
 PROFILE_FEATURES = ("age", *CATEGORICAL_FEATURES)
 ORDER_STATISTICS = tuple(name for name in NUMERIC_FEATURES if name not in ("age", "recency_days"))
@@ -27,7 +27,7 @@ def customer_snapshot(
     output: str | None = None,
 ) -> DataFrame:
     """Store and return the training table: each customer's 19 features and churn label."""
-    output = output or fresh_folder(spark, "snapshot")
+    output = output or result_folder(spark, "snapshot")
     snapshot = build_snapshot(market_orders(spark, data_dir), horizon_days)
     return write_table(snapshot, f"{output}/snapshot")
 
@@ -44,7 +44,7 @@ def observation_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_orders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store and return the orders known at the cutoff, a base for features that cannot leak."""
-    output = output or fresh_folder(spark, "history")
+    output = output or result_folder(spark, "history")
     orders = market_orders(spark, data_dir)
     return write_table(known_at(orders, latest_cutoff(orders)), f"{output}/history")
 
@@ -69,7 +69,7 @@ def periodic_snapshots(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store and return a labelled snapshot of the active customers at each calendar cutoff."""
-    output = output or fresh_folder(spark, "periodic")
+    output = output or result_folder(spark, "periodic")
     orders, cutoffs = market_orders(spark, data_dir), snapshot_calendar(spark, data_dir)
     return store_periodic_snapshots(orders, cutoffs, f"{output}/snapshots")
 
@@ -77,22 +77,27 @@ def periodic_snapshots(
 def store_periodic_snapshots(
     orders: DataFrame, cutoffs: Sequence[datetime], path: str, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Replace only these cutoffs' partitions of the table, and return the whole table."""
+    """Build these cutoffs' snapshots in place of their stored ones, and return the whole table."""
+    return replace_cutoffs(build_periodic_snapshots(orders, cutoffs, horizon_days), cutoffs, path)
+
+
+def replace_cutoffs(rows: DataFrame, cutoffs: Sequence[datetime], path: str) -> DataFrame:
+    """Replace only these cutoffs' partitions of a table, and return the whole table."""
     periods = {cutoff: cutoff.isoformat().replace(":", "-") for cutoff in cutoffs}
     period_of = F.map_from_arrays(
         F.array(*map(instant, periods)).cast("array<timestamp_ntz>"),
         F.lit(list(periods.values())).cast("array<string>"),
     )
-    snapshots = materialize(build_periodic_snapshots(orders, cutoffs, horizon_days))
+    rows = materialize(rows)
     (
-        snapshots.withColumn("period", period_of[F.col("cutoff")])
+        rows.withColumn("period", period_of[F.col("cutoff")])
         .hint("rebalance", "period")
         .write.partitionBy("period")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path, mode="overwrite")
     )
     # A dynamic overwrite would keep the old rows of a cutoff that now has none.
-    filled = {row.cutoff for row in snapshots.select("cutoff").distinct().collect()}
+    filled = {row.cutoff for row in rows.select("cutoff").distinct().collect()}
     for cutoff in periods.keys() - filled:
-        write_table(snapshots.limit(0), f"{path}/period={periods[cutoff]}")
-    return orders.sparkSession.read.schema(snapshots.schema).parquet(path).drop("period")
+        write_table(rows.limit(0), f"{path}/period={periods[cutoff]}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("period")

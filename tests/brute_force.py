@@ -7,7 +7,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 
-from holdfast.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ORDER_TYPES
+from holdfast.schema import CATEGORICAL_FEATURES, FEATURES, ORDER_TYPES
 
 
 def average_precision(churn, score) -> float:
@@ -22,16 +22,16 @@ def roc_area(positive, score) -> float:
     return float(np.mean((lead > 0) + (lead == 0) / 2))
 
 
-def design_matrix(train: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+def design_matrix(train: pd.DataFrame, rows: pd.DataFrame, features=FEATURES) -> pd.DataFrame:
     """The rows' model inputs, with columns named (feature, category) and the intercept last."""
     columns = {}
-    for name in NUMERIC_FEATURES:
-        if train[name].notna().any():
+    for name in features:
+        if name not in CATEGORICAL_FEATURES and train[name].notna().any():
             median = train[name].median()
             filled = train[name].fillna(median)
             spread = filled.std(ddof=0) or 1
             columns[name, ""] = (rows[name].fillna(median) - filled.mean()) / spread
-    for name in CATEGORICAL_FEATURES:
+    for name in (name for name in features if name in CATEGORICAL_FEATURES):
         seen = train[name].dropna()
         for value in sorted(seen.unique()):
             label = str(value).lower() if name == "is_returning" else value
@@ -52,8 +52,12 @@ def logistic_objective(train: pd.DataFrame, coefficients: np.ndarray) -> float:
 
 
 def logistic_coefficients(train: pd.DataFrame, c_value: float = 1.0) -> np.ndarray:
-    """The exact minimiser, by Newton's method."""
-    inputs, churn = design_matrix(train, train).to_numpy(), train.churn.to_numpy(int)
+    inputs = design_matrix(train, train).to_numpy()
+    return minimise_log_loss(inputs, train.churn.to_numpy(int), c_value)
+
+
+def minimise_log_loss(inputs: np.ndarray, churn: np.ndarray, c_value: float = 1.0) -> np.ndarray:
+    """The exact minimiser, by Newton's method. The last input is the intercept's."""
     weight, penalty = c_value * class_weights(churn), np.append(np.ones(inputs.shape[1] - 1), 0)
     coefficients = np.zeros(inputs.shape[1])
     for _ in range(30):
@@ -64,8 +68,11 @@ def logistic_coefficients(train: pd.DataFrame, c_value: float = 1.0) -> np.ndarr
     return coefficients
 
 
-def logistic_scores(train: pd.DataFrame, rows: pd.DataFrame, c_value: float = 1.0) -> np.ndarray:
-    log_odds = design_matrix(train, rows).to_numpy() @ logistic_coefficients(train, c_value)
+def logistic_scores(
+    train: pd.DataFrame, rows: pd.DataFrame, c_value: float = 1.0, features=FEATURES
+) -> np.ndarray:
+    learned, scored = (design_matrix(train, own, features).to_numpy() for own in (train, rows))
+    log_odds = scored @ minimise_log_loss(learned, train.churn.to_numpy(int), c_value)
     return 1 / (1 + np.exp(-log_odds))
 
 

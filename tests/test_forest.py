@@ -9,13 +9,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.models import forest as forests
-from holdfast.models.forest import ForestSettings, ForestTrainer
+from holdfast.models import forest_training
+from holdfast.models.forest import ForestSettings
+from holdfast.models.forest_training import ForestTrainer
 from holdfast.models.inputs import input_vector
-from holdfast.operators.sampling import train_rows
+from holdfast.models.recipe import Recipe
+from holdfast.operators.sampling import stratified_sample, train_rows
 from holdfast.plans import training
 from holdfast.plans.inputs import labelled_customers
 from holdfast.schema import FEATURES
 from tests.brute_force import average_precision
+from tests.builders import physical_plan
 from tests.comparison import assert_rows
 
 SETTINGS = ForestSettings(n_trees=12)
@@ -32,8 +36,8 @@ def forest(trainer):
 
 
 def test_the_node_table_scores_like_mllib_itself(trainer, customers, tmp_path, monkeypatch):
-    monkeypatch.setattr(forests, "fresh_folder", lambda *_: str(tmp_path))
-    monkeypatch.setattr(forests, "BLOCK_CUSTOMERS", 60)
+    monkeypatch.setattr(forest_training, "fresh_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(forests, "BATCH_NODES", 200)
     forest = trainer.grow(SETTINGS, min_tasks=1)
     encoded = forest.preprocessor.encode(customers, ["customer_id"])
     vectors = encoded.withColumn("numbers", F.col("numbers").cast("array<float>"))
@@ -57,7 +61,7 @@ def test_variants_stop_where_a_plain_walk_would(forest, customers):
             node, depth = nodes[tree, node.right if goes_right else node.left], depth + 1
         return node.churn_share
 
-    found = dict(forest.score_variants(customers, variants).collect())
+    found = dict(forest.score_variants(customers, variants)["customer_id", "scores"].collect())
     for row in forest.preprocessor.encode(customers, ["customer_id"]).collect():
         inputs = np.float32(row.numbers).tolist() + row.categories
         expected = [np.mean([walk(tree, inputs, v) for tree in range(v.n_trees)]) for v in variants]
@@ -69,12 +73,44 @@ def test_the_same_customers_grow_the_same_forest_in_any_layout(forest, customers
     assert_rows(ForestTrainer(reshuffled).grow(SETTINGS, min_tasks=2).nodes, forest.nodes)
 
 
-def test_trees_and_batches_stay_within_their_bounds(trainer, monkeypatch):
-    monkeypatch.setattr(forests, "TREE_NODES", 40)
-    monkeypatch.setattr(forests, "BATCH_NODES", 1)
-    with pytest.warns(UserWarning, match="Growing leaves of"):
-        nodes = trainer.grow(ForestSettings(n_trees=3), min_tasks=1).nodes.toPandas()
-    assert nodes.batch.nunique() == 3 and nodes.groupby("batch").size().max() <= 40
+def test_a_bound_on_the_rows_leaves_every_leaf_size_as_asked(forest, customers):
+    bounded = ForestTrainer(train_rows(customers), Recipe(forest_rows=60))
+    for min_leaf in (1, 2, 4):
+        grown = bounded.grow(replace(SETTINGS, min_leaf=min_leaf), min_tasks=1)
+        nodes = grown.nodes.toPandas()
+        assert nodes.rows.min() == min_leaf and 50 < nodes.rows[nodes.node == 0].mean() < 70
+    assert_rows(grown.preprocessor.terms, forest.preprocessor.terms)
+    assert grown.score(customers).where("score BETWEEN 0 AND 1").count() == customers.count()
+
+
+def test_the_bounded_draw_keeps_the_churn_share_and_can_be_turned_off(customers):
+    drawn = stratified_sample(customers, 50)
+    churners = round(50 * customers.where("churn = 1").count() / customers.count())
+    assert_rows(drawn.groupBy("churn").count(), [(0, 50 - churners), (1, churners)])
+    assert_rows(stratified_sample(customers.repartition(3), 50), drawn)
+    assert_rows(stratified_sample(customers, None), customers)
+
+
+def test_a_depth_beyond_the_limit_is_refused():
+    with pytest.raises(ValueError, match="deeper than 30"):
+        ForestSettings(max_depth=31)
+
+
+def test_later_fits_are_sized_by_the_trees_of_the_first(trainer, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest_training, "fresh_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(forest_training, "FIT_NODES", 300)
+    nodes = trainer.grow(SETTINGS, min_tasks=1).nodes.toPandas()
+    assert sorted(nodes.tree[nodes.node == 0]) == list(range(SETTINGS.n_trees))
+    assert (tmp_path / "1").exists() and 2 < len(list(tmp_path.iterdir())) < 7
+
+
+@pytest.mark.parametrize("batch_nodes", [10**6, 100], ids=["broadcast", "streamed"])
+def test_customers_are_scored_where_they_lie(forest, customers, monkeypatch, batch_nodes):
+    expected = forest.shapley_values(customers).collect()
+    monkeypatch.setattr(forests, "BATCH_NODES", batch_nodes)
+    plan = physical_plan((model := replace(forest)).score(customers))
+    assert "Generate" not in plan and plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert_rows(model.shapley_values(customers), expected)
 
 
 def test_shapley_values_equal_the_mean_over_all_feature_orders(forest, customers):
