@@ -1,11 +1,12 @@
 """Finding and redacting personal data, by checked patterns and a conditional random field.
 
 Patterns find what has a fixed syntax. The field adds what only shape and context give away: with
-the starter examples, names, addresses, local phone numbers, identity and account numbers,
-spelled-out e-mail addresses and secrets. Both run in one pass, without a shuffle.
+the starter examples, names, addresses, identity and account numbers, spelled-out e-mail addresses,
+secrets, and phone and card numbers that lack a country code or run into the next number. Both run
+in one pass, without a shuffle.
 """
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import quoted
 from holdfast.llm.crf import OUTSIDE, PADDING, REACH, ChainModel
-from holdfast.llm.pii_patterns import TELLTALE, Span, pattern_spans
+from holdfast.llm.pii_patterns import TELLTALE, Span, is_card_number, is_phone_number, pattern_spans
 from holdfast.llm.texts import text_function, whole_text
 from holdfast.llm.word_shapes import Words, read_words
 
@@ -26,6 +27,10 @@ MAX_EXAMPLES = 5_000
 
 # A longer labelled span is learned as several.
 _SPAN_WORDS = 12
+
+# What a tagged span must also pass, as no shape shows it.
+_CHECKS = {"card_number": is_card_number, "phone_number": is_phone_number}
+
 _SLICE_BYTES = 2**18
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN_ARROW = pa.struct(
@@ -98,7 +103,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text: str = "text") -> D
     """Add or replace ``spans``: ``kind``, ``start``, ``end`` and ``by_pattern``, in text order.
 
     Places are code points of the whole text, the end exclusive. All pattern matches stay, even
-    where kinds overlap; a tagged span that touches one is left out. A null or empty text has no
+    where kinds overlap; a tagged span that lies within one is left out. A null or empty text has no
     spans. Rows are independent, so repeated rows and all other columns pass through.
     """
     spans = text_function(docs.sparkSession, _Scanner(tagger).spans, _SPANS, _SLICE_BYTES)
@@ -132,13 +137,14 @@ class _Scanner:
         texts = texts.to_pylist()
         for text, is_worth_matching, tagged in zip(texts, may_match, self.tagger.tag(texts)):
             matched = pattern_spans(text) if is_worth_matching else []
+            tagged = [s for s in tagged if _CHECKS.get(s.kind, bool)(text[s.start : s.end])]
             yield text, _combine(matched, tagged) if tagged else matched
 
 
 def _combine(matched: list[Span], tagged: list[Span]) -> list[Span]:
     starts = [span.start for span in matched]
     reached = [0, *accumulate((span.end for span in matched), max)]
-    added = [span for span in tagged if reached[bisect_left(starts, span.end)] <= span.start]
+    added = [span for span in tagged if reached[bisect_right(starts, span.start)] < span.end]
     return sorted(matched + added, key=lambda span: span.start)
 
 

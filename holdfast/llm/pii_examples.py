@@ -7,6 +7,7 @@ names and prose. Add sentences labelled from your own corpus to teach it other f
 import random
 import re
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,13 +34,17 @@ _PERSONAL = {
         *["{name}: «^~ ^~»", "{name} is «^~ ^~»", "{name}: «^~ ^. ^~»"],
     ],
     "address": [
-        *["«# ^~ {street}»", "«## ^~ {street}»", "«### ^~ {street}»", "«#### ^~ ^~ {street}»"],
-        *["«## {street} ^~»", "«{street} ^~ ##»", "«^~ {street} ##»"],
+        *["«# ^~ {street}»", "«## ^~ {street}»", "«### ^~ {street}»"],
+        *["«#### ^~ ^~ {street}»", "«## {street} ^~»", "«{street} ^~ ##»", "«^~ {street} ##»"],
     ],
-    "local_phone": [
+    "phone_number": [
         *["(«###) ###-####»", "«###-###-####»", "«###.###.####»", "{phone} «###-####»"],
         *["{phone}: «### #### ####»", "{phone} «## ## ## ## ##»"],
-        "{phone} {link} «##### ######»",
+        *["{phone} {link} «##### ######»", "«+# (###) ###-####»", "«+## ## #### ####»"],
+    ],
+    "card_number": [
+        *["«################»", "«###############»"],
+        *["«#### #### #### ####»", "«####-####-####-####»"],
     ],
     "national_id": [
         *["«###-##-####»", "{identity}: «###-##-####»"],
@@ -59,12 +64,19 @@ _HARMLESS = [
     *["Version #.#.", "version #.", "^~ ^~, ^~ #.#.", "^^^ ^~ ^~ ^~, ~ #.", "v#.##.#", "####"],
     *["####-##-##", "##/##/####", "##:##", "## ^~ ####", "^~ ##, ####", "(####)", "####-####"],
     *["$##.##", "#,###,###", "##%", "## ~", "### ^~", "# ^~ ^~", "^~ ##", "###-###", "## ## ##"],
-    *["###.##.#.###", "##.###.##.##", "################", "#### #### #### ####", "#########"],
-    *["####-####-####-####", "###-#-##-######-#", "~.##@~#.~.~", "~@~", "~://~.~/~", "¤", "~=#"],
+    *["###.##.#.###", "##.###.##.##", "#########"],
+    *["###-#-##-######-#", "~.##@~#.~.~", "~@~", "~://~.~/~", "¤", "~=#"],
     *["{secret} ~", "{secret} is ~", "{name} ~", "{name} is ~", "{street} ~", "^~ {street}"],
     *["{phone} ~", "{title} ~", "at ~ ~", "~ at ^~", "dot ~", "{link} ^~ ^~", "{link} ##", "^^#"],
 ]
 
+# Personal data often comes in lists. These stand beside a value in some of the sentences.
+_NEIGHBOURS = [
+    *[(None, "###.##.#.###"), (None, "#.###.###.##"), (None, "~.##@~#.~.~")],
+    *[("card_number", "«################»"), ("phone_number", "«+# (###) ###-####»")],
+]
+_NEIGHBOUR_SHARE = 0.25
+
 _PASSAGE_WORDS = 24
 _PROSE_STYLES = [
     ["~"] * 9 + ["~,", "~. ^~", "~.\n^~", "^~.", "^.", "^", "{link}", "at", "the", "and.", "of"],
@@ -89,9 +101,11 @@ def starter_rows(repeats: int, seed: int) -> list[tuple[str, list[tuple[str, int
         before, after = (draw.choices(style, k=draw.choice([0, 1, 2, 3, 5, 11])) for _ in range(2))
         # A name runs on over capitalised words, so something else has to end it.
         ending = draw.choice([" ~", ",", "."] if kind == "name" else ["", "", ",", "."])
-        marked = _fill(" ".join([*before, form + ending, *after]), draw)
-        spans = [(kind, marked.index("«"), marked.index("»") - 1)] if kind else []
-        rows.append((re.sub("[«»]", "", marked), spans))
+        values = [(kind, form + ending)]
+        if kind and draw.random() < _NEIGHBOUR_SHARE:
+            values.insert(draw.randint(0, 1), draw.choice(_NEIGHBOURS))
+        kinds, forms = zip(*values)
+        rows.append(_unmark(_fill(" ".join([*before, *forms, *after]), draw), filter(None, kinds)))
     # Long passages without personal data teach the tagger not to let a span run on.
     for style in _PROSE_STYLES * repeats:
         passage = _fill(" ".join(draw.choices(style, k=_PASSAGE_WORDS)), draw)
@@ -100,6 +114,14 @@ def starter_rows(repeats: int, seed: int) -> list[tuple[str, list[tuple[str, int
     return rows
 
 
+def _unmark(marked: str, kinds: Iterable[str]) -> tuple[str, list[tuple[str, int, int]]]:
+    spans = [
+        (kind, match.start() - 2 * number, match.end() - 2 * number - 2)
+        for number, (kind, match) in enumerate(zip(kinds, re.finditer("«.*?»", marked)))
+    ]
+    return re.sub("[«»]", "", marked), spans
+
+
 def _fill(template: str, draw: random.Random) -> str:
     def value(match: re.Match) -> str:
         if match[1]:

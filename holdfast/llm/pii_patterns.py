@@ -18,35 +18,37 @@ class Span(NamedTuple):
     by_pattern: bool
 
 
-def _digits(match: re.Match) -> list[int]:
-    return [int(character) for character in match[0] if character.isdigit()]
+def _digits(value: str) -> list[int]:
+    return [int(character) for character in value if character.isdecimal()]
 
 
-def _has_domain(match: re.Match) -> bool:
-    return match[1] is not None
+def _has_domain(value: str) -> bool:
+    return "@" in value
 
 
-def _has_octets(match: re.Match) -> bool:
-    parts = [part.lstrip("0") for part in match[0].split(".")]
+def _has_octets(value: str) -> bool:
+    parts = [part.lstrip("0") for part in value.split(".")]
     return all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
 
 
-def _passes_luhn(match: re.Match) -> bool:
-    digits = _digits(match)
+def is_card_number(value: str) -> bool:
+    """Whether it has 12 to 19 digits that pass the Luhn check."""
+    digits = _digits(value)
     total = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
     return 12 <= len(digits) <= 19 and total % 10 == 0
 
 
-def _has_phone_length(match: re.Match) -> bool:
-    return 9 <= len(_digits(match)) <= 15
+def is_phone_number(value: str) -> bool:
+    """Whether it has up to 15 digits, and at least 9 with a country code or else 7."""
+    return (9 if value.startswith("+") else 7) <= len(_digits(value)) <= 15
 
 
 # The domain is optional only so that a long run without one is passed in a single step.
-_RULES: dict[str, tuple[re.Pattern, Callable[[re.Match], bool]]] = {
-    "email": (re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), _has_domain),
+_RULES: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
+    "email": (re.compile(r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?"), _has_domain),
     "ip": (re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), _has_octets),
-    "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), _passes_luhn),
-    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _has_phone_length),
+    "card": (re.compile(r"[0-9](?:[ -]?[0-9])+"), is_card_number),
+    "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), is_phone_number),
 }
 
 PATTERN_KINDS = tuple(_RULES)
@@ -65,6 +67,6 @@ def pattern_spans(text: str) -> list[Span]:
             Span(kind, *match.span(), by_pattern=True)
             for kind, (pattern, is_valid) in _RULES.items()
             for match in pattern.finditer(text, start, end)
-            if is_valid(match)
+            if is_valid(match[0])
         ]
     return sorted(spans, key=lambda span: span.start)

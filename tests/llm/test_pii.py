@@ -125,9 +125,11 @@ def test_matched_and_tagged_data_is_redacted(spark, tagger):
     cases = {
         "😀 write to jo.doe@mail.example.com today": "😀 write to [EMAIL] today",
         "ask Dr. Jane Roe, at 12 Maple Street, soon": "ask Dr. [NAME], at [ADDRESS], soon",
-        "call 202-555-0143 or +1 (202) 555-0143.": "call [LOCAL_PHONE] or [PHONE].",
+        "call 202-555-0143 or +1 (202) 555-0143.": "call [PHONE_NUMBER] or [PHONE].",
         'set password = "9f86d081884c7d659a2f" first': 'set password = "[SECRET]" first',
         "paid by 4111 1111 1111 1111 from 192.0.2.1": "paid by [CARD] from [IP]",
+        "so +1 (202) 555-0143 4111111111111111 now": "so [PHONE_NUMBER] [CARD_NUMBER] now",
+        "use token = 9f86d4111111111111111c7d659a2f here": "use token = [SECRET] here",
         "both 192.0.2.1@example.org at once": "both [EMAIL] at once",
         "Apache License, Version 2.0. The End": "Apache License, Version 2.0. The End",
         "order 4111111111111112 " + "the " * 500: "order 4111111111111112 " + "the " * 500,
