@@ -2,4 +2,8 @@
 
 Operators take and return DataFrames; ``jobs`` applies each to a folder of tables. Nothing else in
 the library imports this subpackage.
+
+Every operator takes texts whole, however long, and gives an empty result for an empty table. An
+input column with the name of a result is replaced by it, and no other name is reserved. What
+happens to nulls, ties and repeated rows is said in each operator's docstring.
 """

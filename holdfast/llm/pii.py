@@ -14,12 +14,13 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.sql_text import quoted
-from holdfast.llm.crf import OUTSIDE, PADDING, REACH, ChainModel
+from holdfast.llm.crf import OUTSIDE, PADDING, ChainModel
 from holdfast.llm.pii_patterns import TELLTALE, Span, is_card_number, is_phone_number, pattern_spans
+from holdfast.llm.stored_arrays import load_arrays, save_arrays
 from holdfast.llm.texts import text_function, whole_text
 from holdfast.llm.word_shapes import Words, read_words
 
@@ -84,6 +85,19 @@ class Tagger:
         chain = ChainModel.fit(_matrix(words, numbers), words.types, labels, positions)
         return cls(roles, numbers, chain)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the tagger at the path."""
+        names = {"kinds": [kind for kind, _ in self.roles], "features": list(self.feature_numbers)}
+        save_arrays(spark, path, names | vars(self.chain))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Tagger":
+        """Read what ``save`` stored."""
+        arrays = load_arrays(spark, path)
+        roles = list(zip(arrays.pop("kinds").tolist(), arrays["positions"][1:].tolist()))
+        numbers = {name: number for number, name in enumerate(arrays.pop("features").tolist())}
+        return cls(roles, numbers, ChainModel(**arrays))
+
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans that the field finds in each text."""
         found = [[] for _ in texts]

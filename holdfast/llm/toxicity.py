@@ -8,9 +8,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.llm.stored_arrays import load_arrays, save_arrays
 from holdfast.llm.text_cnn import NetworkSettings, TextNetwork, word_buckets
 from holdfast.llm.texts import text_function
 from holdfast.operators.skew import lookup_join
@@ -63,6 +64,16 @@ def fit_toxicity(
     return TextNetwork.fit(texts, np.array([row.toxic for row in rows], int), settings)
 
 
+def save_network(spark: SparkSession, path: str, network: TextNetwork) -> None:
+    """Store a fitted network, to score later corpora without their labels."""
+    save_arrays(spark, path, vars(network))
+
+
+def load_network(spark: SparkSession, path: str) -> TextNetwork:
+    """Read what ``save_network`` stored."""
+    return TextNetwork(**load_arrays(spark, path))
+
+
 def with_toxicity_score(docs: DataFrame, network: TextNetwork, text: str = "text") -> DataFrame:
     """Add or replace ``score``, from 0 to 1, of the whole text. Null scores like an empty text."""
     return docs.withColumn("score", text_function(docs.sparkSession, network, "double")(text))

@@ -121,6 +121,12 @@ def test_the_tagger_finds_the_spans_of_held_out_sentences(tagger):
     assert np.mean(right) > 0.98
 
 
+def test_a_stored_tagger_finds_the_same_spans(spark, tagger, tmp_path):
+    tagger.save(spark, f"{tmp_path}/tagger")
+    texts = [text for text, _ in starter_rows(repeats=1, seed=8)]
+    assert Tagger.load(spark, f"{tmp_path}/tagger").tag(texts) == tagger.tag(texts)
+
+
 def test_matched_and_tagged_data_is_redacted(spark, tagger):
     cases = {
         "😀 write to jo.doe@mail.example.com today": "😀 write to [EMAIL] today",

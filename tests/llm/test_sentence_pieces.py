@@ -31,7 +31,8 @@ def unigram_model(byte_fallback, seed=0):
 
     draw = random.Random(seed)
     words = ["".join(letters) for size in (2, 3, 4) for letters in product("abc", repeat=size)]
-    spelled = ["▁", "▁▁", "a", "b", *draw.sample(words, 45), *("▁" + word for word in words[:9])]
+    spelled = ["▁", "▁▁", "a", "b", *draw.sample(words, 45)]
+    spelled += [f"▁{word}" for word in words[:9]]
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(piece, -draw.randint(1, 4), NORMAL) for piece in spelled]

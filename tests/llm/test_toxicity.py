@@ -15,6 +15,8 @@ from holdfast.llm.toxicity import (
     drop_toxic,
     fit_toxicity,
     judge_toxicity,
+    load_network,
+    save_network,
 )
 from holdfast.sources.tables import read_table
 from tests.builders import table
@@ -52,6 +54,12 @@ def test_one_word_counts_anywhere_in_a_very_long_text(network):
     assert scores(network, [text, ""]).max() < 0.7
 
 
+def test_a_stored_network_gives_the_same_scores(spark, network, tmp_path):
+    save_network(spark, f"{tmp_path}/network", network)
+    texts, reloaded = ["a blarg", prose(20, seed=1)], load_network(spark, f"{tmp_path}/network")
+    assert (scores(reloaded, texts) == scores(network, texts)).all()
+
+
 def test_wide_filters_learn_an_order_of_harmless_words():
     texts = [planted(["wug fep", "fep wug"][number % 2], number) for number in range(500)]
     labels = np.arange(500) % 2
