@@ -1,9 +1,10 @@
 """Parquet tables and CSV reports on any file system that Hadoop can reach."""
 
+import os
 import re
 from collections.abc import Callable, Sequence
 from contextlib import closing
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
@@ -79,8 +80,8 @@ def full_path(spark: SparkSession, path: str) -> str:
 
 def arrow_location(path: str) -> tuple[FileSystem, str]:
     """Where Python code in a task, which has no JVM to ask, finds a ``full_path``."""
-    uri = re.sub("^s3[an]:", "s3:", f"file:{path}" if path.startswith("/") else path)
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
+    uri = path if urlsplit(path).scheme else f"file:{os.path.abspath(path)}"
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -49,9 +49,9 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not _is_single_process(context):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = Path(SparkFiles.getRootDirectory(), "scratch").as_uri()
+        folder = f"file:{SparkFiles.getRootDirectory()}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -63,18 +63,32 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def result_folder(spark: SparkSession, job: str) -> str:
-    """A new, logged folder for the results of a job that was given none.
-
-    It is ``<job>/<start time>-<id>`` under ``spark.holdfast.results.dir``, or else under the
-    warehouse, so expiring the shared scratch folder never touches a result.
-    """
-    root = spark.conf.get(RESULTS_SETTING, None) or spark.conf.get("spark.sql.warehouse.dir")
+    """A new, logged folder for the results of a job that was given none."""
     run = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    folder = f"{root.rstrip('/')}/{job}/{run}"
+    folder = f"{_results_root(spark).rstrip('/')}/{job}/{run}"
     _log.warning("No output folder was given; writing to %s", folder)
     return folder
 
 
+def _results_root(spark: SparkSession) -> str:
+    """``spark.holdfast.results.dir``, or else the warehouse, so that scratch data can be expired.
+
+    Spark's default warehouse is passed over: it lies in the working directory of one machine.
+    """
+    if root := spark.conf.get(RESULTS_SETTING, None):
+        return root
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not re.fullmatch("file:.*/spark-warehouse/?", warehouse):
+        return warehouse
+    if _is_single_process(spark.sparkContext):
+        return f"file:{Path(SparkFiles.getRootDirectory()).parents[1]}/holdfast-results"
+    return f"{shared_folder(spark)}/results"
+
+
+def _is_single_process(context: SparkContext) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", context.master))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package without an installed copy of it."""
     context, package = spark.sparkContext, Path(__file__).parent.parent
@@ -110,6 +124,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return staged
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a result of ``materialize`` to all cores, before heavy work on few bytes.
+
+    One that has enough partitions, as any large one does, is left as it is, and so are other rows.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_bunched = rows in _materialized and rows.rdd.getNumPartitions() < cores
+    return rows.repartition(cores) if is_bunched else rows
+
+
 def measure(rows: DataFrame) -> Size:
     """The size of a result of ``materialize``, which cannot change and so is measured once."""
     if _materialized[rows] is None:

@@ -108,7 +108,7 @@ def test_later_fits_are_sized_by_the_trees_of_the_first(trainer, tmp_path, monke
 def test_customers_are_scored_where_they_lie(forest, customers, monkeypatch, batch_nodes):
     expected = forest.shapley_values(customers).collect()
     monkeypatch.setattr(forests, "BATCH_NODES", batch_nodes)
-    plan = physical_plan((model := replace(forest)).score(customers))
+    plan = physical_plan((model := replace(forest)).score(train_rows(customers)))
     assert "Generate" not in plan and plan.count("Exchange") == plan.count("BroadcastExchange")
     assert_rows(model.shapley_values(customers), expected)
 
