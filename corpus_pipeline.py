@@ -3,8 +3,12 @@
 Toxic documents go first and near copies next, so that a clean copy can stand for its group. The
 personal data of the rest is redacted before they are tokenized and packed. Each stage's result is
 stored as Parquet and read again by the next, so a lost executor costs only its running tasks.
+
+No stage needs any value to be present, all take texts whole, and no documents give no rows. All
+but the last carry extra columns along, whatever their names.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,29 +21,43 @@ from holdfast.llm.pii_examples import starter_examples
 from holdfast.llm.simhash import drop_near_duplicates
 from holdfast.llm.tokens import tokenizer_file
 from holdfast.llm.toxicity import drop_toxic, fit_toxicity
+from holdfast.session import start_session
 from holdfast.sources.tables import read_table, write_once
-from holdfast.sources.workspace import result_folder
+from holdfast.sources.workspace import fresh_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score below their language's threshold."""
+    """The documents that score below their language's threshold; one that ties with it goes.
+
+    A null text scores like an empty one, and a null language has the default threshold. Repeated
+    rows stay or go together.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
     return drop_toxic(docs, labels, fit_toxicity(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose fingerprints are linked by at most two bits."""
+    """The least ``doc_id`` of each group whose fingerprints are linked by at most two bits.
+
+    Null and empty texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with placeholders for personal data and ``n_chars`` counted again."""
+    """Every row, with placeholders for personal data and ``n_chars`` counted again.
+
+    A null text stays null and keeps its ``n_chars``.
+    """
     redacted = redact_personal_data(docs, Tagger.fit(starter_examples(spark)))
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece's token ``ids`` and place in a sequence; ``assemble_sequences`` joins them."""
+    """Every piece's token ``ids`` and place in a sequence; ``assemble_sequences`` joins them.
+
+    A null or empty text is a piece of the closing id alone, and a repeated row is packed again.
+    """
     pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), PACKED_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -55,10 +73,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the last one's result.
 
-    A run on the same ``output`` goes on from the first stage that has not been stored.
+    A run on the same ``output`` goes on from the first stage that has not been stored. Without
+    one, the stages' tables are scratch data in the folder that ``spark.checkpoint.dir`` names.
     """
-    output = output or result_folder(spark, "corpus")
+    output = output or fresh_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
         docs = write_once(spark, f"{output}/{name}", partial(apply_stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for each stage's table")
+    options = parser.parse_args()
+    run(start_session(), options.tables, options.output)
