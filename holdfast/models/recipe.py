@@ -14,6 +14,9 @@ ENCODINGS = ("one_hot", "target")
 
 NEVER_INPUTS = ("customer_id", "churn", "split", "fold")
 
+# Columns that fitting and scoring add, and that would overwrite a feature of the same name.
+_WORKING_COLUMNS = ("weight", "c_value", "left_out", "effects", "log_odds", "score", "scores")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -34,6 +37,8 @@ class Recipe:
     def __post_init__(self) -> None:
         if not self.features or set(self.features) & set(NEVER_INPUTS):
             raise ValueError(f"Expected some features, and none of {', '.join(NEVER_INPUTS)}")
+        if taken := [name for name in self.features if name.lower() in _WORKING_COLUMNS]:
+            raise ValueError(f"Rename the feature {taken[0]}; models use that column name")
         if self.encoding not in ENCODINGS:
             raise ValueError(f"The encoding must be one of {', '.join(ENCODINGS)}")
 

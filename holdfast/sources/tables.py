@@ -9,7 +9,6 @@ from urllib.parse import quote, urlsplit
 from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
-from pyspark.sql.types import StructType
 
 # Quoting as spreadsheets expect it. Text keeps its outer spaces, and empty text is written as ""
 # so that it can be told from a missing value.
@@ -53,12 +52,6 @@ def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` stored."""
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
-    return reader.csv(path, multiLine=True, nullValue="\0")
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Store a small file that does not exist yet."""
     file_system, location = _locate(spark, path)

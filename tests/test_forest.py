@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.models import forest as forests
 from holdfast.models import forest_training
 from holdfast.models.forest import ForestSettings
-from holdfast.models.forest_training import ForestTrainer
+from holdfast.models.forest_training import ForestTrainer, fit_forest
 from holdfast.models.inputs import input_vector
 from holdfast.models.recipe import Recipe
 from holdfast.operators.sampling import stratified_sample, train_rows
@@ -142,6 +142,15 @@ def test_shapley_values_equal_the_mean_over_all_feature_orders(forest, customers
         assert base_score == pytest.approx(worth[f"{customer}|"])
 
 
+def test_contributions_of_forty_features_add_up(spark):
+    columns = [f"pmod(xxhash64(id, {number}), 10) AS x{number}" for number in range(40)]
+    rows = spark.range(200).selectExpr("id AS customer_id", *columns, "int(x39 > x0) AS churn")
+    forest = fit_forest(rows, ForestSettings(n_trees=4), Recipe.of_table(rows))
+    for row in forest.contributions(rows).collect():
+        rise = sum(entry.contribution for entry in row.contributions)
+        assert row.base_score + rise == pytest.approx(row.score, abs=1e-9)
+
+
 def test_contributions_add_up_to_the_forests_scores(spark, small_data):
     explained = training.forest_shapley_values(spark, small_data)
     totals = explained.groupBy("customer_id").agg(F.sum("contribution") + F.max("base_score"))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import curves, segments
 from holdfast.plans.reports import write_quality_reports
-from holdfast.sources.tables import read_csv, write_csv, write_table
+from holdfast.sources.tables import write_csv, write_table
 from tests.builders import NAN, table
 from tests.comparison import assert_rows
 
@@ -116,6 +116,10 @@ def test_segments_need_ten_rows_and_few_segments_are_both_top_and_bottom(spark):
     assert segments.extreme_segments(quality).count() == 6
 
 
+def read_csv(spark, path, schema):
+    return spark.read.csv(path, schema, header=True, escape='"', multiLine=True, nullValue="\0")
+
+
 def test_a_rerun_replaces_the_reports_and_empty_ones_stay_typed(spark, scores, tmp_path):
     placed = scores.withColumns({"device_type": F.lit("Mobile"), "city": F.lit("P")})
     write_quality_reports(placed.union(placed), BY, str(tmp_path))
