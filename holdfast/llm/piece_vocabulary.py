@@ -66,13 +66,23 @@ class Vocabulary:
         crossing = re.compile(f"[^{SPACE}]{SPACE}")
         return SPACE in self.pieces and not any(map(crossing.search, self.pieces))
 
+    @cached_property
+    def _stops_between(self) -> np.ndarray:
+        """For two bytes, whether the second is an ASCII token that no piece has after the first."""
+        stops = np.zeros((256, 256), bool)
+        stops[:, :128] = [bool(self.byte_ids) or chr(byte) in self.pieces for byte in range(128)]
+        joined = np.frombuffer(b"\xff".join(map(str.encode, self.pieces)), np.uint8)
+        stops[joined[:-1], joined[1:]] = False
+        return stops
+
     def _word_starts(self, content: np.ndarray) -> np.ndarray:
-        """Where a run of spaces begins."""
+        """Where a run of spaces begins, and between characters that no piece has side by side."""
         starts = np.zeros(len(content), bool)
         if self._stops_at_spaces:
             one, two, three = SPACE.encode()
             starts[:-2] = (content[:-2] == one) & (content[1:-1] == two) & (content[2:] == three)
             starts[3:] &= ~starts[:-3]
+        starts[1:] |= self._stops_between.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         return starts
 
 

@@ -24,7 +24,10 @@ from holdfast.llm.texts import (
     text_function,
 )
 
-_CHARACTERS_AT_ONCE = 2**16
+_CHARACTERS_AT_ONCE = 2**14
+
+# The leading bits of a hash by which it finds its place among the keys, or among recent steps.
+_PLACE_BITS = 19
 
 # The tokenizer replaces each byte of a broken sequence, where Python replaces the whole sequence.
 _REPLACE_BYTES = "holdfast.replace_bytes"
@@ -71,6 +74,8 @@ class PieceEncoder:
             keys = np.where(at < lengths, _extend(keys, column), keys)
         self._pieces = np.argsort(keys)
         self._keys = keys[self._pieces]
+        leads = np.arange(2**_PLACE_BITS, dtype=np.uint64) << 64 - _PLACE_BITS
+        self._first_key_from = np.searchsorted(self._keys[:-1], leads).astype(np.int32)
         # The last two entries serve the piece numbers UNKNOWN and NO_PIECE.
         self._scores = np.append(vocabulary.scores, [vocabulary.unknown_score, -np.inf])
         self._ids = np.append(vocabulary.ids, [vocabulary.model.unk_id(), 0])
@@ -100,7 +105,7 @@ class PieceEncoder:
     def _best_paths(self, characters: np.ndarray) -> np.ndarray:
         """The best path's piece that ends at each place, for a matrix with a word per column."""
         length, words = characters.shape
-        each, forbids = np.arange(words), self._vocabulary.forbids
+        each = np.arange(words)
         # Row ``at + k`` describes the best path before the k-th longest piece that ends at ``at``.
         best = np.zeros((self._longest + length, words))
         backpointers = np.full(best.shape, NO_PIECE, np.int32)
@@ -110,10 +115,10 @@ class PieceEncoder:
             for at, (pieces, scores) in enumerate(zip(lattice, self._scores[lattice]), first):
                 here = at + self._longest
                 scores += best[at:here]
-                if forbids:
-                    found = pieces != NO_PIECE
-                    steps = backpointers[at:here][found].tolist(), pieces[found].tolist()
-                    scores[found] -= np.where(np.fromiter(map(forbids, *steps), bool), np.inf, 0)
+                if self._vocabulary.forbids:
+                    found = np.flatnonzero(pieces != NO_PIECE)
+                    steps = backpointers[at:here].take(found), pieces.take(found)
+                    scores.put(found[self._are_forbidden(*steps)], -np.inf)
                 choice = scores.argmax(axis=0), each
                 best[here], backpointers[here] = scores[choice], pieces[choice]
 
@@ -131,11 +136,30 @@ class PieceEncoder:
         hashes = np.zeros((length + 1, words), np.uint64)
         for size in range(1, min(length, self._longest) + 1):
             hashes = _extend(hashes[:-1], characters[size - 1 :])
-            places = np.searchsorted(self._keys[:-1], hashes)
+            places = self._first_key_from[_lead(hashes)]
+            is_further = self._keys[places] < hashes
+            places[is_further] = np.searchsorted(self._keys[:-1], hashes[is_further])
             is_piece, missing = self._keys[places] == hashes, UNKNOWN if size == 1 else NO_PIECE
             lattice[size - 1 :, -size] = np.where(is_piece, self._pieces[places], missing)
         return lattice
 
+    @cached_property
+    def _recent_steps(self) -> np.ndarray:
+        """Steps packed into one number each, whose lowest bit says whether they are forbidden."""
+        return np.zeros(2**_PLACE_BITS, np.int64)
+
+    def _are_forbidden(self, previous: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """The vocabulary's answers for many steps. It is asked only about those not seen lately."""
+        steps = (previous.astype(np.int64) - UNKNOWN + 1 << 32) + 2 * (pieces - UNKNOWN)
+        places = _lead(scramble(steps.view(np.uint64)))
+        known = self._recent_steps[places]
+        if (missed := np.flatnonzero(known >> 1 != steps >> 1)).size:
+            _, first, which = np.unique(steps[missed], return_index=True, return_inverse=True)
+            asked = previous[missed[first]].tolist(), pieces[missed[first]].tolist()
+            answers = np.fromiter(map(self._vocabulary.forbids, *asked), bool)
+            self._recent_steps[places[missed]] = known[missed] = steps[missed] + answers[which]
+        return known & 1 == 1
+
     def _as_ids(self, ending_here: np.ndarray, points: np.ndarray, bounds: np.ndarray) -> pa.Array:
         is_unknown, counts = ending_here == UNKNOWN, (ending_here != NO_PIECE).astype(np.int32)
         strangers, byte_ids = points[is_unknown], np.array(self._vocabulary.byte_ids)
@@ -153,6 +177,10 @@ class PieceEncoder:
         return pa.ListArray.from_arrays(offsets, ids)
 
 
+def _lead(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> 64 - _PLACE_BITS).view(np.int64)
+
+
 def _extend(hashes: np.ndarray, characters: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of strings that are one character longer."""
     return scramble(hashes + characters + np.uint64(1))
