@@ -169,20 +169,20 @@ class ShardReader:
 
 
 def read_training_order(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
-    """``slot`` and the padded binary ``ids`` of all records from ``start`` on, a shard per task."""
+    """``slot`` and the padded binary ``ids`` of all records from slot ``start`` on."""
     prepare_workers(spark)
     reader = ShardReader(full_path(spark, folder))
-    per_shard = reader.layout.shard_sequences
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
-            for slot, ids in reader.batches(max(start, shard * per_shard), (shard + 1) * per_shard):
+        for slots in (batch["id"].to_numpy() for batch in batches):
+            for slot, ids in reader.batches(int(slots[0]), int(slots[-1]) + 1):
                 records = byte_runs(ids.ravel(), np.arange(len(ids) + 1) * ids.shape[1])
                 yield pa.record_batch({"slot": slot + np.arange(len(ids)), "ids": records})
 
-    shards = range(start // per_shard, math.ceil(reader.sequences / per_shard))
-    numbers = spark.range(shards.start, shards.stop, numPartitions=max(len(shards), 1))
-    return numbers.mapInArrow(read, "slot long, ids binary")
+    # With a row per shard instead of per slot, Spark would think the result small and broadcast it.
+    tasks = max(math.ceil((reader.sequences - start) / reader.layout.shard_sequences), 1)
+    wanted = spark.range(start, reader.sequences, numPartitions=tasks)
+    return wanted.mapInArrow(read, "slot long, ids binary")
 
 
 def _shard_path(folder: str, shard: int) -> str:
