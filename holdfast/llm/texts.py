@@ -14,7 +14,8 @@ from xxhash import xxh3_64_intdigest
 from holdfast.functions.sql_text import quoted
 from holdfast.sources.workspace import ship_package
 
-SLICE_BYTES = 4 * 2**20
+BATCH_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * BATCH_BYTES
 MEMO_BYTES = 48 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -34,23 +35,31 @@ def prepare_workers(spark: SparkSession) -> None:
     """Ship the package, and keep Arrow batches small unless the session has chosen their size."""
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
-def text_function(
-    spark: SparkSession, kernel: Kernel, returns: str, slice_bytes: int = 2 * SLICE_BYTES
-) -> Callable[[str], Column]:
-    """A function of a text column's name, from a kernel that maps texts to one value each.
+def on_workers(spark: SparkSession, kernel: Kernel, slice_bytes: int = SLICE_BYTES) -> Kernel:
+    """A kernel, which maps texts to one value each, made ready to be called in tasks.
 
-    The kernel holds a model of fixed size and is broadcast, so whatever it builds lazily is kept
-    from one task to the next. It gets ``whole_text`` values, about ``slice_bytes`` at a time.
+    It holds a model of fixed size and is broadcast, so whatever it builds lazily is kept from one
+    task to the next. It gets about ``slice_bytes`` of text at a time.
     """
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(kernel)
+    return lambda texts: pa.concat_arrays(list(map(shared.value, _slices(texts, slice_bytes))))
+
+
+def text_function(
+    spark: SparkSession, kernel: Kernel, returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[str], Column]:
+    """A function of a text column's name that applies the kernel to its ``whole_text`` values."""
+    apply = on_workers(spark, kernel, slice_bytes)
 
     @F.arrow_udf(returns)
-    def of_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(part) for part in _slices(texts, slice_bytes)])
+    def of_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(apply, batches)
+        # The worker outlives the task, and would sit on every buffer that it has freed.
+        pa.default_memory_pool().release_unused()
 
     return lambda column: of_texts(whole_text(column))
 

@@ -40,7 +40,7 @@ def with_token_ids(
     Each id takes ``id_bytes`` bytes. A null or empty text gives ``end_id`` alone. The tokenizer
     file is read where the application starts; executors need no copy.
     """
-    encoder = Encoder(Path(tokenizer_path).read_text("utf-8"), end_id, id_bytes)
+    encoder = Encoder.from_file(tokenizer_path, end_id, id_bytes)
     return docs.withColumn("ids", text_function(docs.sparkSession, encoder, "binary")(text))
 
 
@@ -53,6 +53,11 @@ class Encoder:
             raise ValueError(f"Id {largest} does not fit in {id_bytes} bytes")
         self._definition, self._end_id, self._type = definition, end_id, f"<u{id_bytes}"
 
+    @classmethod
+    def from_file(cls, path: str, end_id: int, id_bytes: int) -> "Encoder":
+        """From a tokenizer's JSON file."""
+        return cls(Path(path).read_text("utf-8"), end_id, id_bytes)
+
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._memo:
             words, bounds = cut_words(texts, _word_starts)

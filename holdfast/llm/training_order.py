@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from holdfast.defaults import SEED
 from holdfast.llm.feistel import Permutation
-from holdfast.llm.texts import byte_runs, prepare_workers
-from holdfast.llm.tokens import with_token_ids
+from holdfast.llm.texts import byte_runs, on_workers, prepare_workers, whole_text
+from holdfast.llm.tokens import Encoder
 from holdfast.sources.tables import (
     arrow_location,
     full_path,
@@ -66,15 +66,15 @@ def chunk_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, layout: L
     last sequence can be short. A null or empty text adds ``end_id`` alone, a repeated row is
     repeated, and a null ``doc_id`` is listed as null. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenized = with_token_ids(texts, tokenizer_path, end_id, layout.id_bytes).drop("text")
+    encoder = Encoder.from_file(tokenizer_path, end_id, layout.id_bytes)
+    encode = on_workers(docs.sparkSession, encoder)
     schema = pa.schema({"doc_ids": pa.list_(pa.int64()), "ids": pa.binary()})
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, pending = [], b""
         for batch in batches:
             full = []
-            for doc_id, ids in zip(*batch.to_pydict().values()):
+            for doc_id, ids in zip(batch[0].to_pylist(), encode(batch[1]).to_pylist()):
                 pending += ids
                 whole = len(pending) - len(pending) % layout.stride
                 for start in range(0, whole, layout.stride):
@@ -87,7 +87,8 @@ def chunk_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, layout: L
         if pending:
             yield pa.RecordBatch.from_pylist([{"doc_ids": owners, "ids": pending}], schema)
 
-    return tokenized.mapInArrow(chunk, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text"))
+    return texts.mapInArrow(chunk, _SEQUENCES)
 
 
 def write_training_order(sequences: DataFrame, folder: str, layout: Layout) -> DataFrame:
