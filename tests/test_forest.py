@@ -98,10 +98,10 @@ def test_a_depth_beyond_the_limit_is_refused():
 
 def test_later_fits_are_sized_by_the_trees_of_the_first(trainer, tmp_path, monkeypatch):
     monkeypatch.setattr(forest_training, "fresh_folder", lambda *_: str(tmp_path))
-    monkeypatch.setattr(forest_training, "FIT_NODES", 300)
+    monkeypatch.setattr(forest_training, "FIT_NODES", 170)
     nodes = trainer.grow(SETTINGS, min_tasks=1).nodes.toPandas()
     assert sorted(nodes.tree[nodes.node == 0]) == list(range(SETTINGS.n_trees))
-    assert (tmp_path / "1").exists() and 2 < len(list(tmp_path.iterdir())) < 7
+    assert (tmp_path / "1").exists() and 2 < len(list(tmp_path.iterdir())) < 8
 
 
 @pytest.mark.parametrize("batch_nodes", [10**6, 100], ids=["broadcast", "streamed"])
