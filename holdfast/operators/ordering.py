@@ -19,6 +19,9 @@ MIN_RANGES = 32
 MAX_RANGES = 100_000
 SINGLE_RANGE_ROWS = 500
 
+# Ranges between single random keys would differ tenfold in size, so each spans several.
+_DRAWS_PER_RANGE = 8
+
 
 def with_ranges(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
     """The rows with a ``RANGE`` number that rises with the sort key, and the number of ranges.
@@ -31,8 +34,10 @@ def with_ranges(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, in
     total, picked = measure(rows).rows, []
     if total > SINGLE_RANGE_ROWS:
         wanted = min(max(total // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
-        is_bound = uniform_hash(F.col("_key")) < wanted / total
-        picked = [bound for (bound,) in keyed.where(is_bound).select(F.to_json("_key")).collect()]
+        drawn = keyed.where(uniform_hash(F.col("_key")) < wanted * _DRAWS_PER_RANGE / total)
+        in_order = drawn.select("_key").orderBy("_key").limit(2 * wanted * _DRAWS_PER_RANGE)
+        draws = [key for (key,) in in_order.select(F.to_json("_key")).collect()]
+        picked = draws[_DRAWS_PER_RANGE - 1 :: _DRAWS_PER_RANGE]
     return with_bounds_reached(keyed, "_key", picked, RANGE).drop("_key"), len(picked) + 1
 
 
