@@ -91,6 +91,8 @@ def cut_words(
     """All words of the texts, cut where a mask over their bytes says, and each text's bounds."""
     content, bounds = raw_bytes(texts)
     is_cut = np.append(word_starts(content), True)
+    # At a text's last byte the mask may have looked ahead into the next text.
+    is_cut[bounds - 1] = False
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return byte_runs(content, cuts).view(pa.string()), np.searchsorted(cuts, bounds)

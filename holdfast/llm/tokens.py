@@ -60,7 +60,7 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self._memo:
-            words, bounds = cut_words(texts, _word_starts)
+            words, bounds = cut_words(texts, self._word_starts)
             encoded = self._memo(words)
         else:
             encoded, bounds = self._encode(texts), np.arange(len(texts) + 1)
@@ -79,8 +79,8 @@ class Encoder:
 
     @cached_property
     def _memo(self) -> WordMemo | None:
-        probe = pa.array([_PROBE])
-        by_word = self._encode(cut_words(probe, _word_starts)[0])
+        probe = pa.array([" a ".join([_PROBE, *self._added_tokens, "z"])])
+        by_word = self._encode(cut_words(probe, self._word_starts)[0])
         return WordMemo(self._encode) if by_word.values == self._encode(probe).values else None
 
     def _encode(self, texts: pa.Array) -> pa.Array:
@@ -91,11 +91,18 @@ class Encoder:
         ]
         return pa.array(ids, pa.list_(pa.uint32()))
 
-
-def _word_starts(content: np.ndarray) -> np.ndarray:
-    """A space or line break before a visible character, and a stop or comma after a letter."""
-    starts = np.zeros(len(content), bool)
-    this, following = content[:-1], content[1:]
-    starts[:-1] = ((this == ord(" ")) | (this == ord("\n"))) & _STARTS_VISIBLE[following]
-    starts[1:] |= ((following == ord(".")) | (following == ord(","))) & _IS_LETTER[this]
-    return starts
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    def _word_starts(self, content: np.ndarray) -> np.ndarray:
+        """A space or line break before a visible character, and a stop or comma after a letter.
+
+        White space before an added token ends a stretch of text, and is left in one piece.
+        """
+        opens_word, starts = _STARTS_VISIBLE.copy(), np.zeros(len(content), bool)
+        opens_word[[token.encode()[0] for token in self._added_tokens]] = False
+        this, following = content[:-1], content[1:]
+        starts[:-1] = ((this == ord(" ")) | (this == ord("\n"))) & opens_word[following]
+        starts[1:] |= ((following == ord(".")) | (following == ord(","))) & _IS_LETTER[this]
+        return starts

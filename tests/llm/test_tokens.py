@@ -4,13 +4,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from holdfast.llm.texts import WordMemo
-from holdfast.llm.tokens import Encoder, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS
+from holdfast.llm.tokens import Encoder, tokenizer_file, with_token_ids
+from tests.comparison import assert_rows
+from tests.llm.corpus import ODD_TEXTS, odd_documents
 
 TRICKY = [*" \n\t\r.,'sAé1!\x85\xa0", "\N{EM SPACE}", "\N{COMBINING TILDE}", "<|endoftext|>"]
 
@@ -26,6 +27,7 @@ def test_word_by_word_gives_the_ids_of_whole_texts(name):
     encoder, tokenizer = Encoder(definition, end_id=7, id_bytes=2), Tokenizer.from_str(definition)
 
     @settings(max_examples=300, deadline=None, database=None)
+    @example(["\n\n", ".", "a\n\n<|endoftext|>"])
     @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=1))
     def check(texts):
         assert_encodes_like_the_tokenizer(encoder, tokenizer, texts)
@@ -41,6 +43,14 @@ def test_a_tokenizer_that_treats_the_first_word_specially_gets_whole_texts():
     assert_encodes_like_the_tokenizer(Encoder(edited, 7, 2), Tokenizer.from_str(edited), ["a.\nb"])
 
 
+def test_odd_documents_get_their_ids_and_the_closing_one(spark, word_tokenizer, plain_ids):
+    docs, rows = odd_documents(spark)
+    assert_rows(
+        with_token_ids(docs, word_tokenizer, end_id=7).select("doc_id", "ids"),
+        [(key, np.array([*plain_ids(text), 7], "<u4").tobytes()) for key, text in rows],
+    )
+
+
 def test_ids_must_fit_their_width(word_tokenizer):
     with pytest.raises(ValueError, match="does not fit"):
         Encoder(Path(word_tokenizer).read_text("utf-8"), end_id=0, id_bytes=1)
