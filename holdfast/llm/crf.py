@@ -10,6 +10,7 @@ label could follow itself through hundreds of look-alike words.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ _OFFSETS = range(-REACH, REACH + 1)
 _IMPOSSIBLE, _NEGLIGIBLE = -1e4, -200
 _ROUNDING = 1e-2
 _ROW_TOKENS = 96
+_TOKENS_AT_ONCE = 2**13
 
 
 @dataclass(frozen=True)
@@ -59,20 +61,27 @@ class ChainModel:
 
         return model_at(minimise(objective, np.zeros(allowed.size + math.prod(shape)), steps))
 
-    def emissions(self, features: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Each label's score at each token of a flat, padded array."""
+    def emissions(
+        self, features: np.ndarray, tokens: np.ndarray
+    ) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that gives each label's score at some places of a flat, padded array."""
         tables = (features @ self.weights).astype(np.float32)
         tables[REACH, PADDING, OUTSIDE + 1 :] = _IMPOSSIBLE
-        scores = np.zeros((len(tokens), len(self.transitions)), np.float32)
-        for table, offset in zip(tables, _OFFSETS):
-            scores += table.take(np.roll(tokens, -offset), axis=0)
-        return scores
+
+        def at(places: np.ndarray) -> np.ndarray:
+            scores = np.zeros((*places.shape, len(self.positions)), np.float32)
+            for table, offset in zip(tables, _OFFSETS):
+                scores += table.take(tokens.take(places + offset, mode="clip"), axis=0)
+            return scores
+
+        return at
 
     def loss(
         self, features: np.ndarray, tokens: np.ndarray, labels: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """Minus the log-likelihood of padded rows, and its gradients by forward-backward."""
-        scores = self.emissions(features, tokens.ravel()).reshape(*tokens.shape, -1).astype(float)
+        places = np.arange(tokens.size).reshape(tokens.shape)
+        scores = self.emissions(features, tokens.ravel())(places).astype(float)
         scores -= scores.max(axis=2, keepdims=True)
         likely = np.exp(np.maximum(scores, _NEGLIGIBLE)).swapaxes(0, 1)
         moves = np.exp(self.transitions)
@@ -107,15 +116,21 @@ class ChainModel:
         Tokens that are provably outside cut the chain into independent stretches. Stretches of
         similar length then run through Viterbi together.
         """
-        scores = self.emissions(features, tokens)
-        changes = np.flatnonzero(np.diff(self._may_be_inside(scores), prepend=False, append=False))
+        scores_at, is_open = self.emissions(features, tokens), np.zeros(len(tokens), bool)
+        for first in range(0, len(tokens), _TOKENS_AT_ONCE):
+            stop = min(first + _TOKENS_AT_ONCE + self.positions.max(), len(tokens))
+            is_open[first:stop] |= self._may_be_inside(scores_at(np.arange(first, stop)))
+        changes = np.flatnonzero(np.diff(is_open, prepend=False, append=False))
         starts, lengths = changes[::2], np.diff(changes)[::2]
-        labels = np.full(len(tokens), OUTSIDE)
+
+        labels = np.full(len(tokens), OUTSIDE, np.int16)
         widths = 2 ** np.ceil(np.log2(lengths + 1)).astype(int)
         for width in np.unique(widths):
-            is_real = np.arange(width) < lengths[widths == width, None]
-            places = (starts[widths == width, None] + np.arange(width)) * is_real
-            labels[places[is_real]] = viterbi(scores[places], self.transitions)[is_real]
+            alike, step = np.flatnonzero(widths == width), max(_TOKENS_AT_ONCE // width, 1)
+            for batch in np.split(alike, range(step, len(alike), step)):
+                is_real = np.arange(width) < lengths[batch, None]
+                places = (starts[batch, None] + np.arange(width)) * is_real
+                labels[places[is_real]] = viterbi(scores_at(places), self.transitions)[is_real]
         return labels
 
     def _may_be_inside(self, scores: np.ndarray) -> np.ndarray:

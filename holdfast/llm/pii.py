@@ -32,7 +32,7 @@ _SPAN_WORDS = 12
 # What a tagged span must also pass, as no shape shows it.
 _CHECKS = {"card_number": is_card_number, "phone_number": is_phone_number}
 
-_SLICE_BYTES = 2**18
+_SLICE_BYTES = 2**20
 _SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _SPAN_ARROW = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from holdfast.llm import jobs
+from holdfast.llm import crf, jobs
 from holdfast.llm.crf import ChainModel, viterbi
 from holdfast.llm.pii import Tagger, find_personal_data, redact_personal_data
 from holdfast.llm.pii_examples import EXAMPLE_SCHEMA, starter_examples, starter_rows
@@ -57,7 +57,7 @@ def random_chain(seed):
 
 
 def path_scores(model, features, tokens):
-    scores = model.emissions(features, tokens)
+    scores = model.emissions(features, tokens)(np.arange(len(tokens)))
     paths = np.array([(0, 0, *inner, 0, 0) for inner in product(range(4), repeat=len(tokens) - 4)])
     moves = model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     return paths, scores[np.arange(len(tokens)), paths].sum(axis=1) + moves
@@ -83,14 +83,15 @@ def test_very_long_runs_are_passed_in_linear_time():
 
 
 @pytest.mark.parametrize("seed", range(8))
-def test_decoding_finds_the_best_of_all_paths(seed):
+def test_decoding_finds_the_best_of_all_paths(seed, monkeypatch):
+    monkeypatch.setattr(crf, "_TOKENS_AT_ONCE", 7)
     model, features = random_chain(seed)
     words = np.random.default_rng(seed).integers(1, 3, 400)
     short, long = (np.pad(tokens, 2) for tokens in (words[:5], words))
     paths, totals = path_scores(model, features, short)
     assert model.decode(features, short).tolist() == paths[totals.argmax()].tolist()
 
-    scores = model.emissions(features, long)
+    scores = model.emissions(features, long)(np.arange(len(long)))
     pruned, full = (
         scores[np.arange(len(long)), path].sum() + model.transitions[path[:-1], path[1:]].sum()
         for path in (model.decode(features, long), viterbi(scores[None], model.transitions)[0])
