@@ -65,6 +65,13 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of input files that the session gives to one task."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").lower()
+    number, unit = re.match(r"\s*(\d+)([kmgt]?)", setting).groups()
+    return int(number) * 1024 ** "bkmgt".index(unit)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """The absolute URI that Spark takes the path to mean."""
     file_system, location = _locate(spark, path)
