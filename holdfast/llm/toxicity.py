@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.llm.stored_arrays import load_arrays, save_arrays
@@ -29,7 +29,7 @@ _THRESHOLD_STEPS = 100
 class SampleBound:
     """The most labelled documents of each class, and words in them, that the network learns from.
 
-    Documents are drawn by a hash of their id and always taken whole.
+    Documents are drawn by a hash of their id. Each is taken whole if its words still fit.
     """
 
     documents: int = 8_000
@@ -55,11 +55,17 @@ def fit_toxicity(
     )
     chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     hashed = chosen.withColumn("words", text_function(docs.sparkSession, _hash, "binary")("text"))
-    sample = hashed.groupBy("doc_id", "toxic", "lot").agg(F.max("words").alias("words"))
-
-    so_far = F.sum(F.length("words") / 4).over(Window.partitionBy("toxic").orderBy("lot", "doc_id"))
-    rows = sample.withColumn("so_far", so_far).where(F.col("so_far") <= bound.words).collect()
-    rows.sort(key=lambda row: (row.lot, row.doc_id))
+    once_each = hashed.groupBy("doc_id", "toxic", "lot").agg(F.max("words").alias("words"))
+    sample = materialize(once_each)
+
+    sizes = sample.selectExpr("lot", "toxic", "length(words) div 4").collect()
+    room, taken = dict.fromkeys((0, 1), bound.words), []
+    for lot, label, words in sorted(sizes):
+        if words <= room[label]:
+            room[label] -= words
+            taken.append(lot)
+    lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(taken, pa.int64())}))
+    rows = sorted(sample.join(F.broadcast(lots), "lot", "left_semi").collect())
     texts = [np.frombuffer(row.words, np.uint32) for row in rows]
     return TextNetwork.fit(texts, np.array([row.toxic for row in rows], int), settings)
 
