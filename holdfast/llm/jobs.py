@@ -18,7 +18,7 @@ from holdfast.llm.sharding import document_size, write_shards
 from holdfast.llm.simhash import near_duplicate_groups
 from holdfast.llm.token_counts import with_token_count
 from holdfast.llm.tokens import tokenizer_file
-from holdfast.llm.toxicity import THRESHOLD, fit_toxicity, judge_toxicity
+from holdfast.llm.toxicity import THRESHOLD, fit_toxicity, rate_toxicity
 from holdfast.llm.training_order import (
     Layout,
     chunk_sequences,
@@ -94,7 +94,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
-    return judge_toxicity(docs, labels, fit_toxicity(docs, labels)).select(
+    return rate_toxicity(docs, labels, fit_toxicity(docs, labels)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

@@ -4,7 +4,7 @@ Filters of several widths slide over a text's embeddings, each keeps its largest
 and a logistic unit weighs those. One offending passage thus counts however long the text is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -115,8 +115,12 @@ class TextNetwork:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text."""
-        pooled = [self.pool(self.rows(word_buckets(text)))[0] for text in texts.to_pylist()]
-        return pa.array(self.probabilities(np.reshape(pooled, (len(texts), len(self.weights)))))
+        return pa.array(self.score(map(word_buckets, texts.to_pylist())))
+
+    def score(self, texts: Iterable[np.ndarray]) -> np.ndarray:
+        """The same for texts of word buckets."""
+        pooled = [self.pool(self.rows(text))[0] for text in texts]
+        return self.probabilities(np.reshape(pooled, (-1, len(self.weights))))
 
     def rows(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding row of each word, with enough blanks around them for every window."""

@@ -5,10 +5,11 @@ Scoring is one narrow pass. Thresholds come from a histogram of all labelled doc
 """
 
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.stored_arrays import load_arrays, save_arrays
@@ -23,6 +24,7 @@ THRESHOLD = 0.7
 MIN_CLASS_DOCUMENTS = 20
 
 _THRESHOLD_STEPS = 100
+_CALIBRATION_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -36,62 +38,66 @@ class SampleBound:
     words: int = 6_000_000
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A network, and for the id hashes of its ``sampled`` documents their ``unseen_scores``.
+
+    The network partly knows those documents by heart, which would mislead the thresholds. They are
+    therefore calibrated on scores from like networks that were fitted without them.
+    """
+
+    network: TextNetwork
+    sampled: np.ndarray
+    unseen_scores: np.ndarray
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model at the path."""
+        own = {"sampled": self.sampled, "unseen_scores": self.unseen_scores}
+        save_arrays(spark, path, own | vars(self.network))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what ``save`` stored."""
+        arrays = load_arrays(spark, path)
+        own = arrays.pop("sampled"), arrays.pop("unseen_scores")
+        return cls(TextNetwork(**arrays), *own)
+
+    def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
+        """Add or replace ``score``, from 0 to 1, of the whole text. Null scores like empty."""
+        scorer = text_function(docs.sparkSession, self.network, "double")
+        return docs.withColumn("score", scorer(text))
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     bound: SampleBound = SampleBound(),
     settings: NetworkSettings = NetworkSettings(),
-) -> TextNetwork:
+) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     Null ids and labels are ignored. A document that is labelled both ways is toxic, and rows that
     share an id count once. Without both classes every text will score one half.
     """
-    present = _one_label_each(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    drawn = materialize(present.withColumn("lot", F.xxhash64("doc_id", F.lit(settings.seed))))
-    clean, toxic = (
-        drawn.where(F.col("toxic") == label).orderBy("lot", "doc_id").limit(bound.documents)
-        for label in (0, 1)
-    )
-    chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
-    hashed = chosen.withColumn("words", text_function(docs.sparkSession, _hash, "binary")("text"))
-    once_each = hashed.groupBy("doc_id", "toxic", "lot").agg(F.max("words").alias("words"))
-    sample = materialize(once_each)
-
-    sizes = sample.selectExpr("lot", "toxic", "length(words) div 4").collect()
-    room, taken = dict.fromkeys((0, 1), bound.words), []
-    for lot, label, words in sorted(sizes):
-        if words <= room[label]:
-            room[label] -= words
-            taken.append(lot)
-    lots = docs.sparkSession.createDataFrame(pa.table({"lot": pa.array(taken, pa.int64())}))
-    rows = sorted(sample.join(F.broadcast(lots), "lot", "left_semi").collect())
-    texts = [np.frombuffer(row.words, np.uint32) for row in rows]
-    return TextNetwork.fit(texts, np.array([row.toxic for row in rows], int), settings)
-
-
-def save_network(spark: SparkSession, path: str, network: TextNetwork) -> None:
-    """Store a fitted network, to score later corpora without their labels."""
-    save_arrays(spark, path, vars(network))
-
-
-def load_network(spark: SparkSession, path: str) -> TextNetwork:
-    """Read what ``save_network`` stored."""
-    return TextNetwork(**load_arrays(spark, path))
-
-
-def with_toxicity_score(docs: DataFrame, network: TextNetwork, text: str = "text") -> DataFrame:
-    """Add or replace ``score``, from 0 to 1, of the whole text. Null scores like an empty text."""
-    return docs.withColumn("score", text_function(docs.sparkSession, network, "double")(text))
+    sample = _draw_sample(docs, labels, bound)
+    texts = [np.frombuffer(row.words, np.uint32) for row in sample]
+    toxic, unseen = np.array([row.toxic for row in sample], int), np.zeros(len(sample))
+    folds = np.arange(len(sample)) % _CALIBRATION_FOLDS
+    for fold in range(_CALIBRATION_FOLDS):
+        is_out = folds == fold
+        network = TextNetwork.fit(list(compress(texts, ~is_out)), toxic[~is_out], settings)
+        unseen[is_out] = network.score(compress(texts, is_out))
+    sampled = np.array([row.id_hash for row in sample], np.int64)
+    return ToxicityModel(TextNetwork.fit(texts, toxic, settings), sampled, unseen)
 
 
 def calibrate_thresholds(
     scored: DataFrame, labels: DataFrame, default: float = THRESHOLD
 ) -> DataFrame:
-    """Each ``lang``'s ``threshold``, in steps of 0.01, with the best F1 on all its labelled rows.
+    """Each ``lang``'s ``threshold``, in steps of 0.01, by F1 on all its labelled rows.
 
-    Among equally good ones the nearest to ``default`` wins, then the higher. A null language, or
-    one with too few labels of either class, has no row.
+    Of those within a standard error of the best F1, the nearest to ``default`` wins, then the
+    higher. A null language, or one with too few labels of either class, has no row.
     """
     step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
     histogram = (
@@ -101,7 +107,7 @@ def calibrate_thresholds(
         .groupBy("lang", "step")
         .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("rows"))
     )
-    outcomes = (
+    good_enough = (
         histogram.selectExpr("*", f"explode(sequence(1, {_THRESHOLD_STEPS - 1})) AS cut")
         .groupBy("lang", (F.col("cut") / _THRESHOLD_STEPS).alias("threshold"))
         .agg(
@@ -111,43 +117,71 @@ def calibrate_thresholds(
             F.expr("sum(rows - toxic)").alias("clean"),
         )
         .where(F.least("toxic", "clean") >= MIN_CLASS_DOCUMENTS)
+        .withColumn("f1", F.expr("2 * caught / (flagged + toxic)"))
+        .withColumn("best", F.max("f1").over(Window.partitionBy("lang")))
+        .where("f1 >= best - sqrt(best * (1 - best) / toxic)")
     )
-    f1, drift = F.expr("2 * caught / (flagged + toxic)"), F.abs(F.col("threshold") - default)
-    best = F.max_by("threshold", F.struct(f1, -F.round(drift, 9), "threshold"))
-    return outcomes.groupBy("lang").agg(best.alias("threshold"))
+    drift = F.round(F.abs(F.col("threshold") - default), 9)
+    nearest = F.max_by("threshold", F.struct(-drift, "threshold"))
+    return good_enough.groupBy("lang").agg(nearest.alias("threshold"))
 
 
-def judge_toxicity(
-    docs: DataFrame, labels: DataFrame, network: TextNetwork, default: float = THRESHOLD
+def rate_toxicity(
+    docs: DataFrame, labels: DataFrame, model: ToxicityModel, default: float = THRESHOLD
 ) -> DataFrame:
     """``doc_id``, ``lang``, ``score``, ``threshold`` and ``rejected`` for every row, repeats too.
 
     A document is rejected from its language's threshold on, or from ``default`` if it has none.
     Other columns are ignored, and no documents give no rows.
     """
-    scored = with_toxicity_score(docs.select("doc_id", "lang", "text"), network)
-    scored = materialize(scored.drop("text"))
+    scored = materialize(model.score(docs.select("doc_id", "lang", "text")).drop("text"))
+    unseen = _as_broadcast(docs.sparkSession, id_hash=model.sampled, unseen=model.unseen_scores)
+    fair = scored.join(unseen, F.xxhash64("doc_id") == F.col("id_hash"), "left")
+    fair = fair.withColumn("score", F.coalesce("unseen", "score"))
+    rated = lookup_join(scored, calibrate_thresholds(fair, labels, default), ["lang"], "left")
     threshold = F.coalesce("threshold", F.lit(default))
-    return lookup_join(
-        scored, calibrate_thresholds(scored, labels, default), ["lang"], "left"
-    ).select(
-        *scored.columns,
-        threshold.alias("threshold"),
-        (F.col("score") >= threshold).alias("rejected"),
-    )
+    rejected = (F.col("score") >= threshold).alias("rejected")
+    return rated.select(*scored.columns, threshold.alias("threshold"), rejected)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, network: TextNetwork) -> DataFrame:
-    """The rows that ``judge_toxicity`` does not reject, with all their columns.
+def drop_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows that ``rate_toxicity`` does not reject, with all their columns.
 
     Rows that share an id, null included, go together if one of them is rejected.
     """
-    rejected = judge_toxicity(docs, labels, network).where("rejected")
+    rejected = rate_toxicity(docs, labels, model).where("rejected")
     key = F.struct("doc_id").alias("key")
     rows = docs.select(key, F.struct("*").alias("row"))
     return lookup_join(rows, rejected.select(key).distinct(), ["key"], "left_anti").select("row.*")
 
 
+def _draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> list[Row]:
+    """The ``id_hash``, ``toxic`` and hashed ``words`` of the sample, in the order of the draw."""
+    present = _one_label_each(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
+    hashed_ids = materialize(present.withColumn("id_hash", F.xxhash64("doc_id")))
+    clean, toxic = (
+        hashed_ids.where(F.col("toxic") == label).orderBy("id_hash").limit(bound.documents)
+        for label in (0, 1)
+    )
+    chosen = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
+    hashed = chosen.withColumn("words", text_function(docs.sparkSession, _hash, "binary")("text"))
+    sample = materialize(hashed.groupBy("id_hash", "toxic").agg(F.max("words").alias("words")))
+
+    sizes = sample.selectExpr("id_hash", "toxic", "length(words) div 4").collect()
+    room, taken = dict.fromkeys((0, 1), bound.words), []
+    for id_hash, label, words in sorted(sizes):
+        if words <= room[label]:
+            room[label] -= words
+            taken.append(id_hash)
+    fitting = _as_broadcast(docs.sparkSession, id_hash=np.array(taken, np.int64))
+    return sorted(sample.join(fitting, "id_hash", "left_semi").collect())
+
+
+def _as_broadcast(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """A table with at most a row per sampled document, and so of bounded size."""
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+
 def _one_label_each(labels: DataFrame) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     return known.groupBy("doc_id").agg(F.expr("max(int(toxic))").alias("toxic"))

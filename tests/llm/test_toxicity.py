@@ -11,12 +11,11 @@ from holdfast.llm import jobs
 from holdfast.llm.text_cnn import NetworkSettings, TextNetwork, word_buckets
 from holdfast.llm.toxicity import (
     SampleBound,
+    ToxicityModel,
     calibrate_thresholds,
     drop_toxic,
     fit_toxicity,
-    judge_toxicity,
-    load_network,
-    save_network,
+    rate_toxicity,
 )
 from holdfast.sources.tables import read_table
 from tests.builders import table
@@ -44,20 +43,30 @@ def corpus(spark):
 
 
 @pytest.fixture(scope="module")
-def network(corpus):
+def model(corpus):
     return fit_toxicity(*corpus)
 
 
-def test_one_word_counts_anywhere_in_a_very_long_text(network):
-    text = prose(50_000, seed=5_000)
+def test_one_word_counts_anywhere_in_a_very_long_text(model):
+    network, text = model.network, prose(50_000, seed=5_000)
     assert scores(network, [text + "Snorfle!", "BLARG, " + text]).min() > 0.7
     assert scores(network, [text, ""]).max() < 0.7
 
 
-def test_a_stored_network_gives_the_same_scores(spark, network, tmp_path):
-    save_network(spark, f"{tmp_path}/network", network)
-    texts, reloaded = ["a blarg", prose(20, seed=1)], load_network(spark, f"{tmp_path}/network")
-    assert (scores(reloaded, texts) == scores(network, texts)).all()
+def test_a_stored_model_gives_the_same_ratings(spark, corpus, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    docs, labels = corpus[0].withColumn("lang", F.lit("en")), corpus[1]
+    reloaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    assert_rows(rate_toxicity(docs, labels, reloaded), rate_toxicity(docs, labels, model))
+
+
+def test_labels_learned_by_heart_do_not_reach_the_calibration(spark):
+    docs = documents(spark, [f"twin{number // 2} {prose(9, number)}" for number in range(200)])
+    labels = docs.selectExpr("doc_id", "doc_id div 2 % 2 AS toxic")
+    model = fit_toxicity(docs, labels)
+    rows = model.score(docs).join(labels, "doc_id").sort(F.xxhash64("doc_id")).toPandas()
+    seen, unseen = (np.mean((own > 0.5) == rows.toxic) for own in (rows.score, model.unseen_scores))
+    assert seen > 0.95 and unseen < 0.85
 
 
 def test_wide_filters_learn_an_order_of_harmless_words():
@@ -68,13 +77,19 @@ def test_wide_filters_learn_an_order_of_harmless_words():
 
 
 def test_the_fit_keeps_to_its_bound_in_any_partitioning(corpus, monkeypatch):
-    monkeypatch.setattr(TextNetwork, "fit", lambda texts, labels, _: ([*map(len, texts)], labels))
-    docs, labels = corpus
-    sizes, classes = fit_toxicity(docs, labels, SampleBound(documents=10))
-    assert np.bincount(classes).tolist() == [10, 10]
-    assert fit_toxicity(docs.union(docs).repartition(5), labels, SampleBound(10))[0] == sizes
-    sizes, classes = fit_toxicity(docs, labels, SampleBound(words=500))
-    assert all(400 < words <= 500 for words in np.bincount(classes, sizes))
+    (docs, labels), fit, fits = corpus, TextNetwork.fit, []
+
+    def record(texts, classes, _):
+        fits.append(([*map(len, texts)], classes))
+        return fit(texts, classes, NetworkSettings(steps=0))
+
+    monkeypatch.setattr(TextNetwork, "fit", record)
+    drawn = fit_toxicity(docs, labels, SampleBound(documents=10)).sampled
+    assert np.bincount(fits[-1][1]).tolist() == [10, 10]
+    repeated = docs.union(docs).repartition(5)
+    assert (fit_toxicity(repeated, labels, SampleBound(documents=10)).sampled == drawn).all()
+    fit_toxicity(docs, labels, SampleBound(words=500))
+    assert all(400 < words <= 500 for words in np.bincount(fits[-1][1], fits[-1][0]))
 
 
 def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
@@ -85,21 +100,21 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     assert_rows(calibrate_thresholds(scored, scored), [("low", 0.3), ("high", 0.86), ("wide", 0.7)])
 
 
-def test_odd_documents_stay_and_toxic_ones_go(spark, network):
+def test_odd_documents_stay_and_toxic_ones_go(spark, model):
     docs = odd_documents(spark)[0].withColumn("lang", F.when(F.col("doc_id") > 3, "en"))
     toxic = documents(spark, ["you grumpkin"] * 2, [77, 77])
     mixed, no_labels = docs.unionByName(toxic, allowMissingColumns=True), table(spark, LABELS, [])
-    judged = judge_toxicity(mixed, no_labels, network).collect()
-    score = {row.doc_id: row.score for row in judged}
-    assert len(judged) == mixed.count() and 0 <= score[0] == score[1] < 0.7
-    assert_rows(drop_toxic(mixed, no_labels, network), docs)
+    rated = rate_toxicity(mixed, no_labels, model).collect()
+    score = {row.doc_id: row.score for row in rated}
+    assert len(rated) == mixed.count() and 0 <= score[0] == score[1] < 0.7
+    assert_rows(drop_toxic(mixed, no_labels, model), docs)
 
 
 def test_without_documents_or_labels_nothing_is_learned_or_rejected(spark):
     docs, labels = documents(spark, []).withColumn("lang", F.lit("en")), table(spark, LABELS, [])
-    network = fit_toxicity(docs, labels)
-    assert scores(network, ["anything", ""]).tolist() == [0.5, 0.5]
-    assert drop_toxic(docs, labels, network).count() == 0
+    model = fit_toxicity(docs, labels)
+    assert scores(model.network, ["anything", ""]).tolist() == [0.5, 0.5]
+    assert drop_toxic(docs, labels, model).count() == 0
 
 
 def test_the_job_ranks_held_out_documents_without_their_labels(spark, medium_data, tmp_path):
