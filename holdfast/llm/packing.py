@@ -24,6 +24,7 @@ from holdfast.sources.workspace import stage
 SEQUENCE_TOKENS = 2048
 ID_BYTES = 4
 
+_ISLANDS_PER_TASK = 32
 _MEMBER = "pool long, island int, lengths array<int>, genome array<int>, bins int, looseness double"
 
 
@@ -125,6 +126,7 @@ def _place(sizes: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
 
 def _best_genomes(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     prepare_workers(pools.sparkSession)
+    tasks = max(math.ceil(pools.count() * evolution.islands / _ISLANDS_PER_TASK), 1)
     members = pools.withColumns(
         {
             "island": F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))),
@@ -132,7 +134,9 @@ def _best_genomes(pools: DataFrame, capacity: int, evolution: Evolution) -> Data
         }
     )
     for epoch in range(evolution.epochs):
-        members = run_epoch(members, epoch, capacity, evolution)
+        # The work is in the breeding, not in the bytes, so partitions must not be coalesced.
+        spread = members.repartition(tasks, "pool", "island")
+        members = run_epoch(spread, epoch, capacity, evolution)
     best = F.min(F.struct("bins", "looseness", "genome"))["genome"]
     return members.groupBy("pool").agg(best.alias("genome"))
 
