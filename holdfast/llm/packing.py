@@ -8,6 +8,7 @@ the next island of a ring, through a shuffle. The search sees only lengths, neve
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from holdfast.defaults import SEED
 from holdfast.llm.bin_evolution import Island
-from holdfast.llm.texts import prepare_workers
-from holdfast.llm.tokens import with_token_ids
+from holdfast.llm.texts import prepare_workers, text_function
+from holdfast.llm.tokens import Encoder
 from holdfast.operators.ordering import with_rank
 from holdfast.sources.workspace import stage
 
@@ -49,11 +50,9 @@ def cut_pieces(
     32-bit integers; other columns are ignored. A null or empty text gives one piece of one id. A
     repeated row gives its pieces again, and a null ``doc_id`` is carried like any other.
     """
-    tokenized = with_token_ids(docs.select("doc_id", "text"), tokenizer_path, end_id, ID_BYTES)
-    stride = capacity * ID_BYTES
-    numbers = f"sequence(0, int((length(ids) - 1) div {stride}))"
-    parts = F.expr(f"transform({numbers}, n -> substring(ids, n * {stride} + 1, {stride}))")
-    return tokenized.select("doc_id", F.posexplode(parts).alias("piece", "ids")).selectExpr(
+    cut = partial(_cut, Encoder.from_file(tokenizer_path, end_id, ID_BYTES), capacity * ID_BYTES)
+    parts = text_function(docs.sparkSession, cut, "array<binary>")("text")
+    return docs.select("doc_id", F.posexplode(parts).alias("piece", "ids")).selectExpr(
         "doc_id",
         "piece",
         f"piece * {capacity}L AS start",
@@ -103,6 +102,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _cut(encoder: Encoder, stride: int, texts: pa.Array) -> pa.Array:
+    encoded = encoder(texts).to_pylist()
+    parts = [[ids[at : at + stride] for at in range(0, len(ids), stride)] for ids in encoded]
+    return pa.array(parts, pa.list_(pa.binary()))
+
+
 def _place(sizes: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     pools = max(math.ceil(sizes.count() / evolution.pool_pieces), 1)
     order = [-F.col("length"), F.col("doc_id"), F.col("piece"), F.col("row_no")]
