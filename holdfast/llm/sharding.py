@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 from holdfast.llm.texts import prepare_workers
 from holdfast.operators.ordering import with_bounds_reached, with_running_totals
 from holdfast.session import concurrently
-from holdfast.sources.tables import write_table
+from holdfast.sources.tables import split_bytes, write_table
 from holdfast.sources.workspace import materialize
 
 # What a row costs besides its text.
 ROW_BYTES = 16
 
-# A run is one task and one file. Runs grow only where there would be more than ``MAX_RUNS``.
-RUN_BYTES = 256 * 2**20
+# A run is one task and one file. Runs outgrow their given size only to keep within this number.
 MAX_RUNS = 200_000
 
 CELL_BITS = 8
@@ -47,7 +46,7 @@ def write_shards(
     dimensions: Sequence[str | Column],
     shards: int,
     balance: Literal["rows", "bytes"] = "rows",
-    run_bytes: int = RUN_BYTES,
+    run_bytes: int | None = None,
 ) -> DataFrame:
     """Store ``assign_shards`` as Parquet, in a folder per shard, and return it as read back."""
     placed = assign_shards(docs, dimensions, shards, balance, run_bytes)
@@ -59,7 +58,7 @@ def assign_shards(
     dimensions: Sequence[str | Column],
     shards: int,
     balance: Literal["rows", "bytes"] = "rows",
-    run_bytes: int = RUN_BYTES,
+    run_bytes: int | None = None,
 ) -> DataFrame:
     """Add or replace ``curve_index``, ``shard`` and ``slot``, the gapless place in the shard.
 
@@ -67,6 +66,8 @@ def assign_shards(
     dimension's lowest value. Rows of one cell are ordered by a hash of the text, which puts copies
     side by side, and then by ``doc_id``. Rows that agree in all that stay in one shard, even at the
     cost of balance. With fewer rows than shards some stay empty. All other columns are carried.
+
+    ``run_bytes`` defaults to the session's ``spark.sql.files.maxPartitionBytes``.
     """
     if shards < 1 or balance not in ("rows", "bytes") or not 0 < len(dimensions) * CELL_BITS < 64:
         raise ValueError("Expected at least one shard, rows or bytes, and one to seven dimensions")
@@ -83,7 +84,7 @@ def assign_shards(
     keys = materialize(rows.drop("row"))
     edges = concurrently(docs.sparkSession, [partial(_cell_edges, keys, axis) for axis in axes])
     on_curve = partial(_with_curve_key, edges=dict(zip(axes, edges)))
-    runs = _cut_runs(on_curve(keys), shards, balance, run_bytes)
+    runs = _cut_runs(on_curve(keys), shards, balance, run_bytes or split_bytes(docs.sparkSession))
 
     firsts = json.dumps([{"shard": run.shard, "slot": run.slot} for run in runs])
     first = F.from_json(F.lit(firsts), "array<struct<shard: int, slot: long>>")[F.col("run")]
