@@ -80,7 +80,7 @@ def drop_near_duplicates(
     id cannot be told apart and all stay. The texts are not shuffled if the rest are few.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    special = broadcast_if_small(
+    special = materialize(
         groups.where("doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("any(doc_id = component_id)").alias("stays"), F.count("*").alias("rows"))
@@ -88,10 +88,10 @@ def drop_near_duplicates(
         .drop("rows")
     )
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = rows.join(special, "doc_id", "left_anti").select("row.*")
+    kept = rows.join(broadcast_if_small(special), "doc_id", "left_anti").select("row.*")
     if special.where("stays").isEmpty():
         return kept
-    repeated = rows.join(special.where("stays"), "doc_id", "left_semi")
+    repeated = rows.join(broadcast_if_small(special).where("stays"), "doc_id", "left_semi")
     once = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row"))
     return kept.union(once.select("row.*"))
 
