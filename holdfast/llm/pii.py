@@ -82,7 +82,7 @@ class Tagger:
         labels[list(role_at)] = [roles.index(role) + 1 for role in role_at.values()]
 
         positions = np.array([0, *(position for _, position in roles)])
-        chain = ChainModel.fit(_matrix(words, numbers), words.types, labels, positions)
+        chain = ChainModel.fit(*_as_tokens(words, numbers), labels, positions)
         return cls(roles, numbers, chain)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -104,7 +104,7 @@ class Tagger:
         if not self.roles:
             return found
         words = read_words(texts)
-        labels = self.chain.decode(_matrix(words, self.feature_numbers), words.types)
+        labels = self.chain.decode(*_as_tokens(words, self.feature_numbers))
         for place in np.flatnonzero(labels).tolist():
             spans, end = found[words.text_no[place]], int(words.end[place])
             kind, position = self.roles[labels[place] - 1]
@@ -171,9 +171,14 @@ def _redact(text: str, spans: list[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _matrix(words: Words, numbers: dict[str, int]) -> np.ndarray:
-    """A 0/1 row of the known features for each word type."""
-    matrix = np.zeros((len(words.features), len(numbers)))
-    for row, features in zip(matrix, words.features):
-        row[[numbers[name] for name in features if name in numbers]] = 1
-    return matrix
+def _as_tokens(words: Words, numbers: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """A 0/1 row for each distinct set of known features, and every word's row.
+
+    Random-looking text has nearly as many shapes as words, but few such sets.
+    """
+    known = [tuple(numbers[name] for name in own if name in numbers) for own in words.features]
+    row_of = {features: row for row, features in enumerate(dict.fromkeys(known))}
+    matrix = np.zeros((len(row_of), len(numbers)))
+    for features, row in row_of.items():
+        matrix[row, list(features)] = 1
+    return matrix, np.array([row_of[features] for features in known])[words.types]
