@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.texts import prepare_workers
 from holdfast.operators.ordering import with_bounds_reached, with_running_totals
+from holdfast.operators.skew import lookup_join
 from holdfast.session import concurrently
 from holdfast.sources.tables import split_bytes, write_table
-from holdfast.sources.workspace import materialize
+from holdfast.sources.workspace import materialize, measure
 
 # What a row costs besides its text.
 ROW_BYTES = 16
@@ -64,8 +65,8 @@ def assign_shards(
 
     Shards' row counts are at most one apart, or their sizes within one document of equal. Null is a
     dimension's lowest value. Rows of one cell are ordered by a hash of the text, which puts copies
-    side by side, and then by ``doc_id``. Rows that agree in all that stay in one shard, even at the
-    cost of balance. With fewer rows than shards some stay empty. All other columns are carried.
+    side by side, and then by ``doc_id``. Repeated rows each get a slot, and a cut may fall between
+    them. With fewer rows than shards some stay empty. All other columns are carried.
 
     ``run_bytes`` defaults to the session's ``spark.sql.files.maxPartitionBytes``.
     """
@@ -81,7 +82,7 @@ def assign_shards(
         document_size().alias("size"),
         F.struct("*").alias("row"),
     )
-    keys = materialize(rows.drop("row"))
+    rows, keys = _tell_repeats_apart(rows)
     edges = concurrently(docs.sparkSession, [partial(_cell_edges, keys, axis) for axis in axes])
     on_curve = partial(_with_curve_key, edges=dict(zip(axes, edges)))
     runs = _cut_runs(on_curve(keys), shards, balance, run_bytes or split_bytes(docs.sparkSession))
@@ -123,6 +124,29 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
+def _tell_repeats_apart(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows and their stored keys, with a ``repeat_no`` that parts those of one text and id.
+
+    Nothing in such rows says which is which, so they alone are stored with their numbers.
+    """
+    identity = F.xxhash64("text_hash", "doc_id")
+    rows = rows.withColumn("repeat_no", F.lit(0).cast("long"))
+    keys = materialize(rows.drop("row"))
+    sizes = keys.groupBy(identity.alias("identity")).count()
+    repeated = materialize(sizes.where("count > 1").drop("count"))
+    if not measure(repeated).rows:
+        return rows, keys
+
+    def matching(table: DataFrame, how: str) -> DataFrame:
+        identified = table.withColumn("identity", identity)
+        return lookup_join(identified, repeated, ["identity"], how).drop("identity")
+
+    numbered = matching(rows, "left_semi").withColumn("repeat_no", F.monotonically_increasing_id())
+    repeats = materialize(numbered)
+    keys = materialize(matching(keys, "left_anti").unionByName(repeats.drop("row")))
+    return matching(rows, "left_anti").unionByName(repeats), keys
+
+
 def _cell_edges(keys: DataFrame, axis: str) -> list[str]:
     """The least value of each cell but the first. A value's cell follows from its middle rank."""
     counts = keys.groupBy(axis).count()
@@ -143,16 +167,16 @@ def _with_curve_key(rows: DataFrame, edges: Mapping[str, list[str]]) -> DataFram
     for axis, own in edges.items():
         rows = with_bounds_reached(rows, axis, own, f"{axis}_cell")
     index = curve_index(F.array(*[f"{axis}_cell" for axis in edges])).alias("curve_index")
-    return rows.withColumn("key", F.struct(index, "text_hash", "doc_id"))
+    return rows.withColumn("key", F.struct(index, "text_hash", "doc_id", "repeat_no"))
 
 
 def _cut_runs(keys: DataFrame, shards: int, balance: str, run_bytes: int) -> list[Row]:
     """The first ``key`` as JSON, the ``shard`` and the first ``slot`` of every run, in order."""
-    tied = keys.groupBy("key").agg(F.count("*").alias("own_rows"), F.sum("size").alias("own_bytes"))
+    weighed = keys.selectExpr("key", "1L AS own_rows", "size AS own_bytes")
     amounts = {"rows": F.col("own_rows"), "bytes": F.col("own_bytes")}
     middle = f"decimal(2) * {balance} - own_{balance}"
     firsts = (
-        with_running_totals(tied, [], [F.col("key")], amounts)
+        with_running_totals(weighed, [], [F.col("key")], amounts)
         .groupBy(
             F.expr(f"({middle}) * {shards} div (2 * all_{balance})").alias("shard"),
             F.expr(f"(bytes - own_bytes) div greatest({run_bytes}, all_bytes div {MAX_RUNS})"),

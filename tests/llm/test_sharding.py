@@ -69,6 +69,22 @@ def test_a_third_of_the_rows_being_copies_does_not_upset_the_balance(spark, bala
     assert (weights.sum() - weights.sum().mean()).abs().max() < weights.max().max()
 
 
+@pytest.mark.parametrize("balance", ["rows", "bytes"])
+def test_rows_that_agree_in_every_column_are_spread_over_shards_and_tasks(spark, balance):
+    is_repeat = F.col("doc_id") % 3 == 0
+    docs = square(spark).select(
+        [F.when(~is_repeat, F.col(name)).alias(name) for name in square(spark).columns]
+    )
+    sharded = assign_shards(docs.repartition(5), GRID, 7, balance, run_bytes=4_000)
+    assert_rows(sharded.select(*docs.columns), docs)
+    extras = {"bytes": document_size(), "rows": F.lit(1), "task": F.spark_partition_id()}
+    placed = sharded.withColumns(extras).toPandas()
+    assert_runs_of_the_curve(placed)
+    totals = placed.groupby("shard")[balance].sum()
+    assert len(totals) == 7 and (totals - totals.mean()).abs().max() < placed[balance].max()
+    assert placed.groupby("task").bytes.sum().max() <= 4_000 + placed.bytes.max()
+
+
 def test_odd_documents_keep_their_columns(spark, tmp_path):
     docs = odd_documents(spark)[0]
     stored = write_shards(docs, f"{tmp_path}/shards", ["shard", F.length("text")], shards=40)
