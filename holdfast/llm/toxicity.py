@@ -1,7 +1,8 @@
 """Scoring documents for toxicity with a convolutional network, and rejecting them by language.
 
 The network is fitted on a bounded sample of labelled documents and sees nothing but their words.
-Scoring is one narrow pass. Thresholds come from a histogram of all labelled documents' scores.
+Thresholds come from a histogram of all labelled documents' scores. Scoring and filtering are one
+narrow pass, so the texts are never shuffled, however many of them are rejected.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.stored_arrays import load_arrays, save_arrays
 from holdfast.llm.text_cnn import NetworkSettings, TextNetwork, word_buckets
 from holdfast.llm.texts import text_function
-from holdfast.operators.skew import lookup_join
+from holdfast.operators.skew import fits_broadcast, lookup_join
 from holdfast.sources.workspace import materialize
 
 THRESHOLD = 0.7
@@ -135,24 +136,50 @@ def rate_toxicity(
     Other columns are ignored, and no documents give no rows.
     """
     scored = materialize(model.score(docs.select("doc_id", "lang", "text")).drop("text"))
-    unseen = _as_broadcast(docs.sparkSession, id_hash=model.sampled, unseen=model.unseen_scores)
-    fair = scored.join(unseen, F.xxhash64("doc_id") == F.col("id_hash"), "left")
-    fair = fair.withColumn("score", F.coalesce("unseen", "score"))
-    rated = lookup_join(scored, calibrate_thresholds(fair, labels, default), ["lang"], "left")
-    threshold = F.coalesce("threshold", F.lit(default))
-    rejected = (F.col("score") >= threshold).alias("rejected")
-    return rated.select(*scored.columns, threshold.alias("threshold"), rejected)
+    return _with_decision(scored, _fair_thresholds(scored, labels, model, default), default)
+
+
+def language_thresholds(
+    docs: DataFrame, labels: DataFrame, model: ToxicityModel, default: float = THRESHOLD
+) -> DataFrame:
+    """``calibrate_thresholds`` for documents that have no scores yet.
+
+    If the labels are too many to broadcast, all texts are scored and only the scores are joined.
+    """
+    labels, texts = materialize(_one_label_each(labels)), docs.select("doc_id", "lang", "text")
+    if fits_broadcast(labels):
+        texts = texts.join(F.broadcast(labels), "doc_id", "left_semi")
+    return _fair_thresholds(materialize(model.score(texts).drop("text")), labels, model, default)
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, labels: DataFrame, model: ToxicityModel, default: float = THRESHOLD
+) -> DataFrame:
     """The rows that ``rate_toxicity`` does not reject, with all their columns.
 
-    Rows that share an id, null included, go together if one of them is rejected.
+    A row is judged by its own text and language, even if its id is null or shared with others.
     """
-    rejected = rate_toxicity(docs, labels, model).where("rejected")
-    key = F.struct("doc_id").alias("key")
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return lookup_join(rows, rejected.select(key).distinct(), ["key"], "left_anti").select("row.*")
+    rows = model.score(docs.select("lang", "text", F.struct("*").alias("row"))).drop("text")
+    rated = _with_decision(rows, language_thresholds(docs, labels, model, default), default)
+    # From a plain NOT, Spark would infer a null check on the score and run the network twice.
+    return rated.where("rejected IS NOT TRUE").select("row.*")
+
+
+def _fair_thresholds(
+    scored: DataFrame, labels: DataFrame, model: ToxicityModel, default: float
+) -> DataFrame:
+    """Thresholds for which the model's own sample counts with its ``unseen_scores``."""
+    unseen = _as_broadcast(scored.sparkSession, id_hash=model.sampled, unseen=model.unseen_scores)
+    fair = scored.join(unseen, F.xxhash64("doc_id") == F.col("id_hash"), "left")
+    fair = fair.withColumn("score", F.coalesce("unseen", "score"))
+    return calibrate_thresholds(fair, labels, default)
+
+
+def _with_decision(scored: DataFrame, thresholds: DataFrame, default: float) -> DataFrame:
+    rated = lookup_join(scored, thresholds, ["lang"], "left")
+    threshold = F.coalesce("threshold", F.lit(default))
+    rejected = (F.col("score") >= threshold).alias("rejected")
+    return rated.select(*scored.columns, threshold.alias("threshold"), rejected)
 
 
 def _draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> list[Row]:

@@ -17,8 +17,9 @@ from holdfast.llm.toxicity import (
     fit_toxicity,
     rate_toxicity,
 )
+from holdfast.operators import skew
 from holdfast.sources.tables import read_table
-from tests.builders import table
+from tests.builders import physical_plan, table
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, odd_documents, prose
 
@@ -110,6 +111,29 @@ def test_odd_documents_stay_and_toxic_ones_go(spark, model):
     assert_rows(drop_toxic(mixed, no_labels, model), docs)
 
 
+def test_a_clean_row_stays_though_a_toxic_one_shares_its_id(spark, model):
+    texts, ids = [prose(20, seed=1), "you grumpkin"] * 2, [7, 7, None, None]
+    docs = documents(spark, texts, ids).withColumn("lang", F.lit("en"))
+    kept = drop_toxic(docs, table(spark, LABELS, []), model)
+    assert_rows(kept, [(7, texts[0], "en"), (None, texts[0], "en")])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 200], ids=["few labels", "many labels"])
+def test_the_filter_applies_calibrated_thresholds_without_a_shuffle(
+    corpus, model, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    docs, labels = corpus[0].withColumn("lang", F.when(F.col("doc_id") < 200, "en")), corpus[1]
+    # At this default every row goes unless its language has a threshold of its own.
+    kept = drop_toxic(docs, labels, model, default=0.0)
+    plan = physical_plan(kept)
+    assert plan.count("Exchange") == plan.count("BroadcastExchange")
+    assert plan.count("ArrowEvalPython") == 1
+    passed = rate_toxicity(docs, labels, model, default=0.0).where("NOT rejected")
+    assert_rows(kept.select("doc_id"), passed.select("doc_id"))
+    assert 100 < kept.count() == kept.where("doc_id % 3 != 0 AND lang = 'en'").count()
+
+
 def test_without_documents_or_labels_nothing_is_learned_or_rejected(spark):
     docs, labels = documents(spark, []).withColumn("lang", F.lit("en")), table(spark, LABELS, [])
     model = fit_toxicity(docs, labels)
