@@ -39,7 +39,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The least ``doc_id`` of each group whose fingerprints are linked by at most two bits.
 
-    Null and empty texts form one group, and of repeated rows one stays.
+    Null and empty texts form one group, of repeated rows one stays, and a null id comes last.
     """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 

@@ -55,47 +55,65 @@ def near_duplicate_groups(
     null texts are thus one group. There is one row per input row, repeats included, and other
     columns are ignored. A null id joins its group but names it only if no other id can.
     """
-    prints = materialize(with_simhash(docs.select("doc_id", "text"), shingle_words).drop("text"))
-    summary = F.min("doc_id").alias("first"), F.count("*").alias("rows")
-    classes = materialize(prints.groupBy("fingerprint").agg(*summary))
-    roots = connected_components(near_pairs(classes.select("fingerprint"), max_distance))
-    grouped = materialize(
-        classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        .where("rows > 1 OR root IS NOT NULL")
-        .selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root")
-    )
-    names = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = lookup_join(grouped, names, ["root"]).select("fingerprint", "component_id")
-    return lookup_join(prints, named, ["fingerprint"], "left").selectExpr(
-        "doc_id", "fingerprint", "coalesce(component_id, doc_id) AS component_id"
-    )
+    return _groups(docs, shingle_words, max_distance).drop("leads")
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """The document with the least ``doc_id`` of each group, with all its columns.
+    """Exactly one row of each group, with all its columns: the one with the least ``doc_id``.
 
-    Rows that share an id are one document, and the one with the least text stays. Rows with a null
-    id cannot be told apart and all stay. The texts are not shuffled if the rest are few.
+    A null id comes last, and a tie goes to the least fingerprint and then the least text. Unlike
+    texts all stay even if they share an id. The texts are not shuffled if few of them go.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    groups = _groups(docs, shingle_words, max_distance)
     special = materialize(
-        groups.where("doc_id IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.expr("any(doc_id = component_id)").alias("stays"), F.count("*").alias("rows"))
-        .where("NOT stays OR rows > 1")
+        groups.groupBy("doc_id")
+        .agg(F.bool_or("leads").alias("stays"), F.count("*").alias("rows"))
+        .where("NOT stays OR rows > 1 OR doc_id IS NULL")
         .drop("rows")
     )
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    kept = rows.join(broadcast_if_small(special), "doc_id", "left_anti").select("row.*")
+    named, nameless = rows.where("doc_id IS NOT NULL"), rows.where("doc_id IS NULL")
+    kept = named.join(broadcast_if_small(special), "doc_id", "left_anti").select("row.*")
     if special.where("stays").isEmpty():
         return kept
-    repeated = rows.join(broadcast_if_small(special).where("stays"), "doc_id", "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row"))
+
+    # Where an id does not single out a row, the fingerprint does.
+    shared = named.join(broadcast_if_small(special).where("stays"), "doc_id", "left_semi")
+    key = F.struct("doc_id", "fingerprint").alias("key")
+    once = (
+        with_simhash(shared.union(nameless), shingle_words)
+        .groupBy(key)
+        .agg(F.min_by("row", F.struct("text")).alias("row"))
+        .join(groups.where("leads").select(key).distinct(), "key", "left_semi")
+    )
     return kept.union(once.select("row.*"))
 
 
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``near_duplicate_groups``, and whether the row's id and fingerprint ``leads`` its group."""
+    prints = materialize(with_simhash(docs.select("doc_id", "text"), shingle_words).drop("text"))
+    summary = F.min("doc_id").alias("first"), F.count("*").alias("rows")
+    classes = materialize(prints.groupBy("fingerprint").agg(*summary))
+    roots = connected_components(near_pairs(classes.select("fingerprint"), max_distance))
+    grouped = materialize(
+        classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where("rows > 1 OR root IS NOT NULL")
+        .selectExpr("fingerprint", "first", "coalesce(root, fingerprint) AS root")
+    )
+    leader = F.expr("min(struct(first IS NULL, first, fingerprint))").alias("leader")
+    led = lookup_join(grouped, grouped.groupBy("root").agg(leader), ["root"]).selectExpr(
+        "fingerprint", "leader.first AS component_id", "fingerprint = leader.fingerprint AS leads"
+    )
+    return lookup_join(prints, led, ["fingerprint"], "left").selectExpr(
+        "doc_id",
+        "fingerprint",
+        "coalesce(component_id, doc_id) AS component_id",
+        "leads IS NULL OR (leads AND doc_id <=> component_id) AS leads",
+    )
+
+
 def near_pairs(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, segments: int = SEGMENTS
 ) -> DataFrame:

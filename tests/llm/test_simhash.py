@@ -88,5 +88,23 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), expected)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_null_and_shared_ids_leave_exactly_one_row_of_each_group(
+    spark, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
+    text = prose(3_000, seed=3)
+    edits = (text + prose(4, seed) for seed in range(20))
+    distance = {e: (plain_fingerprint(e) ^ plain_fingerprint(text)).bit_count() for e in edits}
+    near = next(edit for edit, bits in distance.items() if bits in (1, 2))
+    rows = [(1, "one"), (1, "other"), (2, "ONE"), (2, "own"), (3, text), (3, near), (None, "own")]
+    rows += [(None, "no id"), (None, "No id"), (None, "no id either")]
+    first = min(text, near, key=lambda own: np.uint64(plain_fingerprint(own)).view(np.int64))
+    assert_rows(
+        simhash.drop_near_duplicates(table(spark, "doc_id long, text string", rows)),
+        [(1, "one"), (1, "other"), (2, "own"), (3, first), (None, "No id"), (None, "no id either")],
+    )
+
+
 def test_no_documents_give_no_groups(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
