@@ -1,20 +1,22 @@
 """The pieces of a SentencePiece model file, and which segmentation its tokenizer picks.
 
 A unigram model takes the segmentation with the largest sum of scores. On a tie the longest last
-piece wins. Sums are exact here; the tokenizer's single precision can break a near tie differently.
+piece wins.
 
 A BPE model's scores only rank its merges, so the best sum would give other ids than its tokenizer.
 Merging ends in the one segmentation whose neighbouring pieces all stay apart when merged on their
 own. The same search therefore serves, with every other step from piece to piece forbidden.
 
-User-defined symbols are treated as ordinary pieces.
+A user-defined symbol has a bonus instead of a score in a unigram model. A BPE model cuts such
+symbols out first, leftmost and then longest, and merges only what lies between them.
 """
 
+import io
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache, cached_property, lru_cache
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +34,14 @@ NO_PIECE, UNKNOWN = -1, -2
 # The tokenizer scores such a character this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
 
+# It scores a user-defined symbol this much for each of its bytes but one.
+_SYMBOL_BONUS = 0.1
+
+# In the model file: the field of a piece, the field of its type, and the user-defined type.
+_PIECE_FIELD, _TYPE_FIELD, _USER_DEFINED = 1, 3, 4
+# The bytes that a field takes in each of the file's two fixed-width encodings.
+_FIXED_BYTES = {1: 8, 5: 4}
+
 _REMEMBERED_PAIRS = 2**18
 
 
@@ -39,27 +49,43 @@ class Vocabulary:
     """A model file's content. It is read where the application starts; executors need no copy."""
 
     def __init__(self, model_path: str) -> None:
-        self.model = model = SentencePieceProcessor(model_proto=Path(model_path).read_bytes())
+        content = Path(model_path).read_bytes()
+        self.model = model = SentencePieceProcessor(model_proto=content)
         is_special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ids = range(model.get_piece_size())
         self.ids = [number for number in ids if not any(test(number) for test in is_special)]
         self.pieces = model.id_to_piece(self.ids)
-        self.scores = model.get_score(self.ids)
-        self.unknown_score = min(self.scores) - _UNKNOWN_PENALTY
         self.byte_ids = sorted(filter(model.is_byte, ids), key=model.id_to_piece)
-        self._is_unigram = _has_alternatives(model)
+        self.is_unigram = _has_alternatives(model)
+        self._symbols = frozenset(map(model.id_to_piece, _user_defined_ids(content)))
+        scores = dict(zip(self.pieces, model.get_score(self.ids)))
+        worst = min(score for piece, score in scores.items() if piece not in self._symbols)
+        self.unknown_score = float(np.float32(worst - _UNKNOWN_PENALTY))
+        for symbol in self._symbols:
+            scores[symbol] = float(np.float32(_SYMBOL_BONUS * (len(symbol.encode()) - 1)))
+        self.scores = list(scores.values())
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts, cut where no piece can reach across, and each text's bounds."""
-        normalised = pa.array(map(self.model.normalize, texts.to_pylist()), pa.string())
-        return cut_words(normalised, self._word_starts)
+        normalised = map(self.model.normalize, texts.to_pylist())
+        if self.is_unigram or not self._symbols:
+            return cut_words(pa.array(normalised, pa.string()), self._word_starts)
+        parts = list(map(self._any_symbol.split, normalised))
+        words, bounds = cut_words(pa.array(chain(*parts), pa.string()), self._word_starts)
+        return words, bounds[np.cumsum([0, *map(len, parts)])]
 
     @cached_property
     def forbids(self) -> Callable[[int, int], bool] | None:
         """Whether one piece is never followed by another; None if any may follow any."""
-        if self._is_unigram:
+        if self.is_unigram:
             return None
-        return lru_cache(_REMEMBERED_PAIRS)(_Merges(self.pieces, self.scores).would_join)
+        merges = _Merges(self.pieces, self.scores, self._symbols)
+        return lru_cache(_REMEMBERED_PAIRS)(merges.would_join)
+
+    @cached_property
+    def _any_symbol(self) -> re.Pattern:
+        longest_first = sorted(self._symbols, key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, longest_first))})")
 
     @cached_property
     def _stops_at_spaces(self) -> bool:
@@ -86,6 +112,26 @@ class Vocabulary:
         return starts
 
 
+def _user_defined_ids(model_file: bytes) -> list[int]:
+    """The tokenizer library cannot tell these from ordinary pieces; only the file does."""
+    pieces = (value for field, value in _fields(model_file) if field == _PIECE_FIELD)
+    is_symbol = ((_TYPE_FIELD, _USER_DEFINED) in _fields(piece) for piece in pieces)
+    return [number for number, wanted in enumerate(is_symbol) if wanted]
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The number and value of each field of a Protocol Buffers message."""
+    stream = io.BytesIO(message)
+
+    def integer() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte - 0x80 + (integer() << 7)
+
+    while stream.tell() < len(message):
+        field, encoding = divmod(integer(), 8)
+        yield field, stream.read(_FIXED_BYTES.get(encoding) or integer()) if encoding else integer()
+
+
 def _has_alternatives(model: SentencePieceProcessor) -> bool:
     """Only a unigram model can list its second-best segmentation."""
     try:
@@ -97,8 +143,8 @@ def _has_alternatives(model: SentencePieceProcessor) -> bool:
 class _Merges:
     """BPE joins the adjacent pair that spells the best piece, the leftmost on a tie."""
 
-    def __init__(self, pieces: list[str], scores: list[float]) -> None:
-        self._pieces, self._scores = pieces, dict(zip(pieces, scores))
+    def __init__(self, pieces: list[str], scores: list[float], whole: frozenset[str]) -> None:
+        self._pieces, self._scores, self._whole = pieces, dict(zip(pieces, scores)), whole
         self._stages = cache(self._stages_of)
 
     def would_join(self, left: int, right: int) -> bool:
@@ -122,7 +168,8 @@ class _Merges:
 
     def _stages_of(self, piece: int) -> list[tuple[str, str, float]]:
         """The first symbol, the last symbol and the next merge's score, as a piece is merged."""
-        symbols, stages = list(self._pieces[piece]), []
+        spelling = self._pieces[piece]
+        symbols, stages = [spelling] if spelling in self._whole else list(spelling), []
         while True:
             merges = [self._scores.get(one + other, -math.inf) for one, other in pairwise(symbols)]
             stages.append((symbols[0], symbols[-1], best := max(merges, default=-math.inf)))

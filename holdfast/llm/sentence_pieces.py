@@ -3,6 +3,9 @@
 Distinct words of equal length form a matrix and advance together, a character at a time. The hashes
 of all substrings that end there probe the sorted keys of the pieces, and one maximum over the piece
 lengths gives every word's best score and backpointer.
+
+Sums are exact here. Where two paths of a unigram model tie or nearly so, the tokenizer's single
+precision can make it take the other one.
 """
 
 import codecs

@@ -2,13 +2,19 @@
 
 An Aho-Corasick automaton lists every piece that occurs in a word. Dynamic programming then carries
 the best path's score, number of pieces and last piece from place to place, and never goes back.
+
+The tokenizer sums a unigram model's scores over the whole text in single precision, so its choice
+between paths that tie depends on the words before. The search rounds in the same way.
 """
 
 import heapq
 import math
-from collections.abc import Iterable, Sequence
-from functools import cached_property
+from array import array
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, lru_cache
+from itertools import pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +25,12 @@ from pyspark.sql import functions as F
 from holdfast.llm.piece_vocabulary import NO_PIECE, UNKNOWN, Vocabulary
 from holdfast.llm.texts import WordMemo, text_function
 
+# The tokenizer starts its sum again from zero once it is larger than this.
+_LARGEST_SUM = 100_000.0
+_SIGNIFICAND_BITS = 24
+
+_REMEMBERED_SEARCHES = 2**18
+
 
 def with_token_count(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
     """Add or replace ``n_tokens``, the pieces in the whole text's best segmentation.
@@ -40,6 +52,14 @@ def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+class _BestPath(NamedTuple):
+    """A word's pieces, the sum after it, and a bound on how far the sum moves within it."""
+
+    pieces: int
+    total: float
+    reach: int
+
+
 class TokenCounter:
     """The kernel of ``with_token_count``."""
 
@@ -48,12 +68,32 @@ class TokenCounter:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words, bounds = self._vocabulary.words(texts)
+        if self._vocabulary.is_unigram:
+            by_text = (words[start:stop].to_pylist() for start, stop in pairwise(bounds))
+            return pa.array(map(self._count_in_turn, by_text), pa.int64())
         so_far = np.append(0, np.cumsum(self._memo(words).to_numpy(), dtype=np.int64))
         return pa.array(np.diff(so_far[bounds]))
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: pa.array(map(self._count, words.to_pylist()), pa.int32()))
+        return WordMemo(self._count_apart)
+
+    def _count_apart(self, words: pa.Array) -> pa.Array:
+        """A BPE model allows one path through a word, whatever came before."""
+        return pa.array([self._search(word, 0.0).pieces for word in words.to_pylist()], pa.int32())
+
+    def _count_in_turn(self, words: list[str]) -> int:
+        """The pieces of one text, each word's search going on from the sum that the last left."""
+        remembered, count, total = self._remembered, 0, 0.0
+        for word in words:
+            start = _rounds_alike(total, remembered(word, 0.0).reach)
+            path = self._search(word, total) if start == total else remembered(word, start)
+            count, total = count + path.pieces, total - start + path.total
+        return count
+
+    @cached_property
+    def _remembered(self) -> Callable[[str, float], _BestPath]:
+        return lru_cache(_REMEMBERED_SEARCHES)(self._search)
 
     @cached_property
     def _automaton(self) -> Automaton:
@@ -76,15 +116,37 @@ class TokenCounter:
         others = ((at, unknown) for at, letter in enumerate(word) if letter not in self._alphabet)
         return heapq.merge(known, others, key=itemgetter(0))
 
-    def _count(self, word: str) -> int:
+    def _search(self, word: str, start: float) -> _BestPath:
         forbids, has_bytes = self._vocabulary.forbids, bool(self._vocabulary.byte_ids)
-        paths = [(0.0, 0, NO_PIECE)] + [(-math.inf, 0, NO_PIECE)] * len(word)
+        paths = [(start, 0, NO_PIECE)] + [(-math.inf, 0, NO_PIECE)] * len(word)
+        # What the tokenizer takes for zero at each place, and a cell that rounds as it does.
+        zero, zeros, single = 0.0, [], array("f", [0])
         for last, (piece, length, score) in self._matches(word):
-            total, count, previous = paths[last + 1 - length]
+            if last == len(zeros):
+                if _LARGEST_SUM < abs(paths[last][0] - zero) < math.inf:
+                    zero = paths[last][0]
+                zeros.append(zero)
+            total, count, previous = paths[first := last + 1 - length]
+            single[0] = total - zeros[first] + score
+            total = single[0] + zeros[first]
             # Only a strictly better score takes over, so the longest last piece wins a tie.
-            if total + score > paths[last + 1][0] and not (forbids and forbids(previous, piece)):
+            if total > paths[last + 1][0] and not (forbids and forbids(previous, piece)):
                 tokens = 1
                 if piece == UNKNOWN:
                     tokens = len(word[last].encode()) if has_bytes else previous != UNKNOWN
-                paths[last + 1] = total + score, count + tokens, piece
-        return paths[-1][1]
+                paths[last + 1] = total, count + tokens, piece
+        moved = max(abs(total - start) for total, _, _ in paths if total > -math.inf)
+        return _BestPath(paths[-1][1], paths[-1][0] - zero, math.ceil(moved) + len(word))
+
+
+def _rounds_alike(total: float, reach: int) -> float:
+    """A sum that stands for all those from which a word's search is rounded the same way.
+
+    Between two powers of two, rounding depends only on the last bit of the sum. One that might
+    leave that span within ``reach`` stands only for itself.
+    """
+    power = 2.0 ** math.frexp(total)[1]
+    least = power / 2 + reach
+    if least < -total < min(power, _LARGEST_SUM) - reach:
+        return math.fmod(total, 2 * power / 2**_SIGNIFICAND_BITS) - least
+    return total

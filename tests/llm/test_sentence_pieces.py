@@ -3,6 +3,7 @@
 import random
 import struct
 from itertools import product
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -20,26 +21,30 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import documents, odd_documents
 
 # The piece types of the model file format.
-NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
+NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
+# Made-up user-defined symbols that overlap each other and ordinary pieces.
+SYMBOLS = ["<m>", "<m><m>", "<m>a", "bbbbb", "aaaab", "aaaaaaaaaa", "é=", "ꙮ", "ing▁a", "\n"]
 
-def unigram_model(byte_fallback, seed=0):
-    """A made-up unigram model file whose few whole scores tie all the time. It lacks a lone "c"."""
 
-    def field(number, content):
-        return bytes([number << 3 | 2, len(content)]) + content
+def field(number, content):
+    return bytes([number << 3 | 2, len(content)]) + content
 
+
+def entry(piece, score, kind):
+    return field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+
+def unigram_model(byte_fallback, seed=0, unit=1):
+    """A made-up unigram model file whose few scores tie all the time. It lacks a lone "c"."""
     draw = random.Random(seed)
     words = ["".join(letters) for size in (2, 3, 4) for letters in product("abc", repeat=size)]
     spelled = ["▁", "▁▁", "a", "b", *draw.sample(words, 45)]
     spelled += [f"▁{word}" for word in words[:9]]
     pieces = [("<unk>", 0, UNKNOWN), ("<s>", 0, CONTROL), ("</s>", 0, CONTROL)]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * byte_fallback)]
-    pieces += [(piece, -draw.randint(1, 4), NORMAL) for piece in spelled]
-    entries = [
-        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
-        for piece, score, kind in pieces
-    ]
+    pieces += [(piece, -draw.randint(1, 4) * unit, NORMAL) for piece in spelled]
+    entries = [entry(*piece) for piece in pieces]
     training = field(2, bytes([0x18, 1, 0x98, 0x02, byte_fallback]))
     return b"".join(entries) + training + field(3, field(1, b"identity") + bytes([0x20, 0]))
 
@@ -70,6 +75,35 @@ def test_ids_counts_and_texts_are_the_librarys(kind, bpe_model, tmp_path, monkey
     check()
 
 
+@pytest.mark.parametrize("kind", ["bpe", "unigram"])
+def test_user_defined_symbols_are_cut_as_the_library_cuts_them(kind, bpe_model, tmp_path):
+    draw, symbols = random.Random(3), b"".join(entry(piece, 0, USER_DEFINED) for piece in SYMBOLS)
+    base = Path(bpe_model).read_bytes() if kind == "bpe" else unigram_model(byte_fallback=True)
+    (tmp_path / "model").write_bytes(base + symbols)
+    path = str(tmp_path / "model")
+    library, vocabulary = SentencePieceProcessor(model_file=path), Vocabulary(path)
+    fragments = [*"aabbc  =é<m>", "the", "ing", "aaaa", "bbbb", *SYMBOLS]
+    texts = ["".join(draw.choices(fragments, k=number % 12)) for number in range(3_000)]
+    expected, ids = library.encode(texts), PieceEncoder(vocabulary)(pa.array(texts))
+    scores = dict(zip(vocabulary.ids, vocabulary.scores))
+    for ours, theirs in zip(ids.to_pylist(), expected):
+        # The bonuses are not whole, so the library's rounding can take another path that ties.
+        one, other = (sum(scores.get(number, 0) for number in path) for path in (ours, theirs))
+        assert ours == theirs or kind == "unigram" and abs(one - other) < 1e-6
+    assert TokenCounter(vocabulary)(pa.array(texts)).to_pylist() == list(map(len, expected))
+    assert PieceDecoder(vocabulary)(ids).to_pylist() == list(map(library.decode, expected))
+
+
+@pytest.mark.parametrize("unit", [0.1, 1.3, 2.7183])
+def test_counts_follow_the_librarys_rounding_of_ties_through_very_long_texts(unit, tmp_path):
+    (tmp_path / "model").write_bytes(unigram_model(byte_fallback=False, unit=unit))
+    path, draw = str(tmp_path / "model"), random.Random(4)
+    texts = ["".join(draw.choices("aaabbbc é", k=size)) for size in [*range(400), 300_000]]
+    texts.append("".join(draw.choices("aaabbbc", k=150_000)))
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    assert TokenCounter(Vocabulary(path))(pa.array(texts)).to_pylist() == list(map(len, expected))
+
+
 def test_odd_documents_are_counted_and_come_back_unchanged(spark, bpe_model):
     (docs, rows), library = odd_documents(spark), SentencePieceProcessor(model_file=bpe_model)
     result = decode_pieces(encode_pieces(with_token_count(docs, bpe_model), bpe_model), bpe_model)
