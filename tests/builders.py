@@ -14,6 +14,7 @@ MODEL_SCHEMA = (
     "feature string, category string, "
     "fill_value double, center double, spread double, weight double"
 )
+SHOPPER_FEATURES = ("recency_days", "age", "total_spend", "city")
 
 
 def at(moment: str | None) -> datetime | None:
@@ -43,5 +44,18 @@ def updates_table(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return table(spark, UPDATE_SCHEMA, rows)
 
 
+def shoppers(spark: SparkSession, count: int) -> DataFrame:
+    """Customers made up for tests, in two folds, whose churn mostly follows their recency."""
+    return spark.range(count).selectExpr(
+        "string(id) AS customer_id",
+        "pmod(xxhash64(id, 1), 100) AS recency_days",
+        "nullif(pmod(xxhash64(id, 2), 50), 0) + 18D AS age",
+        "pmod(xxhash64(id, 3), 9999) / 10 AS total_spend",
+        "'town ' || pmod(xxhash64(id, 4), 4) AS city",
+        "int(recency_days + if(city = 'town 1', 15, 0) + pmod(xxhash64(id, 5), 60) > 90) AS churn",
+        "int(id % 2) AS fold",
+    )
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
