@@ -7,10 +7,11 @@ number, so a repeat either replaces its unfinished output or finds it finished.
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.sources.tables import read_table
 from holdfast.sources.versioned import VersionedTable
 from holdfast.sources.workspace import fresh_folder, materialize
 
@@ -57,6 +58,18 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     return reader.option("maxFilesPerTrigger", files_per_batch(copy, batches)).parquet(folder)
 
 
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """``replay`` of an input table. A plain folder of enough files is read in place, not copied."""
+    table = read_table(spark, data_dir, name)
+    folders = [path.split("/")[-2] for path in table.inputFiles()]
+    if len(folders) < batches or set(folders) != {f"{name}.parquet"}:
+        return replay(table, batches)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch(table, batches))
+    return reader.schema(table.schema).parquet(f"{data_dir}/{name}.parquet")
+
+
 def files_per_batch(files: DataFrame, batches: int = REPLAY_BATCHES) -> int:
     """How many of a table's files each batch must take to cover them in that many batches."""
     return max(math.ceil(len(files.inputFiles()) / batches), 1)

@@ -1,21 +1,23 @@
 """Customer features and risk scores that follow a stream of orders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from holdfast.defaults import RISK_THRESHOLD
 from holdfast.functions.quality import prediction
 from holdfast.models.linear import LinearModel
 from holdfast.operators.features import feature_aggregates, source_columns
 from holdfast.operators.orders import customer_orders
-from holdfast.plans.inputs import deployed_model, market_orders
+from holdfast.plans.inputs import deployed_model
 from holdfast.schema import FEATURES
 from holdfast.sources.versioned import VersionedTable
 from holdfast.sources.workspace import result_folder
-from holdfast.streaming.batches import replay, start_upserts
+from holdfast.streaming.batches import replay_table, start_upserts
 
 LIVE_FEATURES = ("orders_count", "total_spend", "avg_order_value", "avg_rating", "preferred_device")
 
@@ -31,10 +33,11 @@ def running_features(orders: DataFrame, features: Sequence[str]) -> DataFrame:
     new_orders = usable.select("customer_id", "order_id").dropna().dropDuplicates()
     return (
         usable.drop("order_id")
-        .unionByName(new_orders, allowMissingColumns=True)
+        .unionByName(_counted_by_customer(new_orders), allowMissingColumns=True)
         .groupBy("customer_id")
         .agg(
-            *feature_aggregates(features),
+            F.zeroifnull(F.sum("new_orders")).alias("orders_count"),
+            *feature_aggregates([name for name in features if name != "orders_count"]),
             F.lit(0).cast("bigint").alias("recency_days"),
             F.max("order_date").alias("last_order_date"),
         )
@@ -42,6 +45,23 @@ def running_features(orders: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def _counted_by_customer(orders: DataFrame) -> DataFrame:
+    """Counts of ``new_orders``, with all those of a customer in one partition.
+
+    The aggregation builds and ships a whole set of counters for every partition that a customer
+    turns up in, and order ids are scattered. They are counted where they lie before they move, so
+    even the busiest account sends only one row per Arrow batch.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = batch["customer_id"].value_counts().flatten()
+            yield pa.record_batch(counts, names=["customer_id", "new_orders"])
+
+    schema = StructType([orders.schema["customer_id"]]).add("new_orders", "long")
+    return orders.select("customer_id").mapInArrow(count, schema).repartition("customer_id")
+
+
 def customers_table(spark: SparkSession, output: str) -> VersionedTable:
     """The table that either job of this module maintains."""
     return VersionedTable(spark, f"{output}/customers", ["customer_id"])
@@ -79,13 +99,14 @@ def start_risk_scoring(
 def stream_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's live features after the orders have been read as a stream."""
     output = result_folder(spark, "live-features")
-    start_feature_updates(replay(market_orders(spark, data_dir)), output).awaitTermination()
+    orders = replay_table(spark, data_dir, "market_orders")
+    start_feature_updates(orders, output).awaitTermination()
     return customers_table(spark, output).read()
 
 
 def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's risk right after their newest order, with the orders read as a stream."""
     output = result_folder(spark, "live-scores")
-    orders = replay(market_orders(spark, data_dir))
+    orders = replay_table(spark, data_dir, "market_orders")
     start_risk_scoring(orders, deployed_model(spark, data_dir), output).awaitTermination()
     return customers_table(spark, output).read()

@@ -8,7 +8,7 @@ import pandas as pd
 
 from holdfast.models.linear import LinearModel
 from holdfast.schema import ORDER_COLUMNS, ORDER_SCHEMA, UPDATE_SCHEMA
-from holdfast.streaming import customers, intake, monitoring
+from holdfast.streaming import batches, customers, intake, monitoring
 from holdfast.streaming.alerts import ChurnAlerts
 from holdfast.streaming.batches import replay, start
 from tests.brute_force import parse_archive
@@ -165,3 +165,29 @@ def test_a_segment_is_reported_once_it_has_ten_outcomes(spark, tmp_path):
         monitoring.start_segment_monitor(stream, str(tmp_path)).awaitTermination()
         assert_rows(monitoring.segment_metrics_table(spark, str(tmp_path)).read(), expected)
         forget_last_commit(tmp_path / "checkpoint")
+
+
+def test_orders_in_several_files_are_scored_without_being_copied(spark, tmp_path, monkeypatch):
+    for day in (1, 2, 3):
+        placed = f"2024-01-0{day}"
+        rows = [order(f"a{day}", "A", placed), order("b", "B", placed), order(None, "C", placed)]
+        files = orders_table(spark, rows).coalesce(1).write.mode("append")
+        files.parquet(f"{tmp_path}/market_orders.parquet")
+    model = table(spark, MODEL_SCHEMA, [("orders_count", None, 0, 1, 1, math.log(3))])
+    model.write.parquet(f"{tmp_path}/deployed_model.parquet")
+    monkeypatch.delattr(batches, "fresh_folder")
+    monkeypatch.setattr(customers, "result_folder", lambda *_: str(tmp_path))
+
+    newest = at("2024-01-03")
+    assert_rows(
+        customers.stream_risk_scores(spark, str(tmp_path)),
+        [("A", newest, 0.9, 1), ("B", newest, 0.5, 1), ("C", newest, 0.25, 0)],
+    )
+    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]"))) == 3
+
+
+def test_a_busy_accounts_orders_are_counted_before_they_meet(spark):
+    orders = spark.range(0, 4_000, numPartitions=4).selectExpr("'guest' AS customer_id")
+    counted = customers._counted_by_customer(orders)
+    assert_rows(counted, [("guest", 1_000)] * 4)
+    assert counted.selectExpr("spark_partition_id()").distinct().count() == 1
